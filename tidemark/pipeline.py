@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT, Settings
-from tidemark.operators.relational import newest_version
 from tidemark.plans import forecast as fx
+from tidemark.plans import growth as gr
 from tidemark.plans import projections as pj
 from tidemark.plans import reference_data as rd
 from tidemark.plans import use_cases as uc
+from tidemark.sources.ingest import clean_usage
 from tidemark.sources.tables import Tables
 
 
@@ -71,8 +72,11 @@ class Refresh:
     @cached_property
     def usage_clean(self) -> DataFrame:
         """Daily usage reduced to the newest version of each account and day."""
-        return newest_version(self.t.daily_usage, ["account_id", "usage_date"],
-                              ["loaded_at", "amount", "t28d"])
+        return clean_usage(self.t.daily_usage)
+
+    @cached_property
+    def monthly_usage(self) -> DataFrame:
+        return gr.monthly_account_usage(self.usage_clean, self.t.accounts, self.s.fy_start_month)
 
     # ----------------------------------------------------------- use cases
     @cached_property
@@ -183,6 +187,17 @@ class Refresh:
     def labels(self) -> DataFrame:
         return fx.label_columns(self.variance)
 
+    @cached_property
+    def group_forecast(self) -> DataFrame:
+        return fx.group_forecast(self.t.quarter_usage, self.t.accounts, self.owners_active, self.t.targets,
+                                 self.t.forecast_calls, self.account_projection, self.quarters,
+                                 self.s.scenario, self.s.scope)
+
+    @cached_property
+    def change_counters(self) -> DataFrame:
+        return uc.change_counters(self.t.use_cases, self.t.use_case_changes, self.s.scope,
+                                  self.s.change_period)
+
     @cached_property
     def waterfall(self) -> DataFrame:
         """The finished waterfall: base, scenarios, variance and labels per row."""

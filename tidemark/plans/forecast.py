@@ -387,3 +387,97 @@ def organic_growth(owner_rr: DataFrame, owner_calls: DataFrame, multiplier: Deci
          .rowsBetween(Window.unboundedPreceding, -1))
     return df.withColumn("quarters_since_close",
                          F.col("quarter") - F.last("last_closed_q", ignorenulls=True).over(w))
+
+
+# --------------------------------------------------------------------------- account groups
+
+GROUP_KEYS = ["owner_id", "account_group"]
+
+
+def _credit_up_path(per_path: DataFrame, owners_active: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
+    credited = hierarchy_join(per_path, owners_active.select("owner_id", "email"), "path", "email")
+    return credited.groupBy("owner_id", *keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
+def group_forecast(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
+                   targets: DataFrame, calls: DataFrame, acct_proj: DataFrame,
+                   quarters: DataFrame, s: Scenario, scope: Scope) -> DataFrame:
+    """The waterfall per owner and customer account group.
+
+    Actuals, account targets and account calls are credited to every active
+    owner on the account's path (summed per path first). The directs' call is
+    the sum of the four plan components. Quarter flags come from the calendar,
+    so quarters without open use cases are still treated as closed or current.
+    """
+    acc = accounts.select("account_id", F.col("path").alias("_apath"),
+                          F.col("account_group").alias("_agroup"))
+    usage = scoped(quarter_usage, scope)
+    per_path = usage.groupBy("path", "account_group", "quarter_start").agg(
+        F.sum("amount_qtd").alias("actuals"), F.sum("t7d").alias("t7d"), F.sum("t28d").alias("t28d"))
+    act = _credit_up_path(per_path, owners_active, ["account_group", "quarter_start"],
+                          ["actuals", "t7d", "t28d"])
+    act = act.join(_quarter_frame(quarters), "quarter_start")
+
+    tg = _newest(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
+    tg = tg.join(acc, "account_id").groupBy(F.col("_apath").alias("path"), F.col("_agroup").alias("account_group"),
+                                            "fiscal_year", "quarter").agg(F.sum("target").alias("target"))
+    tg = _credit_up_path(tg, owners_active, ["account_group", "fiscal_year", "quarter"], ["target"])
+
+    cl = _newest(calls.where(F.col("account_id").isNotNull()))
+    comps = [F.coalesce(F.col(c), _zero("decimal(18,2)"))
+             for c in ("organic_in_plan", "model_out_of_plan", "adjustment", "use_cases_in_plan")]
+    per_acct = cl.groupBy("account_id", "quarter_end").agg(
+        F.sum("call").alias("call"), F.sum(comps[0] + comps[1] + comps[2] + comps[3]).alias("directs"),
+        F.sum("weighted_projection").alias("weighted_projection"),
+        F.max("model_forecast").alias("model_forecast"))
+    per_acct = per_acct.join(acc, "account_id").groupBy(
+        F.col("_apath").alias("path"), F.col("_agroup").alias("account_group"), "quarter_end").agg(
+        *[F.sum(c).alias(c) for c in ("call", "directs", "weighted_projection", "model_forecast")])
+    cl = _credit_up_path(per_acct, owners_active, ["account_group", "quarter_end"],
+                         ["call", "directs", "weighted_projection", "model_forecast"])
+    cl = cl.withColumnsRenamed({"call": "_call", "directs": "_directs"})
+
+    pipe = acct_proj.join(accounts.select("account_id", "account_group"), "account_id", "left") \
+        .groupBy("owner_id", "account_group", "fiscal_year", "quarter").agg(
+            *[F.sum(c).alias(c) for c in ("increment", "green", "yellow", "red", "unknown")])
+
+    df = (act.join(cl, ["owner_id", "account_group", "quarter_end"], "left")
+          .join(tg, ["owner_id", "account_group", "fiscal_year", "quarter"], "left")
+          .join(pipe, ["owner_id", "account_group", "fiscal_year", "quarter"], "left"))
+    df = df.withColumns({c: F.coalesce(c, _zero()) for c in
+                         ("increment", "green", "yellow", "red", "unknown", "target",
+                          "weighted_projection", "model_forecast")})
+    df = _run_rate_columns(df, GROUP_KEYS, zero_missing=True)
+    return finish_waterfall(df, GROUP_KEYS, s)
+
+
+def finish_waterfall(df: DataFrame, keys: list[str], s: Scenario) -> DataFrame:
+    """Scenarios, variance and labels over rows carrying run-rate columns."""
+    return label_columns(variance_columns(scenario_columns(df, keys, s)))
+
+
+def total_with_override(group_fc: DataFrame, owner_targets: DataFrame, owner_calls: DataFrame,
+                        s: Scenario) -> DataFrame:
+    """Adds an 'All' row per owner and quarter to the group forecast: sums over
+    groups, except that the owner's own target and calls win when present; the
+    scenarios, gaps, ratios and labels of the total are recomputed."""
+    state = ["quarter_end", "quarter_start", "quarter_index", "is_closed", "is_current",
+             "days_left", "last_closed_q"]
+    sums = ["actuals", "target", "_call", "_directs", "weighted_projection", "model_forecast",
+            "t7d", "t28d", "increment", "green", "yellow", "red", "unknown"]
+    tot = group_fc.groupBy("owner_id", "fiscal_year", "quarter", *state).agg(
+        *[F.sum(c).alias(c) for c in sums])
+    own_t = owner_targets.select("owner_id", "fiscal_year", "quarter", F.col("target").alias("_own_target"))
+    own_c = owner_calls.select("owner_id", "quarter_end", F.col("call").alias("_own_call"),
+                               F.col("directs_call").alias("_own_directs"))
+    tot = (tot.join(own_t, ["owner_id", "fiscal_year", "quarter"], "left")
+           .join(own_c, ["owner_id", "quarter_end"], "left"))
+    tot = tot.withColumns({
+        "target": F.coalesce("_own_target", "target"),
+        "_call": F.coalesce("_own_call", "_call"),
+        "_directs": F.coalesce("_own_directs", "_directs"),
+        "account_group": F.lit("All"),
+    }).drop("_own_target", "_own_call", "_own_directs")
+    tot = _run_rate_columns(tot, ["owner_id"], zero_missing=True)
+    tot = finish_waterfall(tot, GROUP_KEYS, s)
+    return group_fc.unionByName(tot.select(*group_fc.columns))
