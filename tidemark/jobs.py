@@ -250,6 +250,16 @@ def forecast_labels(spark: SparkSession, base_dir: str, settings: Settings = DEF
     return shape(_r(spark, base_dir, settings, refresh).labels, LABEL_COLUMNS)
 
 
+def forecast_waterfall(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None) -> DataFrame:
+    """The finished quarterly waterfall: one row per (view, owner, account,
+    quarter) with run rates, pipeline, scenarios, gaps, ratios and labels."""
+    cols = ", ".join(dict.fromkeys(
+        FORECAST_BASE_COLUMNS.split(", ") + SCENARIO_COLUMNS.split(", ")[5:]
+        + VARIANCE_COLUMNS.split(", ")[5:] + LABEL_COLUMNS.split(", ")[5:]))
+    return shape(_r(spark, base_dir, settings, refresh).waterfall, cols)
+
+
 def gap_bridge(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Six labelled gaps per owner row for a bridge chart."""
