@@ -166,5 +166,13 @@ def conditional_count(cond: Column, empty_as_null: bool = False) -> Column:
     return F.sum(F.when(cond, F.lit(1))) if empty_as_null else F.count(F.when(cond, F.lit(1)))
 
 
+def exact_ratio(num: Column, den: Column, width: int = 26, scale: int = 2) -> Column:
+    """Decimal quotient kept to at least 10 decimal places (NULL for a zero
+    divisor), so a later ``round`` rounds once, not on top of Spark's default
+    six-place division result."""
+    t = f"decimal({width},{scale})"
+    return F.try_divide(num.cast(t), den.cast(t))
+
+
 def distinct_rows(df: DataFrame, cols: Iterable[str]) -> DataFrame:
     return df.select(*cols).distinct()

@@ -17,7 +17,7 @@ from tidemark.config import Scenario, Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.text import money_text, percent_text
 from tidemark.operators.relational import (
-    hierarchy_join, scoped, unpivot_measures, with_scalars,
+    exact_ratio, hierarchy_join, scoped, unpivot_measures, with_scalars,
 )
 
 AMT = "decimal(38,2)"
@@ -318,8 +318,8 @@ def variance_columns(df: DataFrame) -> DataFrame:
 
 
 def _label(value: Column, delta: Column, gap: Column) -> Column:
-    att = percent_text(F.try_divide(value, F.col("target")))
-    qoq = percent_text(F.try_divide(delta, F.col("prev")))
+    att = percent_text(exact_ratio(value, F.col("target"), 30, 4))
+    qoq = percent_text(exact_ratio(delta, F.col("prev"), 30, 4))
     return F.concat(att, F.lit(" | "), qoq, F.lit(" | "), money_text(gap))
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.config import Scope
 from tidemark.functions import fiscal as fc
 from tidemark.operators.relational import (
-    conditional_count, first_per_key, scoped, weekly_sample, with_scalars,
+    conditional_count, exact_ratio, first_per_key, scoped, weekly_sample, with_scalars,
 )
 
 PRODUCTS = ["oltp", "gateway", "warehouse"]  # products with trailing spend on daily usage
@@ -47,7 +47,7 @@ def product_penetration(clean_usage: DataFrame, scope: Scope, min_fy: int) -> Da
     shares = {}
     for p in PRODUCTS:
         for w in ("t7d", "t28d"):
-            ratio = F.try_divide(F.col(f"{p}_{w}") * 100, F.col(w))
+            ratio = exact_ratio(F.col(f"{p}_{w}") * 100, F.col(w))
             shares[f"{p}_share_{w}"] = F.round(ratio, SHARE_DECIMALS[p]).cast("double")
     return g.withColumns(shares)
 
@@ -158,10 +158,10 @@ def feature_adoption(features: DataFrame, aliases: DataFrame, clean_usage: DataF
         F.sum(both("assistant_users_t7d", "agent_users_t7d")).alias("users_t7d"),
         F.sum(both("assistant_users_t28d", "agent_users_t28d")).alias("users_t28d"),
         F.round(F.sum(both("assistant_t1d", "agent_t1d")), 2).alias("spend_t1d"),
-        F.round(F.sum(both("assistant_t7d", "agent_t7d")) / 7, 2).alias("spend_t7d"),
-        F.round(F.sum(both("assistant_t7d_lag28", None)) / 7, 2).alias("spend_t7d_prev"),
-        F.round(F.sum(both("assistant_t28d", "agent_t28d")) / 28, 2).alias("spend_t28d"),
-        F.round(F.sum(both("assistant_t28d_lag28", "agent_t28d_lag28")) / 28, 2).alias("spend_t28d_prev"))
+        F.round(exact_ratio(F.sum(both("assistant_t7d", "agent_t7d")), F.lit(7)), 2).alias("spend_t7d"),
+        F.round(exact_ratio(F.sum(both("assistant_t7d_lag28", None)), F.lit(7)), 2).alias("spend_t7d_prev"),
+        F.round(exact_ratio(F.sum(both("assistant_t28d", "agent_t28d")), F.lit(28)), 2).alias("spend_t28d"),
+        F.round(exact_ratio(F.sum(both("assistant_t28d_lag28", "agent_t28d_lag28")), F.lit(28)), 2).alias("spend_t28d_prev"))
     marks = _fy_first_date(features, fy_start_month)
     per_day = with_scalars(per_day, marks)
     fy_users = (per_day.where(F.col("usage_date") == F.col("_fy_first"))
