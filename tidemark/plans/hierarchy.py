@@ -48,7 +48,7 @@ def org_path_check(owners: DataFrame) -> DataFrame:
     """Built path per owner, its depth and top, and whether the stored path agrees."""
     built = rebuild_paths(owners)
     out = owners.select("owner_id", "path").join(built, "owner_id")
-    stored = F.transform(F.split("path", ","), F.trim)
+    stored = F.transform(F.split("path", ","), lambda t: F.trim(t))
     return out.select(
         "owner_id",
         F.array_join("chain", ",").alias("built_path"),

@@ -75,7 +75,7 @@ def product_open_value(clean_usage: DataFrame, use_cases: DataFrame, scope: Scop
     ucs = (use_cases.where((F.col("stage_number") <= 5) & F.col("live_quarter_label").isNotNull())
            .withColumns({"_fy": year, "_q": quarter})
            .where(F.col("_fy") >= pipeline_min_fy)
-           .withColumn("_products", F.transform(F.split("products", ","), F.trim)))
+           .withColumn("_products", F.transform(F.split("products", ","), lambda t: F.trim(t))))
     amount = F.coalesce("quarterly_amount", F.lit(0).cast("decimal(18,2)"))
     aggs = []
     for p in PIPELINE_PRODUCTS:
