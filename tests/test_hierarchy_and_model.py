@@ -48,7 +48,7 @@ def test_trend_fit_recovers_a_line(spark):
     rows = [(1, u - timedelta(days=k), D(str(100 - 2 * k))) for k in range(90)]
     rows += [(2, u - timedelta(days=k), D("5")) for k in range(0, 90, 2)]   # sparse: zeros between
     usage = spark.createDataFrame(rows, "account_id long, usage_date date, amount decimal(18,2)")
-    newest = spark.createDataFrame([(u,)], "usage_date_max date")
+    newest = F.lit(u)
     fit = {r.account_id: r for r in md.fit_trend(usage, newest, 90).collect()}
     assert abs(fit[1].slope - 2.0) < 1e-9 and abs(fit[1].intercept - 100.0) < 1e-9
     assert abs(fit[2].intercept + fit[2].slope * -44.5 - 2.5) < 1e-6   # mean of alternating 5 and 0
@@ -60,7 +60,7 @@ def test_model_beats_zero_forecast_on_held_out_days(spark):
     usage = clean_usage(read_table(spark, sf_dir("sf0.01"), "daily_usage"))
     cutoff = date(2026, 6, 30)
     train = usage.where(F.col("usage_date") <= cutoff)
-    newest = spark.createDataFrame([(cutoff,)], "usage_date_max date")
+    newest = F.lit(cutoff)
     months = rd.fiscal_months(spark, 2026, 24)
     quarters = rd.fiscal_quarters(months, newest, cutoff)
     pred = md.forecast_quarters(train, md.fit_trend(train, newest, 90), quarters, newest) \

@@ -5,6 +5,8 @@ from __future__ import annotations
 from datetime import date
 from decimal import Decimal as D
 
+from pyspark.sql import functions as F
+
 from tidemark.config import Scenario
 from tidemark.plans import forecast as fx
 from tidemark.plans import projections as pj
@@ -13,7 +15,7 @@ from tidemark.plans import reference_data as rd
 
 def _calendar(spark):
     months = rd.fiscal_months(spark, 2026, 24)
-    newest = spark.createDataFrame([(date(2026, 9, 13),)], "usage_date_max date")
+    newest = F.lit(date(2026, 9, 13))
     return months, newest, rd.fiscal_quarters(months, newest, date(2026, 9, 15))
 
 
@@ -78,7 +80,7 @@ def test_waterfall_worked_case(spark):
 
 def test_quarter_state_edges(spark):
     months = rd.fiscal_months(spark, 2026, 24)
-    newest = spark.createDataFrame([(date(2026, 10, 31),)], "usage_date_max date")
+    newest = F.lit(date(2026, 10, 31))
     q = {(r.fiscal_year, r.quarter): r for r in
          rd.fiscal_quarters(months, newest, date(2026, 10, 31)).collect()}
     last_day = q[(2027, 3)]

@@ -111,7 +111,7 @@ def snapshot_registry(spark: SparkSession, base_dir: str, settings: Settings = D
         refresh: Refresh | None = None) -> DataFrame:
     """One row with the newest snapshot or data date of every dated source."""
     t = _r(spark, base_dir, settings, refresh).t
-    return rd.snapshot_registry({
+    return rd.snapshot_registry(spark, {
         "owners_snapshot": (t.owners, "snapshot_date"),
         "accounts_snapshot": (t.accounts, "snapshot_date"),
         "targets_snapshot": (t.targets, "snapshot_date"),
@@ -706,8 +706,8 @@ def usage_forecast_model(spark: SparkSession, base_dir: str, settings: Settings
         refresh: Refresh | None = None, window_days: int = 90) -> DataFrame:
     """Per-account trend model forecasting the current and next fiscal quarter."""
     r = _r(spark, base_dir, settings, refresh)
-    trend = md.fit_trend(r.usage_clean, r.newest_usage, window_days)
-    out = md.forecast_quarters(r.usage_clean, trend, r.quarters, r.newest_usage)
+    trend = md.fit_trend(r.usage_clean, r.usage_u, window_days)
+    out = md.forecast_quarters(r.usage_clean, trend, r.quarters, r.usage_u)
     return shape(out, "account_id bigint, fiscal_year int, quarter int, quarter_label string, "
                       "slope double, intercept double, actual_to_date double, "
                       "predicted_remaining double, forecast double")

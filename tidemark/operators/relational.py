@@ -29,6 +29,18 @@ def scoped(df: DataFrame, scope, unit_col: str = "business_unit",
     return df.where((F.col(unit_col) == scope.unit) & (F.col(region_col) == scope.region_1))
 
 
+def scalar(df: DataFrame) -> Column:
+    """The single value of a one-row, one-column DataFrame as a scalar subquery.
+    Spark runs each distinct subquery once per query, reuses it wherever it
+    appears, and can push a comparison with it into the Parquet scan."""
+    return df.scalar()
+
+
+def newest(df: DataFrame, col: str) -> Column:
+    """Greatest value of a column over the whole frame, as a scalar subquery."""
+    return scalar(df.agg(F.max(col)))
+
+
 def one_row(df: DataFrame) -> DataFrame:
     """Mark a one-row aggregate for broadcast; its size is fixed at one row."""
     return F.broadcast(df)

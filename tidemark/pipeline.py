@@ -10,10 +10,11 @@ from __future__ import annotations
 from datetime import date
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import DEFAULT, Settings
+from tidemark.operators.relational import newest
 from tidemark.plans import forecast as fx
 from tidemark.plans import growth as gr
 from tidemark.plans import projections as pj
@@ -61,9 +62,14 @@ class Refresh:
     def newest_usage(self) -> DataFrame:
         return rd.newest_usage_date(self.t.daily_usage)
 
+    @cached_property
+    def usage_u(self) -> Column:
+        """The newest usage date (U) as a scalar subquery, evaluated once per query."""
+        return newest(self.t.daily_usage, "usage_date")
+
     @cached_property
     def quarters(self) -> DataFrame:
-        return rd.fiscal_quarters(self.months, self.newest_usage, self.s.as_of)
+        return rd.fiscal_quarters(self.months, self.usage_u, self.s.as_of)
 
     @cached_property
     def owners_active(self) -> DataFrame:
@@ -100,7 +106,7 @@ class Refresh:
     @cached_property
     def ramp(self) -> DataFrame:
         cases = uc.open_case_filter(self.t.use_cases, self.s.scope)
-        return pj.ramp_projection(cases, self.months, self.newest_usage)
+        return pj.ramp_projection(cases, self.months, self.usage_u)
 
     @cached_property
     def quarterly_ramp(self) -> DataFrame:

@@ -17,7 +17,7 @@ from tidemark.config import Scenario, Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.text import money_text, percent_text
 from tidemark.operators.relational import (
-    exact_ratio, hierarchy_join, scoped, unpivot_measures, with_scalars,
+    exact_ratio, hierarchy_join, newest, scoped, unpivot_measures,
 )
 
 AMT = "decimal(38,2)"
@@ -48,8 +48,7 @@ def _zero(t: str = AMT) -> Column:
 
 def _newest(df: DataFrame, col: str = "snapshot_date") -> DataFrame:
     """Rows of the newest snapshot of ``df`` (a one-row scalar joined back)."""
-    newest = df.agg(F.max(col).alias("_newest"))
-    return with_scalars(df, newest).where(F.col(col) == F.col("_newest")).drop("_newest")
+    return df.where(F.col(col) == newest(df, col))
 
 
 # --------------------------------------------------------------------------- targets

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tidemark.config import Scope
 from tidemark.functions import fiscal as fc
 from tidemark.operators.relational import (
-    conditional_count, exact_ratio, first_per_key, scoped, weekly_sample, with_scalars,
+    conditional_count, exact_ratio, first_per_key, newest, scalar, scoped, weekly_sample,
 )
 
 PRODUCTS = ["oltp", "gateway", "warehouse"]  # products with trailing spend on daily usage
@@ -28,10 +28,8 @@ WEEKLY_KEYS = ["path", "region_2", "account_group", "fiscal_year", "quarter", "u
 
 def _weekly_rows(clean_usage: DataFrame, scope: Scope, min_fy: int) -> DataFrame:
     """Consuming rows (T7D > 0) of the scope since ``min_fy``, sampled weekly."""
-    newest = clean_usage.agg(F.max("usage_date").alias("_newest"))
     rows = scoped(clean_usage.where((F.col("t7d") > 0) & (F.col("fiscal_year") >= min_fy)), scope)
-    rows = with_scalars(rows, newest)
-    rows = weekly_sample(rows, "usage_date", F.col("_newest"))
+    rows = weekly_sample(rows, "usage_date", newest(clean_usage, "usage_date"))
     return rows.withColumn("quarter", fc.compact_label(F.col("quarter_label")))
 
 
@@ -105,11 +103,10 @@ def quarter_end_rate(clean_usage: DataFrame, scope: Scope, min_fy: int) -> DataF
 def fiscal_ytd_delta(clean_usage: DataFrame, fy_start_month: int = 2) -> DataFrame:
     """Per account group: T28D on the newest day against the first data day of
     the fiscal year holding it (0 when the group has no row that day)."""
-    newest = clean_usage.agg(F.max("usage_date").alias("latest_date"))
-    start = newest.select(fc.fiscal_year_start(F.col("latest_date"), fy_start_month).alias("_s"))
-    baseline = (with_scalars(clean_usage, start).where(F.col("usage_date") >= F.col("_s"))
-                .agg(F.min("usage_date").alias("baseline_date")))
-    rows = with_scalars(with_scalars(clean_usage, newest), baseline)
+    latest = newest(clean_usage, "usage_date")
+    start = fc.fiscal_year_start(latest, fy_start_month)
+    baseline = scalar(clean_usage.where(F.col("usage_date") >= start).agg(F.min("usage_date")))
+    rows = clean_usage.withColumns({"latest_date": latest, "baseline_date": baseline})
     d = F.col("usage_date")
     on_latest, on_base = d == F.col("latest_date"), d == F.col("baseline_date")
     g = (rows.where(on_latest | on_base)
@@ -130,13 +127,12 @@ def _feature_rows(features: DataFrame, aliases: DataFrame, since: date) -> DataF
     return f.withColumn("_key", F.lower(F.trim("source_name"))).join(_alias_keys(aliases), "_key")
 
 
-def _fy_first_date(features: DataFrame, fy_start_month: int) -> DataFrame:
-    """One row: newest feature date and the first feature date of its fiscal year."""
-    newest = features.agg(F.max("usage_date").alias("_newest"))
-    start = newest.select("_newest", fc.fiscal_year_start(F.col("_newest"), fy_start_month).alias("_s"))
-    first = (with_scalars(features.select("usage_date"), start).where(F.col("usage_date") >= F.col("_s"))
-             .agg(F.min("usage_date").alias("_fy_first")))
-    return start.select("_newest").crossJoin(first)
+def _fy_first_date(features: DataFrame, fy_start_month: int) -> tuple[Column, Column]:
+    """Newest feature date and the first feature date of its fiscal year, as scalars."""
+    latest = newest(features, "usage_date")
+    start = fc.fiscal_year_start(latest, fy_start_month)
+    first = scalar(features.where(F.col("usage_date") >= start).agg(F.min("usage_date")))
+    return latest, first
 
 
 def _calendar_columns(fy_start_month: int) -> dict[str, Column]:
@@ -162,8 +158,8 @@ def feature_adoption(features: DataFrame, aliases: DataFrame, clean_usage: DataF
         F.round(exact_ratio(F.sum(both("assistant_t7d_lag28", None)), F.lit(7)), 2).alias("spend_t7d_prev"),
         F.round(exact_ratio(F.sum(both("assistant_t28d", "agent_t28d")), F.lit(28)), 2).alias("spend_t28d"),
         F.round(exact_ratio(F.sum(both("assistant_t28d_lag28", "agent_t28d_lag28")), F.lit(28)), 2).alias("spend_t28d_prev"))
-    marks = _fy_first_date(features, fy_start_month)
-    per_day = with_scalars(per_day, marks)
+    latest, first = _fy_first_date(features, fy_start_month)
+    per_day = per_day.withColumns({"_newest": latest, "_fy_first": first})
     fy_users = (per_day.where(F.col("usage_date") == F.col("_fy_first"))
                 .select("account_group", F.col("users_t28d").alias("fy_users")))
     out = weekly_sample(per_day, "usage_date", F.col("_newest"))
@@ -195,9 +191,8 @@ def viewer_adoption(features: DataFrame, aliases: DataFrame, clean_usage: DataFr
         F.sum("assistant_t28d").alias("spend_t28d"), F.sum("assistant_t28d_lag28").alias("spend_t28d_prev"))
     w = Window.partitionBy("account_group").orderBy("usage_date")
     spend = spend.withColumn("spend_t7d_prev", F.lag("spend_t7d", 7).over(w))
-    newest = users.agg(F.max("usage_date").alias("_newest"))
-    first = _fy_first_date(features, fy_start_month).select("_fy_first")
-    users = with_scalars(with_scalars(users, newest), first)
+    _, first = _fy_first_date(features, fy_start_month)
+    users = users.withColumns({"_newest": newest(users, "usage_date"), "_fy_first": first})
     fy_users = users.where(d == F.col("_fy_first")).select("account_group", F.col("users_t28d").alias("fy_users"))
     out = weekly_sample(users, "usage_date", F.col("_newest"))
     out = out.join(fy_users, "account_group", "left").withColumn(

@@ -10,17 +10,16 @@ quarters) and sums the trend, floored at zero per day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.relational import with_scalars
 
 
-def fit_trend(clean_usage: DataFrame, as_of_usage: DataFrame, window_days: int = 90) -> DataFrame:
+def fit_trend(clean_usage: DataFrame, as_of_usage: Column, window_days: int = 90) -> DataFrame:
     """Per account: intercept and slope of daily amount against day offset x,
     where x = 0 is the newest usage day and the window covers x in
     [-(window_days - 1), 0] with missing days as zero."""
-    rows = with_scalars(clean_usage, as_of_usage.select(F.col("usage_date_max").alias("_U")))
+    rows = clean_usage.withColumn("_U", as_of_usage)
     x = F.datediff("usage_date", "_U").cast("double")
     rows = rows.where((x <= 0) & (x > -window_days))
     y = F.col("amount").cast("double")
@@ -35,11 +34,10 @@ def fit_trend(clean_usage: DataFrame, as_of_usage: DataFrame, window_days: int =
 
 
 def forecast_quarters(clean_usage: DataFrame, trend: DataFrame, quarters: DataFrame,
-                      as_of_usage: DataFrame) -> DataFrame:
+                      as_of_usage: Column) -> DataFrame:
     """Forecast of the quarter holding the newest usage day and the one after:
     actual consumption to date plus the floored trend over the remaining days."""
-    u = as_of_usage.select(F.col("usage_date_max").alias("_U"))
-    q = with_scalars(quarters, u).where(F.col("end_date") >= F.col("_U")) \
+    q = quarters.withColumn("_U", as_of_usage).where(F.col("end_date") >= F.col("_U")) \
         .orderBy("quarter_index").limit(2)
     q = F.broadcast(q.select("fiscal_year", "quarter", "quarter_label", "start_date", "end_date", "_U"))
     days = trend.crossJoin(q).withColumn(
@@ -49,7 +47,7 @@ def forecast_quarters(clean_usage: DataFrame, trend: DataFrame, quarters: DataFr
     pred = days.groupBy("account_id", "fiscal_year", "quarter", "quarter_label").agg(
         F.sum(rate).alias("predicted_remaining"))
     usage = clean_usage.select("account_id", "usage_date", "amount")
-    actual = (with_scalars(usage, u).join(q.drop("_U"), (F.col("usage_date") >= F.col("start_date"))
+    actual = (usage.withColumn("_U", as_of_usage).join(q.drop("_U"), (F.col("usage_date") >= F.col("start_date"))
                                                 & (F.col("usage_date") <= F.col("end_date")))
               .where(F.col("usage_date") <= F.col("_U"))
               .groupBy("account_id", "fiscal_year", "quarter", "quarter_label")

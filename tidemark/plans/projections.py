@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidemark.operators.relational import pivot_periods, with_scalars
+from tidemark.operators.relational import pivot_periods
 
 AMT = "decimal(38,2)"
 HEALTH_BUCKETS = [("green", "Green"), ("yellow", "Yellow"), ("red", "Red"), ("unknown", "Unknown")]
@@ -25,7 +25,7 @@ def _ramp_at(t: Column) -> Column:
     return (F.when(t < on15, F.lit(0)).when(t > live15, a).otherwise(linear)).cast(AMT)
 
 
-def ramp_projection(cases: DataFrame, months: DataFrame, newest_usage: DataFrame) -> DataFrame:
+def ramp_projection(cases: DataFrame, months: DataFrame, newest_usage: Column) -> DataFrame:
     """Per use case and calendar month: ramp at the month end, baseline at the
     newest usage date (U), the part still to come and the part realized."""
     c = cases.select(
@@ -34,7 +34,7 @@ def ramp_projection(cases: DataFrame, months: DataFrame, newest_usage: DataFrame
         F.date_add(F.trunc("onboarding_date", "month"), 14).alias("_on15"),
         F.date_add(F.trunc("live_date", "month"), 14).alias("_live15"),
         F.datediff("live_date", "onboarding_date").alias("_N"))
-    c = with_scalars(c, newest_usage.select(F.col("usage_date_max").alias("_U")))
+    c = c.withColumn("_U", newest_usage)
     grid = c.crossJoin(F.broadcast(months))
     e, u = F.col("month_end"), F.col("_U")
     grid = grid.withColumns({"ramp": _ramp_at(e), "baseline": _ramp_at(u)})

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.config import Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.paths import first_token
-from tidemark.operators.relational import scoped, shape, viewer_filter, with_scalars
+from tidemark.operators.relational import newest, scoped, shape, viewer_filter
 
 LEVEL_LABELS = {7: "AE", 6: "BU+3 Lead", 5: "BU+2 Lead", 4: "BU+1 Lead"}  # owner level -> label
 
@@ -44,7 +44,7 @@ def newest_usage_date(daily_usage: DataFrame) -> DataFrame:
     return daily_usage.agg(F.max("usage_date").alias("usage_date_max"))
 
 
-def fiscal_quarters(months: DataFrame, newest_usage: DataFrame, as_of: date) -> DataFrame:
+def fiscal_quarters(months: DataFrame, newest_usage: Column, as_of: date) -> DataFrame:
     """Quarter state per fiscal quarter of the calendar.
 
     Closed when ``as_of`` is after the end; current when it lies within the
@@ -54,7 +54,7 @@ def fiscal_quarters(months: DataFrame, newest_usage: DataFrame, as_of: date) ->
     q = (months.groupBy("fiscal_year", "quarter", "quarter_label", "quarter_index")
          .agg(F.min("month_start").alias("start_date"), F.max("month_end").alias("end_date")))
     asof = F.lit(as_of)
-    q = with_scalars(q, newest_usage).withColumns({
+    q = q.withColumn("usage_date_max", newest_usage).withColumns({
         "length_days": F.datediff("end_date", "start_date") + 1,
         "is_closed": asof > F.col("end_date"),
         "is_current": (F.col("start_date") <= asof) & (asof <= F.col("end_date")),
@@ -171,13 +171,9 @@ def coverage_map(accounts: DataFrame, owners: DataFrame, scope: Scope) -> DataFr
     return acc.join(sellers, "owner_id").drop("owner_id").distinct()
 
 
-def snapshot_registry(sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
+def snapshot_registry(spark: SparkSession, sources: dict[str, tuple[DataFrame, str]]) -> DataFrame:
     """One row with the newest date of each source: ``{output: (df, date_col)}``."""
-    out = None
-    for name, (df, col) in sources.items():
-        one = df.agg(F.max(col).alias(name))
-        out = one if out is None else out.crossJoin(one)
-    return out
+    return spark.range(1).select(*[newest(df, col).alias(name) for name, (df, col) in sources.items()])
 
 
 def quarter_label_list(spark: SparkSession, first_fiscal_year: int, years: int = 3) -> DataFrame:

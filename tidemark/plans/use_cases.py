@@ -13,7 +13,7 @@ from tidemark.functions import fiscal as fc
 from tidemark.functions import notes as nt
 from tidemark.functions.text import html_link, record_url
 from tidemark.operators.relational import (
-    explode_children, hierarchy_join, scoped, string_aggregate, viewer_filter, with_scalars,
+    explode_children, hierarchy_join, newest, scoped, string_aggregate, viewer_filter,
 )
 
 STAGE_AGE_BANDS = ["0-30 days", "31-60 days", "61-120 days", "120+ days"]  # days in stage
@@ -59,8 +59,7 @@ def blocker_detail(blockers: DataFrame, use_cases: DataFrame, scope: Scope, link
                    viewer: str = "") -> DataFrame:
     """Blockers of the newest snapshot on open use cases (stages 1-5), one row per
     idea, with blocked and friction amounts, sorted for display."""
-    newest = blockers.agg(F.max("snapshot_date").alias("_snap"))
-    cur = with_scalars(scoped(blockers, scope), newest).where(F.col("snapshot_date") == F.col("_snap"))
+    cur = scoped(blockers, scope).where(F.col("snapshot_date") == newest(blockers, "snapshot_date"))
     ucs = use_cases.where(F.col("stage_number").between(1, 5)).select("use_case_id", "monthly_amount")
     rows = viewer_filter(cur.join(ucs, "use_case_id"), "path", viewer)
     rows = _blocker_items(rows, links)
