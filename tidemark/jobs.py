@@ -536,7 +536,8 @@ def product_penetration(spark: SparkSession, base_dir: str, settings: Settings =
         refresh: Refresh | None = None) -> DataFrame:
     """Weekly product share of trailing spend per account group and path."""
     r = _r(spark, base_dir, settings, refresh)
-    return shape(kp.product_penetration(r.usage_clean, settings.scope, settings.min_fiscal_year),
+    usage = r.usage_for(*kp.WEEKLY_COLUMNS, *kp.share_columns())
+    return shape(kp.product_penetration(usage, settings.scope, settings.min_fiscal_year),
                  PENETRATION_COLUMNS)
 
 
@@ -544,7 +545,8 @@ def product_activation(spark: SparkSession, base_dir: str, settings: Settings =
         refresh: Refresh | None = None) -> DataFrame:
     """Weekly activation flags of two products per account group and path."""
     r = _r(spark, base_dir, settings, refresh)
-    return shape(kp.product_activation(r.usage_clean, settings.scope, settings.min_fiscal_year),
+    usage = r.usage_for(*kp.WEEKLY_COLUMNS, *kp.activation_columns())
+    return shape(kp.product_activation(usage, settings.scope, settings.min_fiscal_year),
                  WEEKLY_KEY_COLUMNS + ", oltp_t28d_sum decimal(38,2), oltp_t28d_sum_prev decimal(38,2), "
                  "oltp_activated boolean, gateway_t28d_sum decimal(38,2), "
                  "gateway_t28d_sum_prev decimal(38,2), gateway_activated boolean")
@@ -554,7 +556,8 @@ def product_open_value(spark: SparkSession, base_dir: str, settings: Settings =
         refresh: Refresh | None = None) -> DataFrame:
     """Open use-case value and count per consuming account, quarter and product."""
     r = _r(spark, base_dir, settings, refresh)
-    out = kp.product_open_value(r.usage_clean, r.t.use_cases, settings.scope, settings.min_fiscal_year,
+    usage = r.usage_for("account_group", "path", "region_2", "fiscal_year", "t7d", "business_unit", "region_1")
+    out = kp.product_open_value(usage, r.t.use_cases, settings.scope, settings.min_fiscal_year,
                                 settings.fiscal_year, settings.fiscal_year)
     cols = ", ".join(f"{p}_value decimal(38,2), {p}_count bigint" for p in kp.PIPELINE_PRODUCTS)
     return shape(out, "account_id bigint, account_group string, path string, region_2 string, "
@@ -565,7 +568,9 @@ def quarter_end_rate(spark: SparkSession, base_dir: str, settings: Settings = DE
         refresh: Refresh | None = None) -> DataFrame:
     """Average T28D on the last day seen per account group and quarter."""
     r = _r(spark, base_dir, settings, refresh)
-    return shape(kp.quarter_end_rate(r.usage_clean, settings.scope, settings.min_fiscal_year),
+    usage = r.usage_for("path", "region_2", "fiscal_year", "account_group", "quarter_label", "t28d",
+                        "business_unit", "region_1")
+    return shape(kp.quarter_end_rate(usage, settings.scope, settings.min_fiscal_year),
                  "account_group string, quarter string, fiscal_year int, path string, "
                  "region_2 string, usage_date date, rate decimal(38,2)")
 
@@ -574,7 +579,7 @@ def fiscal_ytd_delta(spark: SparkSession, base_dir: str, settings: Settings = DE
         refresh: Refresh | None = None) -> DataFrame:
     """Change in T28D per account group since the fiscal year's first data day."""
     r = _r(spark, base_dir, settings, refresh)
-    return shape(kp.fiscal_ytd_delta(r.usage_clean, settings.fy_start_month),
+    return shape(kp.fiscal_ytd_delta(r.usage_for("account_group", "t28d"), settings.fy_start_month),
                  "account_group string, latest_date date, baseline_date date, "
                  "latest_t28d decimal(38,2), baseline_t28d decimal(38,2), delta decimal(38,2)")
 
@@ -584,7 +589,8 @@ def feature_adoption(spark: SparkSession, base_dir: str, settings: Settings = DE
     """Weekly users and spend of two product features per account group and path."""
     r = _r(spark, base_dir, settings, refresh)
     since = date(settings.first_fiscal_year - 1, settings.fy_start_month, 1)
-    out = kp.feature_adoption(r.t.feature_usage, r.t.account_aliases, r.usage_clean, settings.scope,
+    usage = r.usage_for("account_group", "path", "region_2", "business_unit", "region_1")
+    out = kp.feature_adoption(r.t.feature_usage, r.t.account_aliases, usage, settings.scope,
                               since, settings.fy_start_month)
     return shape(out, "account_group string, path string, region_2 string, usage_date date, "
                       "fiscal_year int, quarter string, latest string, users_t7d bigint, "
@@ -598,7 +604,8 @@ def viewer_adoption(spark: SparkSession, base_dir: str, settings: Settings = DEF
         region_2: str = "Iberia") -> DataFrame:
     """Ad hoc weekly adoption of one feature for one viewer's account groups."""
     r = _r(spark, base_dir, settings, refresh)
-    out = kp.viewer_adoption(r.t.feature_usage, r.t.account_aliases, r.usage_clean, settings.scope,
+    usage = r.usage_for("account_group", "path", "fiscal_year", "business_unit", "region_1", "region_2")
+    out = kp.viewer_adoption(r.t.feature_usage, r.t.account_aliases, usage, settings.scope,
                              viewer, region_2, settings.min_fiscal_year, settings.fy_start_month)
     return shape(out, "usage_date date, account_group string, fiscal_year int, quarter string, "
                       "latest string, users_t7d bigint, users_t28d bigint, fy_users bigint, "
@@ -706,8 +713,9 @@ def usage_forecast_model(spark: SparkSession, base_dir: str, settings: Settings
         refresh: Refresh | None = None, window_days: int = 90) -> DataFrame:
     """Per-account trend model forecasting the current and next fiscal quarter."""
     r = _r(spark, base_dir, settings, refresh)
-    trend = md.fit_trend(r.usage_clean, r.usage_u, window_days)
-    out = md.forecast_quarters(r.usage_clean, trend, r.quarters, r.usage_u)
+    usage = r.usage_for("amount")
+    trend = md.fit_trend(usage, r.usage_u, window_days)
+    out = md.forecast_quarters(usage, trend, r.quarters, r.usage_u)
     return shape(out, "account_id bigint, fiscal_year int, quarter int, quarter_label string, "
                       "slope double, intercept double, actual_to_date double, "
                       "predicted_remaining double, forecast double")
@@ -917,7 +925,9 @@ def _steps_kpis(r: Refresh) -> list[Step]:
 
 def _usage_stage(r: Refresh) -> Step:
     """Cleaned daily usage, stored once and read back by every later step."""
-    return Step("_stage_usage_clean", lambda: r.usage_clean, reuse=_stage(r, "usage_clean"))
+    def reuse(stored: DataFrame) -> None:
+        r.stored_usage = stored
+    return Step("_stage_usage_clean", lambda: r.usage_clean, reuse=reuse)
 
 
 def _increments_stage(r: Refresh) -> Step:

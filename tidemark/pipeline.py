@@ -20,7 +20,7 @@ from tidemark.plans import growth as gr
 from tidemark.plans import projections as pj
 from tidemark.plans import reference_data as rd
 from tidemark.plans import use_cases as uc
-from tidemark.sources.ingest import clean_usage
+from tidemark.sources.ingest import USAGE_KEYS, VERSION_ORDER, clean_usage
 from tidemark.sources.tables import Tables
 
 
@@ -80,9 +80,23 @@ class Refresh:
         """Daily usage reduced to the newest version of each account and day."""
         return clean_usage(self.t.daily_usage)
 
+    stored_usage: DataFrame | None = None
+
+    def usage_for(self, *cols: str) -> DataFrame:
+        """The newest version of each account-day with only the listed columns.
+
+        Reads just those columns (plus key and version order) from the raw
+        table, or from the stored cleaned copy once a refresh has staged it."""
+        keep = list(dict.fromkeys([*USAGE_KEYS, *cols]))
+        if self.stored_usage is not None:
+            return self.stored_usage.select(*keep)
+        wanted = list(dict.fromkeys([*USAGE_KEYS, *VERSION_ORDER, *cols]))
+        return clean_usage(self.t.daily_usage.select(*wanted)).select(*keep)
+
     @cached_property
     def monthly_usage(self) -> DataFrame:
-        return gr.monthly_account_usage(self.usage_clean, self.t.accounts, self.s.fy_start_month)
+        usage = self.usage_for("amount", "region_3")
+        return gr.monthly_account_usage(usage, self.t.accounts, self.s.fy_start_month)
 
     # ----------------------------------------------------------- use cases
     @cached_property

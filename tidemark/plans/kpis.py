@@ -24,6 +24,17 @@ SHARE_DECIMALS = {"oltp": 4, "gateway": 4, "warehouse": 2}
 ACTIVATED_PRODUCTS = ["oltp", "gateway"]
 PIPELINE_PRODUCTS = ["warehouse", "oltp", "gateway", "ml", "apps"]
 WEEKLY_KEYS = ["path", "region_2", "account_group", "fiscal_year", "quarter", "usage_date", "latest"]
+# cleaned-usage columns the weekly tables read, besides their measures
+WEEKLY_COLUMNS = ["path", "region_2", "account_group", "fiscal_year", "quarter_label", "t7d",
+                  "business_unit", "region_1"]
+
+
+def share_columns() -> list[str]:
+    return ["t28d"] + [f"{p}_{w}" for p in PRODUCTS for w in ("t7d", "t28d")]
+
+
+def activation_columns() -> list[str]:
+    return [f"{p}_{s}" for p in ACTIVATED_PRODUCTS for s in ("t28d_sum", "t28d_sum_prev")]
 
 
 def _weekly_rows(clean_usage: DataFrame, scope: Scope, min_fy: int) -> DataFrame:
