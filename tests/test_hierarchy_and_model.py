@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tidemark.plans import hierarchy as hi
 from tidemark.plans import model as md
-from tidemark.plans import reference_data as rd
 from tidemark.sources.ingest import clean_usage
 from tidemark.sources.tables import read_table
 from tests.conftest import sf_dir
@@ -61,9 +60,7 @@ def test_model_beats_zero_forecast_on_held_out_days(spark):
     cutoff = date(2026, 6, 30)
     train = usage.where(F.col("usage_date") <= cutoff)
     newest = F.lit(cutoff)
-    months = rd.fiscal_months(spark, 2026, 24)
-    quarters = rd.fiscal_quarters(months, newest, cutoff)
-    pred = md.forecast_quarters(train, md.fit_trend(train, newest, 90), quarters, newest) \
+    pred = md.forecast_quarters(train, md.fit_trend(train, newest, 90), newest) \
         .where("fiscal_year = 2027 and quarter = 2")
     actual = usage.where((F.col("usage_date") > cutoff) & (F.col("usage_date") <= date(2026, 7, 31))) \
         .groupBy("account_id").agg(F.sum("amount").cast("double").alias("actual"))

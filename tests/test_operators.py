@@ -41,8 +41,6 @@ def test_hierarchy_join_whole_tokens(spark):
     token = sorted((r.id, r.email) for r in hierarchy_join(facts, people).collect())
     assert token == [(1, "lead@example.com"), (2, "ann@example.com"), (2, "lead@example.com"),
                      (4, "a_b@example.com")]
-    like = sorted((r.id, r.email) for r in hierarchy_join(facts, people, match="like").collect())
-    assert (1, "ann@example.com") in like
 
 
 def test_first_per_key_breaks_ties_by_order(spark):

@@ -28,7 +28,7 @@ def test_ramp_worked_case(spark):
          (4, 10, "Red", date(2026, 5, 5), date(2026, 5, 20), D("500"))],    # same month: N > 0
         "use_case_id long, account_id long, health string, onboarding_date date, live_date date, "
         "monthly_amount decimal(18,2)")
-    ramp = pj.ramp_projection(cases, months, newest)
+    ramp = pj.ramp_projection(cases, 2026, 24, newest)
     r1 = {r.month_start.month: r.ramp for r in ramp.where("use_case_id = 1 and month_start >= '2026-06-01'"
                                                           " and month_start < '2027-02-01'").collect()}
     assert [int(r1[m]) for m in (6, 7, 8, 9, 10, 11, 12, 1)] == [920, 2822, 4724, 6564, 8466, 10000, 10000, 10000]

@@ -515,7 +515,8 @@ def onboarding_gantt(spark: SparkSession, base_dir: str, settings: Settings = DE
         refresh: Refresh | None = None) -> DataFrame:
     """Timeline rows: open use case by month between onboarding and go-live."""
     r = _r(spark, base_dir, settings, refresh)
-    out = uc.onboarding_gantt(r.t.use_cases, r.months, settings.scope)
+    out = uc.onboarding_gantt(r.t.use_cases, settings.scope, settings.first_fiscal_year,
+                              settings.calendar_months, settings.fy_start_month)
     return shape(out, "use_case_id bigint, month_start date, quarter_label string, name string, "
                       "account_name string, health string, monthly_amount decimal(18,2)")
 
@@ -715,7 +716,7 @@ def usage_forecast_model(spark: SparkSession, base_dir: str, settings: Settings
     r = _r(spark, base_dir, settings, refresh)
     usage = r.usage_for("amount")
     trend = md.fit_trend(usage, r.usage_u, window_days)
-    out = md.forecast_quarters(usage, trend, r.quarters, r.usage_u)
+    out = md.forecast_quarters(usage, trend, r.usage_u, settings.fy_start_month)
     return shape(out, "account_id bigint, fiscal_year int, quarter int, quarter_label string, "
                       "slope double, intercept double, actual_to_date double, "
                       "predicted_remaining double, forecast double")

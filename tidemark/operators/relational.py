@@ -75,23 +75,18 @@ def explode_children(df: DataFrame, array_col: str, alias: str) -> DataFrame:
 
 
 def hierarchy_join(facts: DataFrame, people: DataFrame, path_col: str = "path",
-                   email_col: str = "email", match: str = "token") -> DataFrame:
+                   email_col: str = "email") -> DataFrame:
     """Pair each fact row with every person listed in its path.
 
-    ``match="token"`` compares the person's lower-cased e-mail with each trimmed,
-    lower-cased comma token of the path (repeated tokens count once), as an
-    equi-join on the exploded tokens. ``match="like"`` reproduces plain substring
-    containment (where 'ann@x' also matches 'joann@x'); it needs a nested-loop
-    join, so the people side must be small.
+    The person's lower-cased e-mail is compared with each trimmed, lower-cased
+    comma token of the path (repeated tokens count once), as an equi-join on
+    the exploded tokens: whole tokens only, so 'ann@x' never matches 'joann@x'.
+    A lead high in the tree matches many rows; callers aggregate facts per
+    distinct path first, and adaptive execution splits skewed join partitions.
     """
-    if match == "token":
-        exploded = facts.withColumn("_token", F.explode(path_tokens(F.col(path_col))))
-        keyed = people.withColumn("_token", F.lower(F.col(email_col)))
-        return exploded.join(keyed, "_token").drop("_token")
-    if match == "like":
-        cond = F.col(f"f.{path_col}").contains(F.col(f"p.{email_col}"))
-        return facts.alias("f").join(F.broadcast(people.alias("p")), cond).select("f.*", "p.*")
-    raise ValueError(f"unknown match mode: {match}")
+    exploded = facts.withColumn("_token", F.explode(path_tokens(F.col(path_col))))
+    keyed = people.withColumn("_token", F.lower(F.col(email_col)))
+    return exploded.join(keyed, "_token").drop("_token")
 
 
 def viewer_filter(df: DataFrame, path_col: str, viewer: str) -> DataFrame:

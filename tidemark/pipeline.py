@@ -120,7 +120,8 @@ class Refresh:
     @cached_property
     def ramp(self) -> DataFrame:
         cases = uc.open_case_filter(self.t.use_cases, self.s.scope)
-        return pj.ramp_projection(cases, self.months, self.usage_u)
+        return pj.ramp_projection(cases, self.s.first_fiscal_year, self.s.calendar_months, self.usage_u,
+                                  self.s.fy_start_month)
 
     @cached_property
     def quarterly_ramp(self) -> DataFrame:

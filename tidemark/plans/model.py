@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.functions import fiscal as fc
+
 
 
 def fit_trend(clean_usage: DataFrame, as_of_usage: Column, window_days: int = 90) -> DataFrame:
@@ -33,27 +35,34 @@ def fit_trend(clean_usage: DataFrame, as_of_usage: Column, window_days: int = 90
                     ((F.col("_sy") - slope * F.lit(sx)) / F.lit(n)).alias("intercept"))
 
 
-def forecast_quarters(clean_usage: DataFrame, trend: DataFrame, quarters: DataFrame,
-                      as_of_usage: Column) -> DataFrame:
+def _quarter_start(d: Column, fy_start_month: int) -> Column:
+    month = F.trunc(d, "month")
+    return F.add_months(month, -F.pmod(F.month(d) - fy_start_month, F.lit(3)))
+
+
+def forecast_quarters(clean_usage: DataFrame, trend: DataFrame, as_of_usage: Column,
+                      fy_start_month: int = 2) -> DataFrame:
     """Forecast of the quarter holding the newest usage day and the one after:
-    actual consumption to date plus the floored trend over the remaining days."""
-    q = quarters.withColumn("_U", as_of_usage).where(F.col("end_date") >= F.col("_U")) \
-        .orderBy("quarter_index").limit(2)
-    q = F.broadcast(q.select("fiscal_year", "quarter", "quarter_label", "start_date", "end_date", "_U"))
-    days = trend.crossJoin(q).withColumn(
-        "_day", F.explode(F.sequence(F.greatest(F.date_add("_U", 1), F.col("start_date")), F.col("end_date"))))
-    days = days.withColumn("_x", F.datediff("_day", "_U").cast("double"))
-    rate = F.greatest(F.col("intercept") + F.col("slope") * F.col("_x"), F.lit(0.0))
-    pred = days.groupBy("account_id", "fiscal_year", "quarter", "quarter_label").agg(
-        F.sum(rate).alias("predicted_remaining"))
-    usage = clean_usage.select("account_id", "usage_date", "amount")
-    actual = (usage.withColumn("_U", as_of_usage).join(q.drop("_U"), (F.col("usage_date") >= F.col("start_date"))
-                                                & (F.col("usage_date") <= F.col("end_date")))
-              .where(F.col("usage_date") <= F.col("_U"))
-              .groupBy("account_id", "fiscal_year", "quarter", "quarter_label")
-              .agg(F.sum("amount").cast("double").alias("actual_to_date")))
+    actual consumption to date plus the floored trend over the remaining days.
+    The remaining days are generated per account (at most two quarters)."""
+    u = as_of_usage
+    cur_start = _quarter_start(u, fy_start_month)
+    next_end = F.last_day(F.add_months(cur_start, 5))
+
+    def quarter_of(d: Column) -> dict[str, Column]:
+        fy, q = fc.fiscal_year(d, fy_start_month), fc.fiscal_quarter(d, fy_start_month)
+        return {"fiscal_year": fy, "quarter": q, "quarter_label": fc.dash_label(fy, q)}
+
     keys = ["account_id", "fiscal_year", "quarter", "quarter_label"]
-    out = trend.crossJoin(q.select("fiscal_year", "quarter", "quarter_label")) \
+    days = trend.withColumn("_day", F.explode(F.sequence(F.date_add(u, 1), next_end)))
+    rate = F.greatest(F.col("intercept") + F.col("slope") * F.datediff("_day", u).cast("double"), F.lit(0.0))
+    pred = days.withColumns(quarter_of(F.col("_day"))).groupBy(*keys).agg(
+        F.sum(rate).alias("predicted_remaining"))
+    d = F.col("usage_date")
+    actual = (clean_usage.where((d >= cur_start) & (d <= u)).withColumns(quarter_of(d))
+              .groupBy(*keys).agg(F.sum("amount").cast("double").alias("actual_to_date")))
+    both = trend.withColumn("_qs", F.explode(F.array(cur_start, F.add_months(cur_start, 3))))
+    out = both.withColumns(quarter_of(F.col("_qs"))).drop("_qs") \
         .join(pred, keys, "left").join(actual, keys, "left")
     out = out.fillna(0.0, subset=["predicted_remaining", "actual_to_date"])
     return out.withColumn("forecast", F.col("actual_to_date") + F.col("predicted_remaining"))

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.operators.relational import pivot_periods
+from tidemark.plans.reference_data import with_calendar_months
 
 AMT = "decimal(38,2)"
 HEALTH_BUCKETS = [("green", "Green"), ("yellow", "Yellow"), ("red", "Red"), ("unknown", "Unknown")]
@@ -25,9 +26,11 @@ def _ramp_at(t: Column) -> Column:
     return (F.when(t < on15, F.lit(0)).when(t > live15, a).otherwise(linear)).cast(AMT)
 
 
-def ramp_projection(cases: DataFrame, months: DataFrame, newest_usage: Column) -> DataFrame:
+def ramp_projection(cases: DataFrame, first_fiscal_year: int, n_months: int, newest_usage: Column,
+                    fy_start_month: int = 2) -> DataFrame:
     """Per use case and calendar month: ramp at the month end, baseline at the
-    newest usage date (U), the part still to come and the part realized."""
+    newest usage date (U), the part still to come and the part realized. The
+    months are generated per use case (a fixed fan-out of ``n_months``)."""
     c = cases.select(
         "use_case_id", "account_id", "health", "onboarding_date", "live_date",
         F.coalesce("monthly_amount", F.lit(0).cast("decimal(18,2)")).alias("_A"),
@@ -35,7 +38,7 @@ def ramp_projection(cases: DataFrame, months: DataFrame, newest_usage: Column) -
         F.date_add(F.trunc("live_date", "month"), 14).alias("_live15"),
         F.datediff("live_date", "onboarding_date").alias("_N"))
     c = c.withColumn("_U", newest_usage)
-    grid = c.crossJoin(F.broadcast(months))
+    grid = with_calendar_months(c, first_fiscal_year, n_months, fy_start_month)
     e, u = F.col("month_end"), F.col("_U")
     grid = grid.withColumns({"ramp": _ramp_at(e), "baseline": _ramp_at(u)})
     remaining = (F.when((e < u) | (e < F.col("_on15")), F.lit(0))

@@ -15,6 +15,47 @@ from tidemark.operators.relational import newest, scoped, shape, viewer_filter
 LEVEL_LABELS = {7: "AE", 6: "BU+3 Lead", 5: "BU+2 Lead", 4: "BU+1 Lead"}  # owner level -> label
 
 
+def first_calendar_month(first_fiscal_year: int, fy_start_month: int = 2) -> date:
+    return date(first_fiscal_year - (1 if fy_start_month > 1 else 0), fy_start_month, 1)
+
+
+def month_columns(month_start: Column, fy_start_month: int = 2) -> dict[str, Column]:
+    """Calendar attributes of a month given its first day."""
+    fy, q = fc.fiscal_year(month_start, fy_start_month), fc.fiscal_quarter(month_start, fy_start_month)
+    return {
+        "month_end": F.last_day(month_start),
+        "fiscal_year": fy,
+        "quarter": q,
+        "calendar_year": F.year(month_start),
+        "calendar_month": F.month(month_start),
+        "quarter_label": fc.dash_label(fy, q),
+        "quarter_index": fc.quarter_index(fy, q),
+    }
+
+
+def with_calendar_months(df: DataFrame, first_fiscal_year: int, n_months: int = 24,
+                         fy_start_month: int = 2, first: Column | None = None,
+                         last: Column | None = None) -> DataFrame:
+    """One row per input row and calendar month, as a generator rather than a
+    join: at most ``n_months`` rows per input row. ``first`` and ``last``
+    optionally bound the month offsets (0-based) per row; an empty range gives
+    no rows."""
+    # greatest/least skip NULLs, so a missing bound is kept NULL explicitly (no rows)
+    lo = F.lit(0) if first is None else F.when(first.isNotNull(), F.greatest(first, F.lit(0)))
+    hi = F.lit(n_months - 1) if last is None else F.when(last.isNotNull(), F.least(last, F.lit(n_months - 1)))
+    offsets = F.when(lo <= hi, F.sequence(lo, hi))
+    start = F.lit(first_calendar_month(first_fiscal_year, fy_start_month))
+    out = df.withColumn("_month_offset", F.explode(offsets))
+    out = out.withColumn("month_start", F.add_months(start, F.col("_month_offset")))
+    return out.withColumns(month_columns(F.col("month_start"), fy_start_month)).drop("_month_offset")
+
+
+def month_offset(d: Column, first_fiscal_year: int, fy_start_month: int = 2) -> Column:
+    """Calendar-month offset of a date from the first calendar month."""
+    first = first_calendar_month(first_fiscal_year, fy_start_month)
+    return (F.year(d) - first.year) * 12 + F.month(d) - first.month
+
+
 def fiscal_months(spark: SparkSession, first_fiscal_year: int, n_months: int = 24,
                   fy_start_month: int = 2) -> DataFrame:
     """The calendar: one row per month from the start of ``first_fiscal_year``.
@@ -23,20 +64,9 @@ def fiscal_months(spark: SparkSession, first_fiscal_year: int, n_months: int = 2
     ('FY27-Q3'), quarter_index, calendar_year, calendar_month. Its size is
     ``n_months`` rows, so joins may broadcast it.
     """
-    first_month = date(first_fiscal_year - (1 if fy_start_month > 1 else 0), fy_start_month, 1)
-    m = F.add_months(F.lit(first_month), F.col("id").cast("int"))
-    return (spark.range(n_months).select(m.alias("month_start"))
-            .withColumns({
-                "month_end": F.last_day("month_start"),
-                "fiscal_year": fc.fiscal_year(F.col("month_start"), fy_start_month),
-                "quarter": fc.fiscal_quarter(F.col("month_start"), fy_start_month),
-                "calendar_year": F.year("month_start"),
-                "calendar_month": F.month("month_start"),
-            })
-            .withColumns({
-                "quarter_label": fc.dash_label(F.col("fiscal_year"), F.col("quarter")),
-                "quarter_index": fc.quarter_index(F.col("fiscal_year"), F.col("quarter")),
-            }))
+    start = F.lit(first_calendar_month(first_fiscal_year, fy_start_month))
+    months = spark.range(n_months).select(F.add_months(start, F.col("id").cast("int")).alias("month_start"))
+    return months.withColumns(month_columns(F.col("month_start"), fy_start_month))
 
 
 def newest_usage_date(daily_usage: DataFrame) -> DataFrame:

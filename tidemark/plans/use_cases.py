@@ -388,11 +388,14 @@ def approval_summary(approvals: DataFrame, open_cases: DataFrame, scope: Scope,
         F.array_join(F.array_sort(F.collect_list(item)), ". ").alias("summary"))
 
 
-def onboarding_gantt(use_cases: DataFrame, months: DataFrame, scope: Scope) -> DataFrame:
+def onboarding_gantt(use_cases: DataFrame, scope: Scope, first_fiscal_year: int, n_months: int = 24,
+                     fy_start_month: int = 2) -> DataFrame:
     """One row per open use case and calendar month whose first day lies between
-    onboarding and go-live (inclusive)."""
+    onboarding and go-live (inclusive); only those months are generated."""
+    from tidemark.plans.reference_data import month_offset, with_calendar_months
     ucs = open_case_filter(use_cases, scope)
-    m = F.broadcast(months.select("month_start", "quarter_label"))
-    cond = ((F.col("onboarding_date") <= F.col("month_start"))
-            & (F.col("month_start") <= F.col("live_date")))
-    return ucs.join(m, cond).withColumn("health", F.coalesce("health", F.lit("Unknown")))
+    onb, live = F.col("onboarding_date"), F.col("live_date")
+    first = month_offset(onb, first_fiscal_year, fy_start_month) + F.when(F.dayofmonth(onb) == 1, 0).otherwise(1)
+    last = month_offset(live, first_fiscal_year, fy_start_month)
+    rows = with_calendar_months(ucs, first_fiscal_year, n_months, fy_start_month, first, last)
+    return rows.withColumn("health", F.coalesce("health", F.lit("Unknown")))
