@@ -41,16 +41,6 @@ def newest(df: DataFrame, col: str) -> Column:
     return scalar(df.agg(F.max(col)))
 
 
-def one_row(df: DataFrame) -> DataFrame:
-    """Mark a one-row aggregate for broadcast; its size is fixed at one row."""
-    return F.broadcast(df)
-
-
-def with_scalars(df: DataFrame, scalars: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row DataFrame (an uncorrelated scalar) to every row."""
-    return df.crossJoin(one_row(scalars))
-
-
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Top-1 row per key by ``order``. Spark plans the filter on ``row_number`` as a
     group limit applied on each partition before the shuffle, so a hot key sends
