@@ -776,12 +776,9 @@ def forecast_slices(spark: SparkSession, base_dir: str, settings: Settings = DEF
     previous copy and laid out by region and quarter; count the stored rows."""
     r = _r(spark, base_dir, settings, refresh)
     root = store_root(spark)
-    out = []
     for name, view in (("org_forecast", fx.ORG_VIEW), ("account_forecast", fx.ACCOUNT_VIEW)):
         publish(_slice_rows(r, view), root, name, cluster_by=SLICE_LAYOUT)
-        out.append(read_published(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
-                   .select(F.lit(name).alias("slice"), "rows"))
-    return shape(out[0].unionByName(out[1]), "slice string, rows bigint")
+    return _slice_counts(spark)
 
 
 GROUP_FORECAST_COLUMNS = (
@@ -887,10 +884,18 @@ def _steps_projection(r: Refresh) -> list[Step]:
     ]
 
 
+def _slice_counts(spark: SparkSession) -> DataFrame:
+    root = store_root(spark)
+    parts = [read_published(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
+             .select(F.lit(name).alias("slice"), "rows") for name in ("org_forecast", "account_forecast")]
+    return shape(parts[0].unionByName(parts[1]), "slice string, rows bigint")
+
+
 def _steps_forecast(r: Refresh) -> list[Step]:
     return [
         Step("org_forecast", lambda: _slice_rows(r, fx.ORG_VIEW), cluster_by=SLICE_LAYOUT),
         Step("account_forecast", lambda: _slice_rows(r, fx.ACCOUNT_VIEW), cluster_by=SLICE_LAYOUT),
+        Step("forecast_slices", lambda: _slice_counts(r.spark)),
     ]
 
 

@@ -32,7 +32,9 @@ class Step:
 
 
 def run_key(*parts: object) -> str:
-    return hashlib.sha1(repr(parts).encode("utf-8")).hexdigest()[:16]
+    """Identity of a parameter set (and of the library version that ran it)."""
+    from tidemark import __version__
+    return hashlib.sha1(repr((__version__, *parts)).encode("utf-8")).hexdigest()[:16]
 
 
 def run_steps(spark: SparkSession, root: str, key: str, steps: Sequence[Step],
