@@ -41,6 +41,33 @@ def newest(df: DataFrame, col: str) -> Column:
     return scalar(df.agg(F.max(col)))
 
 
+def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date", scope=None) -> DataFrame:
+    """Rows of the newest snapshot: table-wide, or within one scope when given
+    (then the newest date among the scope's rows)."""
+    rows = df if scope is None else scoped(df, scope)
+    return rows.where(F.col(date_col) == newest(rows, date_col))
+
+
+def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], defaults: dict | None = None) -> DataFrame:
+    """Optional enrichment: left join, with defaults for the right side's columns on misses."""
+    out = left.join(right, list(on), "left")
+    if defaults:
+        out = out.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in defaults.items()})
+    return out
+
+
+def calendar_join(df: DataFrame, date_col: str, months: DataFrame) -> DataFrame:
+    """Attach a day's calendar month; days outside the calendar drop out. The
+    calendar is bounded by construction, so it is broadcast."""
+    keyed = df.withColumn("month_start", F.trunc(F.col(date_col), "month"))
+    return keyed.join(F.broadcast(months), "month_start")
+
+
+def inline_table(spark, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """Literal rows as a table (fixed lists such as filter labels)."""
+    return spark.createDataFrame(list(rows), schema)
+
+
 def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """Top-1 row per key by ``order``. Spark plans the filter on ``row_number`` as a
     group limit applied on each partition before the shuffle, so a hot key sends

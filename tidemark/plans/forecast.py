@@ -17,7 +17,7 @@ from tidemark.config import Scenario, Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.text import money_text, percent_text
 from tidemark.operators.relational import (
-    exact_ratio, hierarchy_join, newest, scoped, unpivot_measures,
+    exact_ratio, hierarchy_join, latest_snapshot, newest, scoped, unpivot_measures,
 )
 
 AMT = "decimal(38,2)"
@@ -46,23 +46,18 @@ def _zero(t: str = AMT) -> Column:
     return F.lit(0).cast(t)
 
 
-def _newest(df: DataFrame, col: str = "snapshot_date") -> DataFrame:
-    """Rows of the newest snapshot of ``df`` (a one-row scalar joined back)."""
-    return df.where(F.col(col) == newest(df, col))
-
-
 # --------------------------------------------------------------------------- targets
 
 def owner_targets_latest(targets: DataFrame, owners_active: DataFrame, scope: Scope) -> DataFrame:
     """Newest consumption target per active owner and quarter (owner-level rows)."""
-    t = _newest(targets).where(F.col("account_id").isNull() & (F.col("target_type") == "Consumption"))
+    t = latest_snapshot(targets).where(F.col("account_id").isNull() & (F.col("target_type") == "Consumption"))
     t = scoped(t, scope).join(owners_active.select("owner_id"), "owner_id")
     return t.withColumn("quarter_label", fc.apostrophe_label(F.col("fiscal_year"), F.col("quarter")))
 
 
 def account_targets_direct(targets: DataFrame, accounts: DataFrame, owners_active: DataFrame) -> DataFrame:
     """Newest account-level consumption targets, attached to the account's owner."""
-    t = _newest(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
+    t = latest_snapshot(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
     t = t.select("account_id", "fiscal_year", "quarter", "target")
     acc = accounts.select("account_id", "owner_id").where(F.col("owner_id").isNotNull())
     return t.join(acc, "account_id").join(owners_active.select("owner_id"), "owner_id")
@@ -74,7 +69,7 @@ def model_forecast_rollup(calls: DataFrame, accounts: DataFrame, owners_active:
                           scope: Scope) -> DataFrame:
     """Model forecast per account and quarter (greatest over its month rows),
     credited to every active owner on the account's path, summed per owner."""
-    rows = _newest(scoped(calls.where(F.col("account_id").isNotNull()), scope))
+    rows = latest_snapshot(calls.where(F.col("account_id").isNotNull()), scope=scope)
     per_account = rows.groupBy("account_id", "quarter_end").agg(F.max("model_forecast").alias("m"))
     with_path = per_account.join(accounts.select("account_id", "path"), "account_id")
     # Accounts sharing a path are summed before the path is exploded.
@@ -89,7 +84,7 @@ def model_forecast_rollup(calls: DataFrame, accounts: DataFrame, owners_active:
 def owner_calls_latest(calls: DataFrame, owners_active: DataFrame, rollup: DataFrame,
                        scope: Scope) -> DataFrame:
     """Newest call per active owner and quarter, missing values as zero."""
-    rows = _newest(scoped(calls.where(F.col("account_id").isNull()), scope))
+    rows = latest_snapshot(calls.where(F.col("account_id").isNull()), scope=scope)
     rows = rows.join(owners_active.select("owner_id"), "owner_id")
     rows = rows.join(rollup.select("owner_id", "quarter_end", F.col("model_forecast").alias("_mf")),
                      ["owner_id", "quarter_end"], "left")
@@ -107,7 +102,7 @@ def account_calls_quarterly(calls: DataFrame, accounts: DataFrame, owners_active
     """Monthly account calls of the newest snapshot summed to quarters per account
     and direct owner; the model value repeats on each month row, so it is the
     greatest rather than the sum."""
-    rows = _newest(calls.where(F.col("account_id").isNotNull()))
+    rows = latest_snapshot(calls.where(F.col("account_id").isNotNull()))
     rows = rows.join(owners_active.select("owner_id"), "owner_id", "left_semi")
     g = rows.groupBy("account_id", "owner_id", "quarter_end").agg(
         F.coalesce(F.sum("call"), _zero()).alias("call"),
@@ -417,12 +412,12 @@ def group_forecast(quarter_usage: DataFrame, accounts: DataFrame, owners_active:
                           ["actuals", "t7d", "t28d"])
     act = act.join(_quarter_frame(quarters), "quarter_start")
 
-    tg = _newest(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
+    tg = latest_snapshot(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
     tg = tg.join(acc, "account_id").groupBy(F.col("_apath").alias("path"), F.col("_agroup").alias("account_group"),
                                             "fiscal_year", "quarter").agg(F.sum("target").alias("target"))
     tg = _credit_up_path(tg, owners_active, ["account_group", "fiscal_year", "quarter"], ["target"])
 
-    cl = _newest(calls.where(F.col("account_id").isNotNull()))
+    cl = latest_snapshot(calls.where(F.col("account_id").isNotNull()))
     comps = [F.coalesce(F.col(c), _zero("decimal(18,2)"))
              for c in ("organic_in_plan", "model_out_of_plan", "adjustment", "use_cases_in_plan")]
     per_acct = cl.groupBy("account_id", "quarter_end").agg(

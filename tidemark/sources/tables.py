@@ -14,6 +14,14 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schema_of(name)).parquet(f"{base_dir.rstrip('/')}/{name}.parquet")
 
 
+def scoped_scan(df: DataFrame, scope, cols: list[str] | None = None) -> DataFrame:
+    """One scope's rows of a table with only the needed columns; both the filter
+    and the projection reach the Parquet scan."""
+    from tidemark.operators.relational import scoped
+    rows = scoped(df, scope)
+    return rows.select(*cols) if cols else rows
+
+
 class Tables:
     """Lazily loaded input tables of one folder; each is read once per instance."""
 
