@@ -17,7 +17,7 @@ from tidemark.config import Scenario, Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.text import money_text, percent_text
 from tidemark.operators.relational import (
-    exact_ratio, hierarchy_join, latest_snapshot, newest, scoped, unpivot_measures,
+    exact_ratio, hierarchy_join, latest_snapshot, scoped, unpivot_measures,
 )
 
 AMT = "decimal(38,2)"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.config import Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.paths import first_token
-from tidemark.operators.relational import newest, scoped, shape, viewer_filter
+from tidemark.operators.relational import newest, scoped, viewer_filter
 
 LEVEL_LABELS = {7: "AE", 6: "BU+3 Lead", 5: "BU+2 Lead", 4: "BU+1 Lead"}  # owner level -> label
 
