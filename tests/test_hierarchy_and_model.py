@@ -68,3 +68,13 @@ def test_model_beats_zero_forecast_on_held_out_days(spark):
     model_err = sum(abs(r.predicted_remaining - r.actual) for r in joined)
     zero_err = sum(abs(r.actual) for r in joined)
     assert len(joined) > 0 and model_err < zero_err
+
+
+def test_floored_line_sum_matches_loop(spark):
+    cases = [(5.0, -1.0, 1, 10), (-3.0, 0.5, 1, 20), (2.0, 0.0, 3, 7), (-1.0, 0.0, 1, 5),
+             (0.0, 1.0, 1, 4), (7.5, -2.5, 1, 3), (1.0, -0.3, 5, 2), (4.0, -1.0, 4, 4)]
+    df = spark.createDataFrame(cases, "a double, b double, lo int, hi int")
+    got = [r.s for r in df.select(md.floored_line_sum(F.col("a"), F.col("b"), F.col("lo"), F.col("hi"))
+                                  .alias("s")).collect()]
+    want = [sum(max(a + b * x, 0.0) for x in range(lo, hi + 1)) for a, b, lo, hi in cases]
+    assert all(abs(g - w) < 1e-9 for g, w in zip(got, want)), (got, want)

@@ -4,8 +4,8 @@ quarter.
 
 The fit needs only five sums per account, so training is one aggregation with
 a map-side partial step; days without a usage row count as zero consumption.
-Prediction expands each account over the days still to come (at most two
-quarters) and sums the trend, floored at zero per day.
+Prediction sums the trend over the days still to come, floored at zero per
+day, in closed form per account and quarter.
 """
 
 from __future__ import annotations
@@ -40,31 +40,42 @@ def _quarter_start(d: Column, fy_start_month: int) -> Column:
     return F.add_months(month, -F.pmod(F.month(d) - fy_start_month, F.lit(3)))
 
 
+def floored_line_sum(a: Column, b: Column, lo: Column, hi: Column) -> Column:
+    """Sum of max(a + b*x, 0) over the integers x in [lo, hi], in closed form:
+    the part of the range where the line is non-negative is an arithmetic series."""
+    lo_d, hi_d = lo.cast("double"), hi.cast("double")
+    root = -a / b
+    start = F.when(b > 0, F.greatest(lo_d, F.ceil(root).cast("double"))).otherwise(lo_d)
+    end = F.when(b < 0, F.least(hi_d, F.floor(root).cast("double"))).otherwise(hi_d)
+    flat = F.when(a > 0, (hi_d - lo_d + 1) * a).otherwise(F.lit(0.0))
+    n = end - start + 1
+    series = F.when(n > 0, n * a + b * (start + end) * n / 2).otherwise(F.lit(0.0))
+    return F.when(hi < lo, F.lit(0.0)).when(b == 0, flat).otherwise(series)
+
+
 def forecast_quarters(clean_usage: DataFrame, trend: DataFrame, as_of_usage: Column,
                       fy_start_month: int = 2) -> DataFrame:
-    """Forecast of the quarter holding the newest usage day and the one after:
-    actual consumption to date plus the floored trend over the remaining days.
-    The remaining days are generated per account (at most two quarters)."""
+    """Forecast of the quarter holding the newest usage day (U) and the one
+    after: actual consumption to date plus the trend over the remaining days,
+    floored at zero per day. Day offsets are counted from U."""
     u = as_of_usage
     cur_start = _quarter_start(u, fy_start_month)
-    next_end = F.last_day(F.add_months(cur_start, 5))
 
     def quarter_of(d: Column) -> dict[str, Column]:
         fy, q = fc.fiscal_year(d, fy_start_month), fc.fiscal_quarter(d, fy_start_month)
         return {"fiscal_year": fy, "quarter": q, "quarter_label": fc.dash_label(fy, q)}
 
     keys = ["account_id", "fiscal_year", "quarter", "quarter_label"]
-    days = trend.withColumn("_day", F.explode(F.sequence(F.date_add(u, 1), next_end)))
-    rate = F.greatest(F.col("intercept") + F.col("slope") * F.datediff("_day", u).cast("double"), F.lit(0.0))
-    pred = days.withColumns(quarter_of(F.col("_day"))).groupBy(*keys).agg(
-        F.sum(rate).alias("predicted_remaining"))
+    both = trend.withColumn("_qs", F.explode(F.array(cur_start, F.add_months(cur_start, 3))))
+    both = both.withColumns(quarter_of(F.col("_qs")))
+    lo = F.greatest(F.datediff("_qs", u), F.lit(1))
+    hi = F.datediff(F.last_day(F.add_months("_qs", 2)), u)
+    both = both.withColumn("predicted_remaining",
+                           floored_line_sum(F.col("intercept"), F.col("slope"), lo, hi)).drop("_qs")
     d = F.col("usage_date")
     actual = (clean_usage.where((d >= cur_start) & (d <= u)).withColumns(quarter_of(d))
               .groupBy(*keys).agg(F.sum("amount").cast("double").alias("actual_to_date")))
-    both = trend.withColumn("_qs", F.explode(F.array(cur_start, F.add_months(cur_start, 3))))
-    out = both.withColumns(quarter_of(F.col("_qs"))).drop("_qs") \
-        .join(pred, keys, "left").join(actual, keys, "left")
-    out = out.fillna(0.0, subset=["predicted_remaining", "actual_to_date"])
+    out = both.join(actual, keys, "left").fillna(0.0, subset=["actual_to_date"])
     return out.withColumn("forecast", F.col("actual_to_date") + F.col("predicted_remaining"))
 
 
