@@ -89,3 +89,32 @@ def test_stream_upsert_restart_equals_batch(spark):
                   .select("account_id", "usage_date", "amount", "t28d", "loaded_at").collect())
     assert got == want
     assert len(got) == 3
+
+
+def test_run_steps_resume_after_a_stop(spark):
+    root = tempfile.mkdtemp(prefix="store-")
+    calls = []
+    state = {"fail": True}
+
+    def ok(n):
+        def f():
+            calls.append(n)
+            return spark.range(n)
+        return f
+
+    def flaky():
+        calls.append("flaky")
+        if state["fail"]:
+            raise RuntimeError("stopped")   # made up: a stop in the middle of the refresh
+        return spark.range(7)
+
+    steps = [Step("a", ok(2)), Step("b", flaky), Step("c", ok(3))]
+    try:
+        run_steps(spark, root, "key", steps)
+    except RuntimeError:
+        pass
+    assert current_version(spark, root, "a") is not None and current_version(spark, root, "c") is None
+    state["fail"] = False
+    out = sorted(tuple(r) for r in run_steps(spark, root, "key", steps).collect())
+    assert out == [("a", 2), ("b", 7), ("c", 3)]
+    assert calls == [2, "flaky", "flaky", 3]
