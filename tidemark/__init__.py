@@ -12,4 +12,4 @@ The package is a set of DataFrame-to-DataFrame functions:
 * ``tidemark.jobs``      - one ``(spark, base_dir)`` entry point per job
 """
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
