@@ -682,9 +682,14 @@ def yoy_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
 
 
 def qoq_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
-        refresh: Refresh | None = None, quarter: str = "FY27-Q2") -> DataFrame:
-    """One fiscal quarter against the previous one per account."""
-    r = _r(spark, base_dir, settings, refresh)
+        refresh: Refresh | None = None, quarter: str | None = None) -> DataFrame:
+    """One fiscal quarter against the previous one per account; by default the
+    last quarter closed before the as-of date."""
+    r = _r(spark, base_dir, settings, refresh)
+    if quarter is None:
+        shifted = settings.as_of.month - settings.fy_start_month
+        current = f"FY{settings.fiscal_year % 100:02d}-Q{shifted % 12 // 3 + 1}"
+        quarter = gr.previous_quarter(current)
     return shape(gr.qoq_growth(r.monthly_usage, quarter),
                  "account_id bigint, region_3 string, owner_name string, prev_amount decimal(38,2), "
                  "cur_amount decimal(38,2), increment decimal(38,2), growth double")
