@@ -193,8 +193,7 @@ class Refresh:
 
     @cached_property
     def forecast_base(self) -> DataFrame:
-        return fx.forecast_base(self.owner_run_rate, self.account_run_rate, self.owner_projection,
-                                self.account_projection)
+        return fx.forecast_base(self.owner_run_rate, self.account_run_rate, self.account_projection)
 
     @cached_property
     def scenario(self) -> DataFrame:

@@ -231,30 +231,43 @@ BASE_COLUMNS = [
 ]
 
 
-def forecast_base(owner_rr: DataFrame, account_rr: DataFrame, owner_proj: DataFrame,
-                  account_proj: DataFrame) -> DataFrame:
+def projection_by_view(account_proj: DataFrame) -> DataFrame:
+    """Open-use-case increments for both grains from one pass over the account
+    rows: each row counts once for its account view and once, with the account
+    blanked, for its owner's org view. One consumer of the projection chain, so
+    it is computed once per query."""
+    view = F.explode(F.array(F.lit(ACCOUNT_VIEW), F.lit(ORG_VIEW)))
+    rows = account_proj.withColumn("view", view).withColumn(
+        "account_id", F.when(F.col("view") == ORG_VIEW, F.lit(None).cast("bigint")).otherwise(F.col("account_id")))
+    return rows.groupBy("view", "owner_id", "account_id", "fiscal_year", "quarter", "is_closed", "is_current") \
+        .agg(*[F.sum(c).alias(c) for c in _PROJ])
+
+
+def forecast_base(owner_rr: DataFrame, account_rr: DataFrame, account_proj: DataFrame) -> DataFrame:
     """Both grains in one frame, each with its open-use-case increments. Quarter
     flags come from the projection side and are false when it has no row."""
-    def attach(rr: DataFrame, proj: DataFrame, keys: list[str]) -> DataFrame:
-        rr = rr.withColumnsRenamed({"is_closed": "cal_is_closed", "is_current": "cal_is_current"})
-        p = proj.select(*keys, *_PROJ, "is_closed", "is_current")
-        out = rr.join(p, keys, "left")
-        return out.withColumns({
-            **{c: F.coalesce(c, _zero()) for c in _PROJ},
-            "is_closed": F.coalesce("is_closed", F.lit(False)),
-            "is_current": F.coalesce("is_current", F.lit(False)),
-            "actuals": F.coalesce("actuals", _zero()),
-        })
-
-    org = attach(owner_rr, owner_proj, ["owner_id", "fiscal_year", "quarter"]).withColumns({
-        "view": F.lit(ORG_VIEW), "account_id": F.lit(None).cast("bigint"),
-        "account_name": F.lit("All")})
-    acct = attach(account_rr, account_proj, ["owner_id", "account_id", "fiscal_year", "quarter"]) \
-        .withColumn("view", F.lit(ACCOUNT_VIEW))
+    org = owner_rr.withColumns({
+        "view": F.lit(ORG_VIEW), "account_id": F.lit(None).cast("bigint"), "account_name": F.lit("All")})
+    acct = account_rr.withColumn("view", F.lit(ACCOUNT_VIEW))
     extra = ["t7d", "t28d", "days_left", "quarter_start", "quarter_end", "quarter_index",
-             "cal_is_closed", "cal_is_current", "last_closed_q", "required_t7d"]
-    cols = BASE_COLUMNS + extra
-    return org.select(*cols).unionByName(acct.select(*cols))
+             "is_closed", "is_current", "last_closed_q", "required_t7d"]
+    cols = [c for c in BASE_COLUMNS if c not in _PROJ and c not in ("is_closed", "is_current")] + extra
+    rr = org.select(*cols).unionByName(acct.select(*cols)) \
+        .withColumnsRenamed({"is_closed": "cal_is_closed", "is_current": "cal_is_current"})
+    p = projection_by_view(account_proj).alias("p")
+    rr = rr.alias("r")
+    keys = ["view", "owner_id", "fiscal_year", "quarter"]
+    cond = [F.col(f"r.{k}") == F.col(f"p.{k}") for k in keys] + \
+        [F.col("r.account_id").eqNullSafe(F.col("p.account_id"))]
+    out = rr.join(p, cond, "left").select(
+        "r.*", *[F.col(f"p.{c}") for c in _PROJ], F.col("p.is_closed"), F.col("p.is_current"))
+    out = out.withColumns({
+        **{c: F.coalesce(c, _zero()) for c in _PROJ},
+        "is_closed": F.coalesce("is_closed", F.lit(False)),
+        "is_current": F.coalesce("is_current", F.lit(False)),
+        "actuals": F.coalesce("actuals", _zero()),
+    })
+    return out.select(*BASE_COLUMNS, *[c for c in out.columns if c not in BASE_COLUMNS])
 
 
 def weighted_open(s: Scenario) -> Column:
