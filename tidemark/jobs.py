@@ -809,7 +809,9 @@ def total_with_override(spark: SparkSession, base_dir: str, settings: Settings =
     """The group waterfall plus an 'All' row per owner and quarter in which the
     owner's own target and calls override the summed values."""
     r = _r(spark, base_dir, settings, refresh)
-    out = fx.total_with_override(r.group_forecast, r.owner_targets, r.owner_calls, settings.scenario)
+    out = fx.total_with_override(r.t.quarter_usage, r.t.accounts, r.owners_active, r.t.targets,
+                                 r.t.forecast_calls, r.account_projection, r.quarters, r.owner_targets,
+                                 r.owner_calls, settings.scenario, settings.scope)
     return shape(out, GROUP_FORECAST_COLUMNS)
 
 

@@ -406,10 +406,11 @@ def _credit_up_path(per_path: DataFrame, owners_active: DataFrame, keys: list[st
     return credited.groupBy("owner_id", *keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
-def group_forecast(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
-                   targets: DataFrame, calls: DataFrame, acct_proj: DataFrame,
-                   quarters: DataFrame, s: Scenario, scope: Scope) -> DataFrame:
-    """The waterfall per owner and customer account group.
+def _group_inputs(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
+                  targets: DataFrame, calls: DataFrame, acct_proj: DataFrame,
+                  quarters: DataFrame, scope: Scope) -> DataFrame:
+    """Per owner, account group and quarter: actuals, rates, calls, target and
+    pipeline, before run rates and scenarios.
 
     Actuals, account targets and account calls are credited to every active
     owner on the account's path (summed per path first). The directs' call is
@@ -451,11 +452,17 @@ def group_forecast(quarter_usage: DataFrame, accounts: DataFrame, owners_active:
     df = (act.join(cl, ["owner_id", "account_group", "quarter_end"], "left")
           .join(tg, ["owner_id", "account_group", "fiscal_year", "quarter"], "left")
           .join(pipe, ["owner_id", "account_group", "fiscal_year", "quarter"], "left"))
-    df = df.withColumns({c: F.coalesce(c, _zero()) for c in
-                         ("increment", "green", "yellow", "red", "unknown", "target",
-                          "weighted_projection", "model_forecast")})
-    df = _run_rate_columns(df, GROUP_KEYS, zero_missing=True)
-    return finish_waterfall(df, GROUP_KEYS, s)
+    return df.withColumns({c: F.coalesce(c, _zero()) for c in
+                           ("increment", "green", "yellow", "red", "unknown", "target",
+                            "weighted_projection", "model_forecast")})
+
+
+def group_forecast(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
+                   targets: DataFrame, calls: DataFrame, acct_proj: DataFrame,
+                   quarters: DataFrame, s: Scenario, scope: Scope) -> DataFrame:
+    """The waterfall per owner and customer account group."""
+    rows = _group_inputs(quarter_usage, accounts, owners_active, targets, calls, acct_proj, quarters, scope)
+    return finish_waterfall(_run_rate_columns(rows, GROUP_KEYS, zero_missing=True), GROUP_KEYS, s)
 
 
 def finish_waterfall(df: DataFrame, keys: list[str], s: Scenario) -> DataFrame:
@@ -463,28 +470,34 @@ def finish_waterfall(df: DataFrame, keys: list[str], s: Scenario) -> DataFrame:
     return label_columns(variance_columns(scenario_columns(df, keys, s)))
 
 
-def total_with_override(group_fc: DataFrame, owner_targets: DataFrame, owner_calls: DataFrame,
-                        s: Scenario) -> DataFrame:
-    """Adds an 'All' row per owner and quarter to the group forecast: sums over
-    groups, except that the owner's own target and calls win when present; the
-    scenarios, gaps, ratios and labels of the total are recomputed."""
-    state = ["quarter_end", "quarter_start", "quarter_index", "is_closed", "is_current",
-             "days_left", "last_closed_q"]
+def total_with_override(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
+                        targets: DataFrame, calls: DataFrame, acct_proj: DataFrame, quarters: DataFrame,
+                        owner_targets: DataFrame, owner_calls: DataFrame, s: Scenario,
+                        scope: Scope) -> DataFrame:
+    """The group waterfall plus an 'All' row per owner and quarter: sums over
+    groups, except that the owner's own target and calls win when present;
+    run rates, scenarios, gaps, ratios and labels of the total are recomputed.
+
+    Each group row is emitted once for its group and once for 'All' and summed
+    in one aggregate, so the group inputs are computed once."""
+    rows = _group_inputs(quarter_usage, accounts, owners_active, targets, calls, acct_proj, quarters, scope)
+    state = ["owner_id", "fiscal_year", "quarter", "quarter_end", "quarter_start", "quarter_index",
+             "is_closed", "is_current", "days_left", "last_closed_q"]
     sums = ["actuals", "target", "_call", "_directs", "weighted_projection", "model_forecast",
             "t7d", "t28d", "increment", "green", "yellow", "red", "unknown"]
-    tot = group_fc.groupBy("owner_id", "fiscal_year", "quarter", *state).agg(
-        *[F.sum(c).alias(c) for c in sums])
-    own_t = owner_targets.select("owner_id", "fiscal_year", "quarter", F.col("target").alias("_own_target"))
+    is_total = F.col("_total")
+    both = rows.withColumn("_total", F.explode(F.array(F.lit(False), F.lit(True))))
+    both = both.withColumn("account_group", F.when(is_total, F.lit("All")).otherwise(F.col("account_group")))
+    agg = both.groupBy(*state, "account_group", "_total").agg(*[F.sum(c).alias(c) for c in sums])
+    own_t = owner_targets.select("owner_id", "fiscal_year", "quarter", F.col("target").alias("_own_target"),
+                                 F.lit(True).alias("_total"))
     own_c = owner_calls.select("owner_id", "quarter_end", F.col("call").alias("_own_call"),
-                               F.col("directs_call").alias("_own_directs"))
-    tot = (tot.join(own_t, ["owner_id", "fiscal_year", "quarter"], "left")
-           .join(own_c, ["owner_id", "quarter_end"], "left"))
-    tot = tot.withColumns({
+                               F.col("directs_call").alias("_own_directs"), F.lit(True).alias("_total"))
+    agg = (agg.join(own_t, ["owner_id", "fiscal_year", "quarter", "_total"], "left")
+           .join(own_c, ["owner_id", "quarter_end", "_total"], "left"))
+    agg = agg.withColumns({
         "target": F.coalesce("_own_target", "target"),
         "_call": F.coalesce("_own_call", "_call"),
         "_directs": F.coalesce("_own_directs", "_directs"),
-        "account_group": F.lit("All"),
-    }).drop("_own_target", "_own_call", "_own_directs")
-    tot = _run_rate_columns(tot, ["owner_id"], zero_missing=True)
-    tot = finish_waterfall(tot, GROUP_KEYS, s)
-    return group_fc.unionByName(tot.select(*group_fc.columns))
+    }).drop("_own_target", "_own_call", "_own_directs", "_total")
+    return finish_waterfall(_run_rate_columns(agg, GROUP_KEYS, zero_missing=True), GROUP_KEYS, s)
