@@ -49,3 +49,13 @@ def test_first_per_key_breaks_ties_by_order(spark):
                                "k string, d string, p string, v int")
     got = first_per_key(df, ["k"], [F.col("d").desc(), F.col("p").asc_nulls_first()])
     assert sorted((r.k or "", r.v) for r in got.collect()) == [("", 4), ("g", 1)]
+
+
+def test_pivot_measures_and_carry_current(spark):
+    from tidemark.operators.relational import carry_current, pivot_measures
+    df = spark.createDataFrame([("a", "Q1", 1, 10, False), ("a", "Q2", 2, 20, True), ("b", "Q1", 3, 30, False)],
+                               "k string, q string, x int, y int, cur boolean")
+    wide = {r.k: r for r in pivot_measures(df, ["k"], "q", [("Q1", "q1"), ("Q2", "q2")], ["x", "y"]).collect()}
+    assert (wide["a"].q1_x, wide["a"].q2_y, wide["b"].q2_x) == (1, 20, None)
+    carried = {(r.k, r.q): r.cur_x for r in carry_current(df, ["k"], "cur", ["x"]).collect()}
+    assert carried == {("a", "Q1"): 2, ("a", "Q2"): 2, ("b", "Q1"): None}

@@ -139,6 +139,23 @@ def pivot_periods(df: DataFrame, keys: Sequence[str], period_col: str,
     return wide.select(*keys, *cols)
 
 
+def pivot_measures(df: DataFrame, keys: Sequence[str], period_col: str,
+                   periods: Sequence[tuple[object, str]], measures: Sequence[str]) -> DataFrame:
+    """Several measures per listed period, named '<period name>_<measure>'."""
+    values = [v for v, _ in periods]
+    wide = df.groupBy(*keys).pivot(period_col, values).agg(*[F.sum(m).alias(m) for m in measures])
+    cols = [F.col(f"`{v}_{m}`").alias(f"{name}_{m}") for v, name in periods for m in measures]
+    return wide.select(*keys, *cols)
+
+
+def carry_current(df: DataFrame, keys: Sequence[str], flag: str, cols: Sequence[str],
+                  prefix: str = "cur_") -> DataFrame:
+    """Copy each key's value from its current-period row (where ``flag`` holds)
+    onto all its rows as ``<prefix><col>``; NULL when the key has no such row."""
+    w = Window.partitionBy(*keys)
+    return df.withColumns({f"{prefix}{c}": F.max(F.when(F.col(flag), F.col(c))).over(w) for c in cols})
+
+
 def unpivot_measures(df: DataFrame, ids: Sequence[str], labels: Sequence[tuple[str, str]],
                      label_col: str, value_col: str) -> DataFrame:
     """Measure columns to (label, value) rows, dropping NULL values."""

@@ -17,7 +17,7 @@ from tidemark.config import Scenario, Scope
 from tidemark.functions import fiscal as fc
 from tidemark.functions.text import money_text, percent_text
 from tidemark.operators.relational import (
-    exact_ratio, hierarchy_join, latest_snapshot, scoped, unpivot_measures,
+    carry_current, exact_ratio, hierarchy_join, latest_snapshot, scoped, unpivot_measures,
 )
 
 AMT = "decimal(38,2)"
@@ -157,11 +157,7 @@ def _run_rate_columns(df: DataFrame, keys: list[str], zero_missing: bool) -> Dat
     (``_call``, ``_directs``) and quarter state."""
     closed = F.col("is_closed")
     actuals = F.col("actuals")
-    w = Window.partitionBy(*keys)
-    df = df.withColumns({
-        "_cur7": F.max(F.when(F.col("is_current"), F.col("t7d"))).over(w),
-        "_cur28": F.max(F.when(F.col("is_current"), F.col("t28d"))).over(w),
-    })
+    df = carry_current(df, keys, "is_current", ["t7d", "t28d"], prefix="_cur_")
     if zero_missing:
         settled_actuals = F.coalesce(actuals, _zero())
         call, directs = F.coalesce("_call", _zero()), F.coalesce("_directs", _zero())
@@ -176,8 +172,8 @@ def _run_rate_columns(df: DataFrame, keys: list[str], zero_missing: bool) -> Dat
     df = df.withColumns({
         "settled_call": F.when(closed, settled_actuals).otherwise(call),
         "settled_directs": F.when(closed, settled_actuals).otherwise(directs),
-        "rate_t7d": rate("t7d", "_cur7"),
-        "rate_t28d": rate("t28d", "_cur28"),
+        "rate_t7d": rate("t7d", "_cur_t7d"),
+        "rate_t28d": rate("t28d", "_cur_t28d"),
         "actuals_or_call": F.coalesce(F.when(closed, actuals).otherwise(F.col("_call")), _zero()),
     })
     days = F.col("days_left")
@@ -187,7 +183,7 @@ def _run_rate_columns(df: DataFrame, keys: list[str], zero_missing: bool) -> Dat
         "left_t28d": F.when(closed, _zero()).otherwise(F.col("rate_t28d") * days),
         "required_t7d": F.when(days == 0, F.lit(0.0))
                          .otherwise(F.coalesce(F.try_divide(needed, days.cast("double")), F.lit(0.0))),
-    }).drop("_cur7", "_cur28")
+    }).drop("_cur_t7d", "_cur_t28d")
 
 
 def owner_run_rate(actuals: DataFrame, quarters: DataFrame, calls: DataFrame,
