@@ -17,7 +17,8 @@ from tidemark.plans import use_cases as uc
 
 
 def enriched_use_cases(use_cases: DataFrame, as_of: date, links: Links) -> DataFrame:
-    """Per use case, every enrichment that does not depend on the owner."""
+    """Per use case, every enrichment that does not depend on the owner. All of
+    them are row-wise expressions, so they are added to one scan of the table."""
     base = use_cases.select(
         "use_case_id", "name", "account_id", "account_name", "account_group", "path", "stage",
         "stage_number", "health", "monthly_amount", "quarterly_amount", "onboarding_date",
@@ -33,15 +34,13 @@ def enriched_use_cases(use_cases: DataFrame, as_of: date, links: Links) -> DataF
         "acceleration": nt.note_section(n, "[Acceleration]"),
         "is_keytechwin": nt.has_tag(n, "#keytechwin"),
         "planned_techwin_date": nt.tagged_date(n),
+        **uc.link_columns(links),
     }).withColumn("manager_note", F.coalesce("mitigation", "acceleration"))
-    fresh = uc.note_freshness(base, as_of).select("use_case_id", "last_update_date", "is_stale")
-    risk = uc.slippage_risk(base, as_of).select("use_case_id", "live_text", "onboarding_text", "slippage_label")
-    hyg = uc.hygiene_rules(base, as_of).select(
-        "use_case_id", F.array_join("failed_checks", "; ").alias("hygiene_checks"), "has_hygiene_issues")
-    lnk = uc.record_links(base, links)
-    return (out.drop("documents", "notes")
-            .join(fresh, "use_case_id", "left").join(risk, "use_case_id", "left")
-            .join(hyg, "use_case_id", "left").join(lnk, "use_case_id", "left"))
+    out = uc.with_freshness(out, as_of).drop("matched_rule", "days_since_update")
+    out = uc.with_slippage(out, as_of).drop("has_live_risk", "has_onboarding_risk")
+    out = uc.with_hygiene(out, as_of)
+    out = out.withColumn("hygiene_checks", F.array_join("failed_checks", "; "))
+    return out.drop("documents", "notes", "failed_checks", "_L", "_O")
 
 
 def use_case_detail(open_cases: DataFrame, enriched: DataFrame, counters: DataFrame,

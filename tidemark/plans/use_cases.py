@@ -179,15 +179,13 @@ def note_tags(use_cases: DataFrame) -> DataFrame:
                             nt.tagged_date(n).alias("planned_techwin_date"))
 
 
-def note_freshness(use_cases: DataFrame, as_of: date, stale_after_days: int = 30) -> DataFrame:
-    """Last note-update date by the ordered date rules; stale when no date is
-    found or it is more than ``stale_after_days`` before ``as_of``."""
-    cleaned = use_cases.select("use_case_id", "notes",
-                               nt.cleaned_for_dates(F.col("notes")).alias("_clean"))
+def with_freshness(df: DataFrame, as_of: date, stale_after_days: int = 30) -> DataFrame:
+    """Adds the last note-update date by the ordered date rules, the rule that
+    found it, its age and a stale flag (no date, or older than the limit)."""
+    out = df.withColumn("_clean", nt.cleaned_for_dates(F.col("notes")))
     raw, clean = F.col("notes"), F.col("_clean")
-    out = cleaned.select("use_case_id",
-                         nt.last_update_date(raw, clean, as_of).alias("last_update_date"),
-                         nt.matched_rule(raw, clean, as_of).alias("matched_rule"))
+    out = out.withColumns({"last_update_date": nt.last_update_date(raw, clean, as_of),
+                           "matched_rule": nt.matched_rule(raw, clean, as_of)}).drop("_clean")
     age = F.datediff(F.lit(as_of), F.col("last_update_date"))
     return out.withColumns({
         "days_since_update": age,
@@ -195,6 +193,12 @@ def note_freshness(use_cases: DataFrame, as_of: date, stale_after_days: int = 30
     })
 
 
+def note_freshness(use_cases: DataFrame, as_of: date, stale_after_days: int = 30) -> DataFrame:
+    """Last note-update date by the ordered date rules; stale when no date is
+    found or it is more than ``stale_after_days`` before ``as_of``."""
+    return with_freshness(use_cases.select("use_case_id", "notes"), as_of, stale_after_days)
+
+
 # --------------------------------------------------------------------------- rules
 
 def stage_age(days: Column) -> Column:
@@ -250,11 +254,15 @@ def document_status(use_cases: DataFrame, threshold: int = 10000) -> DataFrame:
     return out.withColumn("eval_status", eval_status(threshold))
 
 
+def link_columns(links: Links) -> dict[str, Column]:
+    return {
+        "use_case_url": html_link(record_url(links.use_case, F.col("use_case_id")), F.col("name")),
+        "account_url": html_link(record_url(links.account, F.col("account_id")), F.col("account_name")),
+    }
+
+
 def record_links(use_cases: DataFrame, links: Links) -> DataFrame:
-    return use_cases.select(
-        "use_case_id",
-        html_link(record_url(links.use_case, F.col("use_case_id")), F.col("name")).alias("use_case_url"),
-        html_link(record_url(links.account, F.col("account_id")), F.col("account_name")).alias("account_url"))
+    return use_cases.select("use_case_id", *[c.alias(n) for n, c in link_columns(links).items()])
 
 
 def _countdowns(df: DataFrame, as_of: date) -> DataFrame:
@@ -269,7 +277,12 @@ def open_stage(use_cases: DataFrame) -> DataFrame:
 
 def slippage_risk(use_cases: DataFrame, as_of: date, days_per_stage: int = 30) -> DataFrame:
     """Go-live or onboarding month too close for the remaining stages."""
-    df = _countdowns(open_stage(use_cases), as_of)
+    return with_slippage(open_stage(use_cases), as_of, days_per_stage)
+
+
+def with_slippage(df: DataFrame, as_of: date, days_per_stage: int = 30) -> DataFrame:
+    """Adds the slippage texts, flags and summary label to use-case rows."""
+    df = _countdowns(df, as_of)
     s, h, L, O = F.col("stage_number"), F.col("health"), F.col("_L"), F.col("_O")
     unhealthy = h.isNotNull() & (h != "Green")
 
@@ -310,8 +323,13 @@ def legacy_slippage_risk(use_cases: DataFrame, as_of: date) -> DataFrame:
 
 def hygiene_rules(use_cases: DataFrame, as_of: date, threshold: int = 10000) -> DataFrame:
     """Every failed hygiene check, in fixed order, and a flag."""
-    df = _countdowns(open_stage(use_cases), as_of).withColumns(document_columns(threshold))
-    df = df.withColumn("eval_status", eval_status(threshold))
+    df = open_stage(use_cases).withColumns(document_columns(threshold))
+    return with_hygiene(df.withColumn("eval_status", eval_status(threshold)), as_of, threshold)
+
+
+def with_hygiene(df: DataFrame, as_of: date, threshold: int = 10000) -> DataFrame:
+    """Adds the failed hygiene checks to rows that carry document columns."""
+    df = _countdowns(df, as_of)
     s, h, L, O = F.col("stage_number"), F.col("health"), F.col("_L"), F.col("_O")
     tests = [
         h.isNull(),
