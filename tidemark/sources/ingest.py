@@ -13,13 +13,18 @@ USAGE_KEYS = ["account_id", "usage_date"]
 VERSION_ORDER = ["loaded_at", "amount", "t28d"]
 
 
+def _utc_date(ts: Column) -> Column:
+    """Calendar date of an instant in UTC, whatever the session time zone."""
+    return F.to_date(F.to_utc_timestamp(ts, F.current_timezone()))
+
+
 def rejection_reason(fy_start_month: int = 2) -> Column:
     """First failed check of a raw usage row, NULL for a valid row."""
     checks = [
         (F.col("account_id").isNull(), "missing account_id"),
         (F.col("usage_date").isNull(), "missing usage_date"),
         (F.col("loaded_at").isNull(), "missing loaded_at"),
-        (F.col("usage_date") > F.to_date("loaded_at"), "usage_date after load"),
+        (F.col("usage_date") > _utc_date(F.col("loaded_at")), "usage_date after load"),
         (F.col("amount").isNull(), "missing amount"),
         (F.col("amount") < 0, "negative amount"),
         (F.col("t7d").isNull(), "missing t7d"),
