@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import with_overlap
 from tidemark.llm.common import read_table, with_unique_ids
+from tidemark.llm.quality_filter import scored_documents
 from tidemark.llm.similarity_join import similar_documents
-from tidemark.llm.suffix_dedup import with_kept_bytes
+from tidemark.llm.source_mixture import sampled_mixture
+from tidemark.llm.suffix_dedup import with_repeats_removed
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -23,10 +25,10 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of each document without its 200-byte strings that occur in another place too."""
-    docs, _ = with_unique_ids(read_table(spark, base_dir, "documents").select("doc_id", "text"), "doc_id")
-    return with_kept_bytes(docs).select(
+    docs = with_repeats_removed(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
-        "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+        "repeats.n_removed", "repeats.n_spans", F.sha2("repeats.kept", 256).alias("kept_sha256"))
 
 
 def similar_groups(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -38,3 +40,14 @@ def similar_groups(spark: SparkSession, base_dir: str) -> DataFrame:
     named = groups.join(docs.select("id", "doc_id"), "id")
     least = named.groupBy("component_id").agg(F.min("doc_id").alias("least"))
     return named.join(least, "component_id").select("doc_id", "n_shingles", F.col("least").alias("component_id"))
+
+
+def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document's scores by the co-trained classifiers and whether it should be kept."""
+    docs = read_table(spark, base_dir, "documents")
+    return scored_documents(docs, read_table(spark, base_dir, "labels")).select("doc_id", "quality.*")
+
+
+def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A sample of the documents whose tokens follow the target shares of sources, languages and topics."""
+    return sampled_mixture(read_table(spark, base_dir, "documents")).select("doc_id", "source", "lang", "mixture.*")

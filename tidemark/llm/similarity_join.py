@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.buckets import bucket_count, dealt, exchanged, mixed
-from tidemark.llm.common import join_sized, materialized, ragged, text_bytes
+from tidemark.llm.common import join_sized, materialized, ragged, text_bytes, with_unique_ids
 from tidemark.llm.components import components
 
 SHINGLE_WORDS = 5
@@ -60,12 +60,13 @@ def shingles(text: bytes, width: int = SHINGLE_WORDS) -> np.ndarray:
 
 
 @lru_cache(100_000)
-def most_different(size: int, percent: int) -> int:
-    """Most elements in which a set of ``size`` and a similar one can differ."""
+def most_different(size: int, percent: int, largest: int | None = None) -> int:
+    """Most elements in which a set of ``size`` and a similar one, of up to ``largest``, can differ."""
+    largest = min(size * 100 // percent, largest or size * 2)
     most = 0
-    for other in {size, max(size, size * 100 // percent - 1), size * 100 // percent}:
+    for other in range(max(largest - 3, -(-size * percent // 100)), largest + 1):
         shared = -(-percent * (size + other) // (100 + percent))
-        if shared <= size:
+        if shared <= min(size, other):
             most = max(most, size + other - 2 * shared)
     return most
 
@@ -75,13 +76,18 @@ def band(size: int) -> int:
     return int(math.log(size) / math.log(BAND_RATIO) + 1e-9)
 
 
+def largest_of(number: int) -> int:
+    """Largest size in a band."""
+    return max(1, math.ceil(BAND_RATIO ** (number + 1) - 1e-6) - 1)
+
+
 @lru_cache(1000)
 def segments_of(number: int, percent: int) -> int:
     """Segments of a band with the least expected keys for its largest sets.
 
     Each segment costs a key; too many empty ones cost a key per shingle.
     """
-    top = max(1, math.ceil(BAND_RATIO ** (number + 1)) - 1)
+    top = largest_of(number)
     need = most_different(top, percent) + 1
 
     def cost(m: int) -> float:
@@ -96,12 +102,16 @@ def segments_of(number: int, percent: int) -> int:
 
 
 def keys_of(members: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys under which a set is indexed; two similar sets share at least one."""
+    """Keys under which a set is indexed; two similar sets share at least one.
+
+    Two sets meet in the band of the smaller one, so a set is indexed in its own
+    band and in those of the smaller sets that it can be similar to.
+    """
     size, out = len(members), []
-    need = most_different(size, percent) + 1
     token = mixed(members + np.uint64(0x632BE59BD9B4E019))
     for number in range(band(-(-size * percent // 100)), band(size) + 1):
         m = segments_of(number, percent)
+        need = most_different(size, percent, None if number == band(size) else largest_of(number)) + 1
         segment = (members >> np.uint64(24)) % np.uint64(m)
         order = np.argsort(segment, kind="stable")
         segment = segment[order]
@@ -124,60 +134,77 @@ def _emit(percent: int, buckets: int):
     """Each batch's documents (id, size, least id with the same set) and the keys of its distinct sets."""
     def emit(batch: pa.RecordBatch) -> pa.RecordBatch | None:
         first: dict[bytes, int] = {}
-        docs, keys, owners = [], [np.empty(0, np.uint64)], []
+        docs, sketches, keys, owners = [], [], [np.empty(0, np.uint64)], []
         for doc, text in sorted(zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True)):
             own = shingles(text)
             same = first.setdefault(xxhash.xxh128_digest(own.tobytes()), doc) if len(own) else doc
             docs.append((doc, len(own), same))
+            sketches.append(sketch(own))
             if len(own) and same == doc:
                 keys.append(keys_of(own, percent))
                 owners.append((doc, len(keys[-1])))
         docs, owners = np.array(docs, np.int64).reshape(-1, 3), np.array(owners, np.int64).reshape(-1, 2)
-        keys = np.concatenate(keys)
-        return dealt([(docs[:, 0], [docs[:, 0], docs[:, 1], docs[:, 2]]),
-                      (keys, [keys, np.repeat(owners[:, 0], owners[:, 1])])], buckets)
+        keys, sketches = np.concatenate(keys), np.concatenate(sketches).reshape(-1, SKETCH_WORDS)
+        return dealt([(docs[:, 0], [docs, sketches]),
+                      (keys, [keys.astype(np.uint32), np.repeat(owners[:, 0], owners[:, 1])])], buckets)
     return emit
 
 
-def _collide(doc, size, same, key, owner) -> pa.Table:
-    """Documents as they are; of each shared key, the pairs with its least document and, beyond two, its members."""
+def _collide(docs, sketches, key, owner) -> pa.Table:
+    """Documents as they are; of each shared key, the pairs with its least document and, beyond two, its members.
+
+    Only 32 bits of a key travel. Keys that agree in them by chance add candidates,
+    which the comparison of whole sets turns down.
+    """
+    docs = docs.reshape(-1, 3)
     order = np.lexsort((owner, key))
     key, owner = key[order], owner[order]
-    fresh = np.concatenate(([True], (key[1:] != key[:-1]))) if len(key) else np.empty(0, bool)
-    starts = np.flatnonzero(fresh)
+    starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
     counts = np.diff(np.append(starts, len(key)))
-    least = np.repeat(owner[starts], counts)
-    pairs = np.unique(np.stack([least, owner], 1)[(np.repeat(counts, counts) > 1) & (least != owner)], axis=0)
-    many = np.repeat(counts, counts) > 2
-    rows = [(DOCUMENT, doc, same, size), (PAIR, pairs[:, 0], pairs[:, 1], np.zeros(len(pairs), np.int64)),
-            (MEMBER, owner[many], key[many].view(np.int64), np.zeros(many.sum(), np.int64))]
+    least, counts = np.repeat(owner[starts], counts), np.repeat(counts, counts)
+    pairs = np.unique(np.stack([least, owner], 1)[(counts > 1) & (least != owner)], axis=0)
+    many = counts > 2
+    group = (key[many].astype(np.int64) << 31) ^ least[many]
+    rows = [(DOCUMENT, docs[:, 0], docs[:, 2], docs[:, 1]), (PAIR, pairs[:, 0], pairs[:, 1], pairs[:, 0]),
+            (MEMBER, owner[many], group, group)]
+    no_sketch = np.zeros(len(pairs) + int(many.sum()), np.int64)
     return pa.table({"kind": np.concatenate([np.full(len(a), k, np.int8) for k, a, _, _ in rows]),
                      "a": np.concatenate([r[1] for r in rows]), "b": np.concatenate([r[2] for r in rows]),
-                     "n": np.concatenate([r[3] for r in rows])})
+                     "n": np.concatenate([r[3] for r in rows]),
+                     "sketch": ragged(sketches, np.concatenate((np.full(len(docs), SKETCH_WORDS), no_sketch)), pa.int64())})
 
 
-def _sets(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Shingles and a parity sketch of the documents whose ids are in ``wanted`` (id)."""
-    @F.arrow_udf("struct<members:array<bigint>,sketch:array<bigint>>")
-    def described(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t) for t in text_bytes(texts)]
-        sketches = np.zeros((len(sets), SKETCH_WORDS * 64), np.uint8)
-        for k, own in enumerate(sets):
-            sketches[k] = np.bincount((own % np.uint64(SKETCH_WORDS * 64)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
-        sketches = np.packbits(sketches, axis=1).view(np.int64).ravel()
-        members = np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64)
-        return pa.StructArray.from_arrays(
-            [ragged(members, np.array([len(s) for s in sets], np.int64), pa.int64()),
-             ragged(sketches, np.full(len(sets), SKETCH_WORDS), pa.int64())], ["members", "sketch"])
+def sketch(members: np.ndarray) -> np.ndarray:
+    """For each of some hash values, whether an odd number of members has it.
+
+    Two sketches differ in no more places than the sets do.
+    """
+    width = SKETCH_WORDS * 64
+    odd = np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
-    kept = join_sized(docs, wanted, ["id"], "left_semi", 16)
-    return kept.select("id", described.asNondeterministic()("text").alias("set")).select("id", "set.*")
 
+def _may_be_similar(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Leave out pairs whose sizes or sketches show that they differ too much."""
+    for side in "ab":
+        pairs = pairs.join(facts.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"),
+                                        F.col("sketch").alias(f"sketch_{side}")), side)
+    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    sizes = F.col("size_a") + F.col("size_b")
+    return pairs.where((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
+                       & (apart * (100 + percent) <= sizes * (100 - percent))).select("a", "b")
 
-def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+
+def _similar(docs: DataFrame, pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar."""
-    pairs = materialized(pairs.distinct())
-    sets = _sets(docs, materialized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())).drop("sketch")
+    @F.arrow_udf("array<bigint>")
+    def members(texts: pa.Array) -> pa.Array:
+        sets = [shingles(t) for t in text_bytes(texts)]
+        return ragged(np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64), np.array([len(s) for s in sets], np.int64), pa.int64())
+
+    pairs = materialized(_may_be_similar(pairs.distinct(), facts, percent))
+    wanted = materialized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
+    sets = join_sized(docs, wanted, ["id"], "left_semi", 16).select("id", members.asNondeterministic()("text").alias("members"))
     left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("members").alias("right"))
     shared = F.size(F.array_intersect("left", "right"))
@@ -185,30 +212,26 @@ def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
                         .where(shared * (100 + percent) >= (F.size("left") + F.size("right")) * percent).select("a", "b"))
 
 
-def _missing_pairs(docs: DataFrame, members: DataFrame, found: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a key with others but lie in different components so far.
-
-    Pairs whose parity sketches differ in more places than similar sets can are left out.
-    """
-    placed = members.join(found, F.col("id") == F.col("node"), "left").select(
+def _missing_pairs(members: DataFrame, placed: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+    """Pairs under one key that lie in different components so far and may be similar by their sketches."""
+    members = members.join(placed, F.col("id") == F.col("node"), "left").select(
         "id", "key", F.coalesce("component", "id").alias("component"))
-    split = placed.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
-    placed = materialized(placed.join(split.select("key"), "key", "left_semi"))
-    facts = _sets(docs, materialized(placed.select("id").distinct())).select("id", "sketch", F.size("members").alias("size"))
+    split = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
+    members = members.join(split.select("key"), "key", "left_semi")
 
     def within(table: pa.Table) -> pa.Table:
         ids, parts, sizes = (table.column(c).to_numpy() for c in ("id", "component", "size"))
-        sketch = np.array(table.column("sketch").to_pylist(), np.int64).view(np.uint64)
+        bits = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
         found = []
         for k in range(len(ids)):
             other = np.flatnonzero(parts[k + 1:] != parts[k]) + k + 1
-            apart = np.bitwise_count(sketch[other] ^ sketch[k]).sum(1, dtype=np.int64)
+            apart = np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64)
             near = other[apart * (100 + percent) <= (100 - percent) * (sizes[other] + sizes[k])]
             found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])], 1))
         found = np.concatenate(found)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return placed.join(facts, "id").groupBy("key").applyInArrow(within, "a long, b long")
+    return members.join(facts, "id").groupBy("key").applyInArrow(within, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -221,15 +244,26 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.select("id", "text")
     buckets = bucket_count(docs)
-    found = materialized(exchanged(docs, _emit(percent, buckets), ["i8", "i8", "i8", "u8", "i8"], _collide,
-                                   "kind byte, a long, b long, n long"))
+    found = materialized(exchanged(docs, _emit(percent, buckets), ["i8", "i8", "u4", "i8"], _collide,
+                                   "kind byte, a long, b long, n long, sketch array<long>"))
+    facts = found.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("id"), F.col("n").alias("size"), "sketch")
     same = found.where((F.col("kind") == DOCUMENT) & (F.col("a") != F.col("b"))).select("a", "b")
-    links = same.unionByName(_similar(docs, found.where(F.col("kind") == PAIR).select("a", "b"), percent))
+    links = same.unionByName(_similar(docs, found.where(F.col("kind") == PAIR).select("a", "b"), facts, percent))
     placed = components(links)
     members = found.where(F.col("kind") == MEMBER).select(F.col("a").alias("id"), F.col("b").alias("key"))
-    more = _similar(docs, _missing_pairs(docs, members, placed, percent), percent)
+    more = _similar(docs, _missing_pairs(members, placed, facts, percent), facts, percent)
     if not more.isEmpty():
         placed = components(links.unionByName(more))
-    sizes = found.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("id"), F.col("n").alias("n_shingles"))
-    return sizes.join(placed, F.col("id") == F.col("node"), "left").select(
-        "id", "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    return facts.join(placed, F.col("id") == F.col("node"), "left").select(
+        "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
+
+
+def one_of_each_group(docs: DataFrame, id_column: str = "doc_id", text: str = "text", percent: int = PERCENT) -> DataFrame:
+    """Keep the document with the least id of each group of similar ones, with its own columns.
+
+    Documents without words stay. Of rows that repeat an id or have none, any one of a group may stay.
+    """
+    keyed, _ = with_unique_ids(docs, id_column, "__id")
+    groups = similar_documents(keyed.select(F.col("__id").alias("id"), F.col(text).alias("text")), percent)
+    others = materialized(groups.where("id <> component_id").select(F.col("id").alias("__id")))
+    return join_sized(keyed, others, ["__id"], "left_anti", 16).drop("__id")

@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.buckets import bucket_count, dealt, exchanged, mixed
-from tidemark.llm.common import join_sized, materialized, ragged, spread, text_bytes
+from tidemark.llm.common import join_sized, materialized, ragged, spread, text_bytes, with_unique_ids
 
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 16
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 2 << 20
+BATCH_BYTES = 16 << 20
 PIECE_BYTES = 1 << 19
 PLACE_BITS = np.uint64(20)
 
@@ -135,9 +136,9 @@ class Shard:
         self.repeated[self.order[same]] = True
         self.repeated[self.order[:-1][same[1:]]] = True
 
-    def merge(self, other: Shard, first: int) -> None:
-        """Mark windows that occur both in the segments of ``other`` from ``first`` on and here."""
-        wanted = spread(other.starts[first:], other.counts[first:])
+    def merge(self, other: Shard, till: int) -> None:
+        """Mark windows that occur both here and in the first ``till`` segments of ``other``."""
+        wanted = spread(other.starts[:till], other.counts[:till])
         low, high = np.zeros(len(wanted), np.int64), np.full(len(wanted), len(self.order))
         both = np.concatenate((self.words, other.words))
         while (open_ := np.flatnonzero(low < high)).size:
@@ -160,18 +161,17 @@ def repeated_windows(anchors: np.ndarray, texts: list[bytes], window: int = WIND
     sizes = np.cumsum([len(t) for t in texts])
     cuts = np.searchsorted(sizes, np.arange(shard_bytes, sizes[-1] + shard_bytes, shard_bytes), side="left") + 1
     cuts = np.unique(np.concatenate(([0], np.minimum(cuts, len(texts)))))
-    shards = []
+    shards: list[tuple[int, Shard]] = []
+    out = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
         shard = Shard(texts[a:b], window)
-        for c, earlier in reversed(shards):
-            if anchors[c + len(earlier.starts) - 1] != anchors[a]:
-                break
-            till = np.searchsorted(anchors[a:b], anchors[a], side="right")
-            part = Shard.__new__(Shard)
-            part.__dict__ |= shard.__dict__ | {"starts": shard.starts[:till], "counts": shard.counts[:till]}
-            earlier.merge(part, 0)
-        shards.append((a, shard))
-    return [shard.repeated[s:s + n] for _, shard in shards for s, n in zip(shard.starts, shard.counts, strict=True)]
+        shards = [(last, earlier) for last, earlier in shards if last == anchors[a]]
+        till = np.searchsorted(anchors[a:b], anchors[a], side="right")
+        for _, earlier in shards:
+            earlier.merge(shard, till)
+        shards.append((anchors[b - 1], shard))
+        out += [shard.repeated[s:s + n] for s, n in zip(shard.starts, shard.counts, strict=True)]
+    return out
 
 
 def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
@@ -208,10 +208,17 @@ def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
     return found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("segments"))).alias("segments"))
 
 
+def by_bytes(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about ``limit`` bytes each."""
+    rows = max(1, batch.num_rows * limit // max(1, batch.nbytes))
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
+
 def _segment_rows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
     """Distinct texts of the chosen segments in each batch, with the places where they occur."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for batch in batches for part in by_bytes(batch, BATCH_BYTES)):
             places: dict[bytes, list] = {}
             for doc, text, chosen in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2), strict=True):
                 anchors, firsts, counts = segments(text, window)
@@ -263,31 +270,39 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     return spans.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
 
 
-def with_kept_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
-    """Add ``n_removed``, ``n_spans`` and ``kept`` (binary) to documents with ``id`` and ``text``.
+def with_repeats_removed(docs: DataFrame, id_column: str = "doc_id", text: str = "text",
+                         window: int = WINDOW_BYTES, into: str = "repeats", as_text: bool = False) -> DataFrame:
+    """Add a struct column: ``n_removed``, ``n_spans`` and what is ``kept`` of each text.
+
+    ``kept`` holds bytes, or with ``as_text`` a string without the characters that
+    a removed span cut in two.
 
     Removes every byte covered by a string of ``window`` bytes that also starts
     anywhere else, in the same text too; all are judged on the texts as given.
-    Null and short texts lose nothing; null gives empty ``kept``. Ids are unique.
+    Short texts lose nothing, a null text leaves empty bytes, and rows that repeat
+    an id or a whole row are documents of their own.
     """
-    @F.arrow_udf("struct<n_removed:bigint,n_spans:bigint,kept:binary>")
+    @F.arrow_udf(f"struct<n_removed:bigint,n_spans:bigint,kept:{'string' if as_text else 'binary'}>")
     def kept(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
         removed, spans, left = [], [], []
-        for text, start, end in zip(text_bytes(texts), starts, ends, strict=True):
+        for own, start, end in zip(text_bytes(texts), starts, ends, strict=True):
             count = runs = 0
             if start.is_valid and len(start.values):
-                edges = np.zeros(len(text) + 1, np.int64)
+                edges = np.zeros(len(own) + 1, np.int64)
                 np.add.at(edges, start.values.to_numpy(), 1)
                 np.subtract.at(edges, end.values.to_numpy(), 1)
                 gone = np.cumsum(edges[:-1]) > 0
                 count, runs = int(gone.sum()), int((gone[1:] > gone[:-1]).sum() + gone[0])
-                text = np.frombuffer(text, np.uint8)[~gone].tobytes()
+                own = np.frombuffer(own, np.uint8)[~gone].tobytes()
             removed.append(count)
             spans.append(runs)
-            left.append(text)
-        return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(spans, pa.int64()), pa.array(left, pa.binary())],
+            left.append(own.decode(errors="ignore") if as_text else own)
+        return pa.StructArray.from_arrays([pa.array(removed, pa.int64()), pa.array(spans, pa.int64()),
+                                           pa.array(left, pa.string() if as_text else pa.binary())],
                                           ["n_removed", "n_spans", "kept"])
 
-    spans = materialized(repeated_spans(docs, window))
-    joined = join_sized(docs, spans, ["id"], "left", 256)
-    return joined.withColumn("__kept", kept.asNondeterministic()("text", "starts", "ends")).select(*docs.columns, "__kept.*")
+    keyed, _ = with_unique_ids(docs, id_column, "__id")
+    spans = repeated_spans(keyed.select(F.col("__id").alias("id"), F.col(text).alias("text")), window)
+    spans = materialized(spans.select(F.col("id").alias("__id"), F.col("starts").alias("__starts"), F.col("ends").alias("__ends")))
+    joined = join_sized(keyed, spans, ["__id"], "left", 256)
+    return joined.withColumn(into, kept.asNondeterministic()(text, "__starts", "__ends")).drop("__id", "__starts", "__ends")
