@@ -153,6 +153,7 @@ def _emit(percent: int, buckets: int):
 def _collide(docs, sketches, key, owner) -> pa.Table:
     """Documents as they are; of each shared key, the pairs with its least document and, beyond two, its members.
 
+    Members are listed once for all keys that the same documents share.
     Only 32 bits of a key travel. Keys that agree in them by chance add candidates,
     which the comparison of whole sets turns down.
     """
@@ -163,11 +164,12 @@ def _collide(docs, sketches, key, owner) -> pa.Table:
     counts = np.diff(np.append(starts, len(key)))
     least, counts = np.repeat(owner[starts], counts), np.repeat(counts, counts)
     pairs = np.unique(np.stack([least, owner], 1)[(counts > 1) & (least != owner)], axis=0)
-    many = counts > 2
-    group = (key[many].astype(np.int64) << 31) ^ least[many]
+    together = np.add.reduceat(mixed(owner), starts) if len(starts) else starts
+    members = np.stack([owner, np.repeat(together.view(np.int64), np.diff(np.append(starts, len(key))))], 1)[counts > 2]
+    members = np.unique(members, axis=0)
     rows = [(DOCUMENT, docs[:, 0], docs[:, 2], docs[:, 1]), (PAIR, pairs[:, 0], pairs[:, 1], pairs[:, 0]),
-            (MEMBER, owner[many], group, group)]
-    no_sketch = np.zeros(len(pairs) + int(many.sum()), np.int64)
+            (MEMBER, members[:, 0], members[:, 1], members[:, 0])]
+    no_sketch = np.zeros(len(pairs) + len(members), np.int64)
     return pa.table({"kind": np.concatenate([np.full(len(a), k, np.int8) for k, a, _, _ in rows]),
                      "a": np.concatenate([r[1] for r in rows]), "b": np.concatenate([r[2] for r in rows]),
                      "n": np.concatenate([r[3] for r in rows]),
@@ -195,14 +197,13 @@ def _may_be_similar(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFra
                        & (apart * (100 + percent) <= sizes * (100 - percent))).select("a", "b")
 
 
-def _similar(docs: DataFrame, pairs: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
+def _similar(docs: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Those of ``pairs`` (a, b) whose whole sets are similar."""
     @F.arrow_udf("array<bigint>")
     def members(texts: pa.Array) -> pa.Array:
         sets = [shingles(t) for t in text_bytes(texts)]
         return ragged(np.concatenate([*sets, np.empty(0, np.uint64)]).view(np.int64), np.array([len(s) for s in sets], np.int64), pa.int64())
 
-    pairs = materialized(_may_be_similar(pairs.distinct(), facts, percent))
     wanted = materialized(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     sets = join_sized(docs, wanted, ["id"], "left_semi", 16).select("id", members.asNondeterministic()("text").alias("members"))
     left = sets.select(F.col("id").alias("a"), F.col("members").alias("left"))
@@ -212,31 +213,44 @@ def _similar(docs: DataFrame, pairs: DataFrame, facts: DataFrame, percent: int)
                         .where(shared * (100 + percent) >= (F.size("left") + F.size("right")) * percent).select("a", "b"))
 
 
+def _apart(rows: DataFrame, placed: DataFrame, column: str, into: str) -> DataFrame:
+    """Add the component, so far, of the document in ``column``."""
+    placed = placed.select(F.col("node").alias(column), F.col("component").alias(into))
+    return rows.join(placed, column, "left").withColumn(into, F.coalesce(into, column))
+
+
 def _missing_pairs(members: DataFrame, placed: DataFrame, facts: DataFrame, percent: int) -> DataFrame:
     """Pairs under one key that lie in different components so far and may be similar by their sketches."""
-    members = members.join(placed, F.col("id") == F.col("node"), "left").select(
-        "id", "key", F.coalesce("component", "id").alias("component"))
+    members = _apart(members, placed, "id", "component")
     split = members.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y")
     members = members.join(split.select("key"), "key", "left_semi")
 
     def within(table: pa.Table) -> pa.Table:
-        ids, parts, sizes = (table.column(c).to_numpy() for c in ("id", "component", "size"))
+        table = table.sort_by("key")
+        keys, ids, parts, sizes = (table.column(c).to_numpy() for c in ("key", "id", "component", "size"))
         bits = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
-        found = []
-        for k in range(len(ids)):
-            other = np.flatnonzero(parts[k + 1:] != parts[k]) + k + 1
-            apart = np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64)
-            near = other[apart * (100 + percent) <= (100 - percent) * (sizes[other] + sizes[k])]
-            found.append(np.stack([np.minimum(ids[near], ids[k]), np.maximum(ids[near], ids[k])], 1))
-        found = np.concatenate(found)
+        ends = np.searchsorted(keys, keys, side="right")
+        found = [np.empty((0, 2), np.int64)]
+        for k, end in enumerate(ends):
+            other = np.flatnonzero(parts[k + 1:end] != parts[k]) + k + 1
+            if len(other):
+                apart = np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64)
+                near = ids[other[apart * (100 + percent) <= (100 - percent) * (sizes[other] + sizes[k])]]
+                found.append(np.stack([np.minimum(near, ids[k]), np.maximum(near, ids[k])], 1))
+        found = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
 
-    return members.join(facts, "id").groupBy("key").applyInArrow(within, "a long, b long")
+    bucket = F.pmod("key", F.lit(4 * bucket_count(members))).alias("bucket")
+    return members.join(facts, "id").groupBy(bucket).applyInArrow(within, "a long, b long")
 
 
 def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Group documents linked by a Jaccard similarity of at least ``percent`` / 100.
 
+    Each document is first compared with the least one under its keys. Only pairs
+    that this leaves in different groups are compared after that, so a large group
+    of copies takes about one comparison a document.
+
     ``docs`` has unique long ids in ``id`` and ``text``. Returns (id, n_shingles,
     component_id): the number of distinct shingles of five words and the least id
     reachable by links. A text of fewer words is one shingle. Null and empty
@@ -247,13 +261,15 @@ def similar_documents(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = materialized(exchanged(docs, _emit(percent, buckets), ["i8", "i8", "u4", "i8"], _collide,
                                    "kind byte, a long, b long, n long, sketch array<long>"))
     facts = found.where(F.col("kind") == DOCUMENT).select(F.col("a").alias("id"), F.col("n").alias("size"), "sketch")
-    same = found.where((F.col("kind") == DOCUMENT) & (F.col("a") != F.col("b"))).select("a", "b")
-    links = same.unionByName(_similar(docs, found.where(F.col("kind") == PAIR).select("a", "b"), facts, percent))
+    links = found.where((F.col("kind") == DOCUMENT) & (F.col("a") != F.col("b"))).select("a", "b")
+    pairs = materialized(_may_be_similar(found.where(F.col("kind") == PAIR).select("a", "b").distinct(), facts, percent))
+    links = links.unionByName(_similar(docs, materialized(pairs.groupBy("b").agg(F.min("a").alias("a"))), percent))
     placed = components(links)
-    members = found.where(F.col("kind") == MEMBER).select(F.col("a").alias("id"), F.col("b").alias("key"))
-    more = _similar(docs, _missing_pairs(members, placed, facts, percent), facts, percent)
-    if not more.isEmpty():
-        placed = components(links.unionByName(more))
+    members = found.where(F.col("kind") == MEMBER).select(F.col("a").alias("id"), F.col("b").alias("key")).distinct()
+    rest = _apart(_apart(pairs, placed, "a", "x"), placed, "b", "y").where("x <> y").select("a", "b")
+    rest = materialized(rest.unionByName(_missing_pairs(members, placed, facts, percent)).distinct())
+    if not rest.isEmpty():
+        placed = components(links.unionByName(_similar(docs, rest, percent)))
     return facts.join(placed, F.col("id") == F.col("node"), "left").select(
         "id", F.col("size").alias("n_shingles"), F.coalesce("component", "id").alias("component_id"))
 
