@@ -65,20 +65,22 @@ def sorted_suffixes(words: np.ndarray) -> np.ndarray:
     Starts from the first 8 bytes; each step sorts only the groups that are still
     tied, by the rank of the suffix as many bytes on, and so doubles the depth.
     """
-    order = np.argsort(words)
-    fresh = np.concatenate(([True], np.diff(words[order]) != 0))
-    rank = np.zeros(len(words) + 1, np.int64)
-    rank[order] = np.flatnonzero(fresh)[np.cumsum(fresh) - 1] + 1
-    tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True)))
+    order = np.argsort(words).astype(np.int32)
+    ordered = words[order]
+    fresh = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    rank = np.zeros(len(words) + 1, np.int32)
+    rank[order] = np.flatnonzero(fresh).astype(np.int32)[np.cumsum(fresh, dtype=np.int32) - 1] + 1
+    tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True))).astype(np.int32)
     known = 8
     while len(tied):
         suffixes = order[tied]
-        key = (rank[suffixes] << 32) | rank[np.minimum(suffixes + known, len(words))]
+        key = rank[suffixes].astype(np.int64) << 32
+        key |= rank[np.minimum(suffixes + known, len(words))]
         by = np.argsort(key)
         key, suffixes = key[by], suffixes[by]
         order[tied] = suffixes
         fresh = np.concatenate(([True], key[1:] != key[:-1]))
-        rank[suffixes] = tied[np.flatnonzero(fresh)[np.cumsum(fresh) - 1]] + 1
+        rank[suffixes] = tied[np.flatnonzero(fresh)][np.cumsum(fresh, dtype=np.int32) - 1] + 1
         tied = tied[~(fresh & np.append(fresh[1:], True))]
         known *= 2
     return order
@@ -105,7 +107,7 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, starts: np.ndarray, co
     its neighbour than the suffix one byte earlier did, provided that the earlier
     neighbour's next suffix is in ``order`` as well.
     """
-    before, listed = np.full(len(words), -1), np.zeros(len(words) + 1, bool)
+    before, listed = np.full(len(words), -1, np.int32), np.zeros(len(words) + 1, bool)
     before[order[1:]], listed[order] = order[:-1], True
     length, known = np.zeros(len(words), np.int64), np.zeros(len(starts), np.int64)
     for step in range(int(counts.max(initial=0))):
@@ -158,6 +160,8 @@ class Shard:
 
 def repeated_windows(anchors: np.ndarray, texts: list[bytes], window: int = WINDOW_BYTES, shard_bytes: int = SHARD_BYTES) -> list[np.ndarray]:
     """For distinct segments sorted by anchor: which windows of each also occur in another place."""
+    if not texts:
+        return []
     sizes = np.cumsum([len(t) for t in texts])
     cuts = np.searchsorted(sizes, np.arange(shard_bytes, sizes[-1] + shard_bytes, shard_bytes), side="left") + 1
     cuts = np.unique(np.concatenate(([0], np.minimum(cuts, len(texts)))))
@@ -239,7 +243,9 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """(id, starts, ends): byte spans of each text covered by repeated strings of ``window`` bytes.
 
     ``docs`` has unique long ids in ``id`` and ``text``; texts without such spans
-    have no row. Spans of one text may overlap.
+    have no row. Spans of one text may overlap. Copies of a whole segment travel
+    once with their places; a segment whose anchor has no other text can match
+    nothing else, so it enters no shard.
     """
     docs = docs.select("id", "text")
     chosen = materialized(_repeated_anchors(docs, window))
@@ -250,7 +256,11 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         for anchor, segment, where in zip(*(table.column(c).to_pylist() for c in ("anchor", "segment", "places")), strict=True):
             places.setdefault((anchor, segment), []).append(where)
         keys = sorted(places, key=lambda k: k[0])
-        flags = repeated_windows(np.array([k[0] for k in keys]), [k[1] for k in keys], window)
+        anchors = np.array([k[0] for k in keys])
+        shared = np.flatnonzero(np.isin(anchors, anchors[1:][anchors[1:] == anchors[:-1]]))
+        flags = [np.zeros(len(k[1]) - window + 1, bool) for k in keys]
+        for k, flag in zip(shared, repeated_windows(anchors[shared], [keys[k][1] for k in shared], window), strict=True):
+            flags[k] = flag
         ids, starts, ends = [], [], []
         for key, flag in zip(keys, flags, strict=True):
             where = np.frombuffer(b"".join(places[key]), np.int64).reshape(-1, 2)
