@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import with_overlap
-from tidemark.llm.common import read_table, with_unique_ids
+from tidemark.llm.common import checkpoint_folder, read_table, with_unique_ids
+from tidemark.llm.page_wrappers import with_main_text
 from tidemark.llm.quality_filter import scored_documents
+from tidemark.llm.sentence_dedup import with_sentences_removed
 from tidemark.llm.similarity_join import similar_documents
 from tidemark.llm.source_mixture import sampled_mixture
 from tidemark.llm.suffix_dedup import with_repeats_removed
+from tidemark.llm.vector_dedup import near_vectors
+from tidemark.llm.warc_archive import read_captures, write_archives, write_index
 
 
 def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -51,3 +57,29 @@ def quality_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """A sample of the documents whose tokens follow the target shares of sources, languages and topics."""
     return sampled_mixture(read_table(spark, base_dir, "documents")).select("doc_id", "source", "lang", "mixture.*")
+
+
+def repeated_sentences(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each document without the sentences of runs that occurred before."""
+    docs = with_sentences_removed(read_table(spark, base_dir, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", "sentences.n_sentences", "sentences.n_removed", F.col("sentences.kept").alias("text"))
+
+
+def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all pages to WARC archives in the shared checkpoint folder and read them back through the index."""
+    folder = f"{checkpoint_folder(spark)}/warc-{uuid.uuid4().hex}"
+    write_archives(read_table(spark, base_dir, "pages"), folder)
+    write_index(spark, folder)
+    return read_captures(spark, folder)
+
+
+def near_vector_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Links and groups of near-duplicate vectors of the same label; one vector of each group is kept."""
+    found = near_vectors(read_table(spark, base_dir, "embeddings"))
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return with_main_text(read_table(spark, base_dir, "pages"), into="text").select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
