@@ -10,8 +10,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -22,12 +21,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.common import text_bytes
 
-LABELLED_ROWS = 12_000
-UNLABELLED_ROWS = 4_000
+LABELLED_ROWS = 10_000
+UNLABELLED_ROWS = 3_000
 ROUNDS = 3
 SURE = 0.97
 WORD_FEATURES = 4_000
 BEGINNING_BYTES = 5
+PAGE_FEATURES = 500
 GOOD_LOST = 0.005
 
 _LETTERS = bytes(c if c >= 128 or bytes([c]).isalpha() else 32 for c in range(256)).lower()
@@ -71,36 +71,48 @@ class View:
         return self.intercept + sum(map(self.weights.get, features, repeat(0.0)))
 
 
-def fitted(samples: list[set], good: np.ndarray, most_features: int, faults_only: bool, steps: int = 400, penalty: float = 0.1) -> View:
-    """Logistic regression on the features most clearly tied to the label.
+class Samples:
+    """Feature sets as arrays of feature numbers."""
+
+    def __init__(self):
+        self.numbers: dict = {}
+        self.rows: list[np.ndarray] = []
+
+    def add(self, features: set) -> None:
+        self.rows.append(np.array([self.numbers.setdefault(f, len(self.numbers)) for f in features], np.int32))
+
+
+def fitted(samples: list[np.ndarray], good: np.ndarray, n_features: int, most_features: int, faults_only: bool,
+           steps: int = 400, penalty: float = 0.1) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a logistic regression on the features most clearly tied to the label.
 
     With ``faults_only`` no feature speaks for a document, so that many ordinary
-    words can't outweigh a bad one. Without both labels the view is constant.
+    words can't outweigh a bad one. Without both labels all weights are 0.
     """
-    n, rate = len(samples), float(good.mean()) if len(good) else 0.5
+    weights, n, rate = np.zeros(n_features), len(samples), float(good.mean()) if len(good) else 0.5
     if not 0 < rate < 1:
-        return View({}, 4.0 * (2 * round(rate) - 1) if n else 0.0)
-    seen = Counter(f for s in samples for f in s)
-    with_good = Counter(f for s, g in zip(samples, good, strict=True) if g for f in s)
-    names = [f for f, k in seen.items() if k >= 3]
-    counts = np.array([seen[f] for f in names], float)
-    surprise = np.abs(np.array([with_good[f] for f in names]) - counts * rate) / np.sqrt(counts * rate * (1 - rate) * np.maximum(1 - counts / n, 1e-3) + 0.3)
-    chosen = [k for k in np.argsort(-surprise, kind="stable")[:most_features] if surprise[k] > 3.5]
-    number = {names[k]: j for j, k in enumerate(chosen)}
-    rows = [[number[f] for f in s if f in number] for s in samples]
-    column = np.array([j for r in rows for j in r], np.int64)
-    row = np.repeat(np.arange(n), [len(r) for r in rows])
-    weights, intercept = np.zeros(len(number)), math.log(rate / (1 - rate))
-    first, second = np.zeros(len(number) + 1), np.zeros(len(number) + 1)
+        return weights, 4.0 * (2 * round(rate) - 1) if n else 0.0
+    feature, row = np.concatenate(samples), np.repeat(np.arange(n), [len(s) for s in samples])
+    counts, with_good = np.bincount(feature, minlength=n_features), np.bincount(feature, good[row], n_features)
+    surprise = np.abs(with_good - counts * rate) / np.sqrt(counts * rate * (1 - rate) * np.maximum(1 - counts / n, 1e-3) + 0.3)
+    surprise[counts < 3] = 0
+    chosen = np.argsort(-surprise, kind="stable")[:most_features]
+    chosen = chosen[surprise[chosen] > 3.5]
+    number = np.full(n_features, -1)
+    number[chosen] = np.arange(len(chosen))
+    column, row = number[feature][number[feature] >= 0], row[number[feature] >= 0]
+    own, intercept = np.zeros(len(chosen)), math.log(rate / (1 - rate))
+    first, second = np.zeros(len(chosen) + 1), np.zeros(len(chosen) + 1)
     for step in range(1, steps + 1):
-        error = _sigmoid(intercept + np.bincount(row, weights[column], n)) - good
-        slope = np.append(np.bincount(column, error[row], len(number)) + penalty * weights, error.sum()) / n
+        error = _sigmoid(intercept + np.bincount(row, own[column], n)) - good
+        slope = np.append(np.bincount(column, error[row], len(chosen)) + penalty * own, error.sum()) / n
         first, second = 0.9 * first + 0.1 * slope, 0.99 * second + 0.01 * slope ** 2
         move = 0.1 * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-        weights, intercept = weights - move[:-1], intercept - move[-1]
+        own, intercept = own - move[:-1], intercept - move[-1]
         if faults_only:
-            weights = np.minimum(weights, 0)
-    return View({f: float(weights[j]) for f, j in number.items()}, float(intercept))
+            own = np.minimum(own, 0)
+    weights[chosen] = own
+    return weights, float(intercept)
 
 
 @dataclass
@@ -112,10 +124,14 @@ class Classifier:
     combination: np.ndarray
     threshold: float = 0.5
 
+    def combined(self, logits: np.ndarray) -> np.ndarray:
+        """Probability that a document is good by both views, given their log-odds."""
+        return _sigmoid(self.combination[0] + np.clip(logits, -8, 8) @ self.combination[1:])
+
     def score(self, text: bytes, lang: str | None, source: str | None) -> tuple[float, float, float]:
         """Probability that a document is good by its words, by its page and by both."""
         views = np.array([self.content.logit(content_features(text)), self.page.logit(page_features(text, lang, source))])
-        return tuple(map(float, _sigmoid(np.append(views, self.combination[0] + np.clip(views, -8, 8) @ self.combination[1:]))))
+        return *map(float, _sigmoid(views)), float(self.combined(views))
 
 
 def _combined(logits: np.ndarray, good: np.ndarray) -> np.ndarray:
@@ -130,33 +146,38 @@ def _combined(logits: np.ndarray, good: np.ndarray) -> np.ndarray:
     return w
 
 
-def co_trained(rows: list[tuple[bytes, str | None, str | None, bool | None]], rounds: int = ROUNDS) -> Classifier:
+def co_trained(rows: Iterable[tuple[bytes, str | None, str | None, bool | None]], rounds: int = ROUNDS) -> Classifier:
     """Fit both views on (text, lang, source, good); ``good`` is None for unlabelled rows."""
-    content = [content_features(text) for text, *_ in rows]
-    page = [page_features(text, lang, source) for text, lang, source, _ in rows]
-    labelled = [k for k, r in enumerate(rows) if r[3] is not None]
+    views, labels = (Samples(), Samples()), []
+    for text, lang, source, good in rows:
+        views[0].add(content_features(text))
+        views[1].add(page_features(text, lang, source))
+        labels.append(good)
+    labelled = [k for k, good in enumerate(labels) if good is not None]
     held = labelled[::4] if len(labelled) >= 40 else labelled
     train = [k for j, k in enumerate(labelled) if j % 4] if len(labelled) >= 40 else labelled
-    pool = [k for k, r in enumerate(rows) if r[3] is None]
-    taught = [{k: bool(rows[k][3]) for k in train} for _ in range(2)]
-    features, sizes = (content, page), (WORD_FEATURES, 500)
+    pool = [k for k, good in enumerate(labels) if good is None]
+    taught = [{k: bool(labels[k]) for k in train} for _ in views]
     for left in range(rounds, -1, -1):
-        views = [fitted([features[v][k] for k in taught[v]], np.array([*taught[v].values()], float), sizes[v], v == 0) for v in range(2)]
+        models = [fitted([view.rows[k] for k in known], np.array([*known.values()], float), len(view.numbers), size, faults_only)
+                  for view, known, size, faults_only in zip(views, taught, (WORD_FEATURES, PAGE_FEATURES), (True, False), strict=True)]
+        logits = np.array([[intercept + weights[row].sum() for row in view.rows] for view, (weights, intercept) in zip(views, models, strict=True)])
         if left:
-            for v in range(2):
+            for v, chances in enumerate(_sigmoid(logits)):
                 for k in pool:
-                    p = _sigmoid(views[v].logit(features[v][k]))
-                    if not 1 - SURE < p < SURE:
-                        taught[1 - v].setdefault(k, bool(p > 0.5))
-    logits = np.array([[views[v].logit(features[v][k]) for v in range(2)] for k in held]).reshape(-1, 2)
-    model = Classifier(*views, _combined(logits, np.array([bool(rows[k][3]) for k in held], float)))
-    kept = [model.score(*rows[k][:3])[2] for k in held if rows[k][3]]
+                    if not 1 - SURE < chances[k] < SURE:
+                        taught[1 - v].setdefault(k, bool(chances[k] > 0.5))
+    good = np.array([bool(labels[k]) for k in held], float)
+    combination = _combined(logits.T[held].reshape(-1, 2), good)
+    model = Classifier(*(View({f: float(weights[j]) for f, j in view.numbers.items() if weights[j]}, intercept)
+                         for view, (weights, intercept) in zip(views, models, strict=True)), combination)
+    kept = model.combined(logits.T[held].reshape(-1, 2))[good > 0]
     if len(kept) >= 1 / GOOD_LOST:
         model.threshold = max(0.5, float(np.quantile(kept, GOOD_LOST)))
     return model
 
 
-def training_rows(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS) -> list:
+def training_rows(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS) -> Iterator[tuple]:
     """A bounded random sample to fit on: up to ``labelled`` labelled rows and ``unlabelled`` others.
 
     A good document has quality 1 and isn't toxic; rows with a null label are left out.
@@ -168,7 +189,8 @@ def training_rows(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_R
     others = docs.select("doc_id").where("doc_id is not null").join(labels, "doc_id", "left_anti").orderBy(by_chance, "doc_id").limit(unlabelled)
     chosen = some.unionByName(others.select("doc_id", F.lit(None).cast("boolean").alias("good")))
     found = docs.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id")
-    return [((r["text"] or "").encode(), r["lang"], r["source"], r["good"]) for r in found.orderBy(by_chance, "doc_id").toLocalIterator()]
+    for r in found.orderBy(by_chance, "doc_id").toLocalIterator():
+        yield (r["text"] or "").encode(), r["lang"], r["source"], r["good"]
 
 
 def scored_documents(docs: DataFrame, labels: DataFrame, into: str = "quality") -> DataFrame:
