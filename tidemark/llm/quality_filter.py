@@ -90,7 +90,7 @@ def fitted(samples: list[np.ndarray], good: np.ndarray, n_features: int, most_fe
     words can't outweigh a bad one. Without both labels all weights are 0.
     """
     weights, n, rate = np.zeros(n_features), len(samples), float(good.mean()) if len(good) else 0.5
-    if not 0 < rate < 1:
+    if not n or not 0 < rate < 1:
         return weights, 4.0 * (2 * round(rate) - 1) if n else 0.0
     feature, row = np.concatenate(samples), np.repeat(np.arange(n), [len(s) for s in samples])
     counts, with_good = np.bincount(feature, minlength=n_features), np.bincount(feature, good[row], n_features)
