@@ -753,8 +753,7 @@ def usage_stream_upsert(spark: SparkSession, base_dir: str, settings: Settings =
     """Consume daily usage as a stream, upsert per account and day, and return
     the serving table once everything available has been consumed."""
     source = f"{base_dir.rstrip('/')}/daily_usage.parquet"
-    stream = (spark.readStream.schema(schema_of("daily_usage"))
-              .option("pathGlobFilter", "daily_usage.parquet").parquet(base_dir))
+    stream = spark.readStream.schema(schema_of("daily_usage")).parquet(f"{source}*")
     place = f"{store_root(spark)}/usage_serving/{run_key(source)}"
     query = upsert_query(stream, f"{place}/table", f"{place}/checkpoint")
     query.awaitTermination()

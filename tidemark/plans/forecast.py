@@ -95,7 +95,8 @@ def owner_calls_latest(calls: DataFrame, owners_active: DataFrame, rollup: DataF
         F.coalesce("call_with_actuals", z).alias("call_with_actuals"),
         F.coalesce("directs_call", z).alias("directs_call"),
         F.coalesce("weighted_projection", z).alias("weighted_projection"),
-        F.coalesce("_mf", _zero()).alias("model_forecast"))
+        F.coalesce("_mf", _zero()).alias("model_forecast"),
+        F.col("call").alias("_submitted_call"), F.col("directs_call").alias("_submitted_directs"))
 
 
 def account_calls_quarterly(calls: DataFrame, accounts: DataFrame, owners_active: DataFrame) -> DataFrame:
@@ -321,8 +322,8 @@ def variance_columns(df: DataFrame) -> DataFrame:
 
 
 def _label(value: Column, delta: Column, gap: Column) -> Column:
-    att = percent_text(exact_ratio(value, F.col("target"), 30, 4))
-    qoq = percent_text(exact_ratio(delta, F.col("prev"), 30, 4))
+    att = percent_text(exact_ratio(value, F.col("target"), 20, 4))
+    qoq = percent_text(exact_ratio(delta, F.col("prev"), 20, 4))
     return F.concat(att, F.lit(" | "), qoq, F.lit(" | "), money_text(gap))
 
 
@@ -395,6 +396,7 @@ def organic_growth(owner_rr: DataFrame, owner_calls: DataFrame, multiplier: Deci
 # --------------------------------------------------------------------------- account groups
 
 GROUP_KEYS = ["owner_id", "account_group"]
+NO_GROUP = "\0"  # stands for a missing group while rows are joined
 
 
 def _credit_up_path(per_path: DataFrame, owners_active: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
@@ -413,14 +415,17 @@ def _group_inputs(quarter_usage: DataFrame, accounts: DataFrame, owners_active:
     the sum of the four plan components. Quarter flags come from the calendar,
     so quarters without open use cases are still treated as closed or current.
     """
+    accounts = accounts.withColumn("account_group", F.coalesce("account_group", F.lit(NO_GROUP)))
     acc = accounts.select("account_id", F.col("path").alias("_apath"),
                           F.col("account_group").alias("_agroup"))
-    usage = scoped(quarter_usage, scope)
+    usage = scoped(quarter_usage, scope).withColumn("account_group", F.coalesce("account_group", F.lit(NO_GROUP)))
     per_path = usage.groupBy("path", "account_group", "quarter_start").agg(
         F.sum("amount_qtd").alias("actuals"), F.sum("t7d").alias("t7d"), F.sum("t28d").alias("t28d"))
     act = _credit_up_path(per_path, owners_active, ["account_group", "quarter_start"],
                           ["actuals", "t7d", "t28d"])
-    act = act.join(_quarter_frame(quarters), "quarter_start")
+    frame = _quarter_frame(quarters)
+    key = ["owner_id", "account_group", "fiscal_year", "quarter"]
+    act = act.join(frame.select("quarter_start", "fiscal_year", "quarter"), "quarter_start").drop("quarter_start")
 
     tg = latest_snapshot(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
     tg = tg.join(acc, "account_id").groupBy(F.col("_apath").alias("path"), F.col("_agroup").alias("account_group"),
@@ -439,17 +444,22 @@ def _group_inputs(quarter_usage: DataFrame, accounts: DataFrame, owners_active:
         *[F.sum(c).alias(c) for c in ("call", "directs", "weighted_projection", "model_forecast")])
     cl = _credit_up_path(per_acct, owners_active, ["account_group", "quarter_end"],
                          ["call", "directs", "weighted_projection", "model_forecast"])
-    cl = cl.withColumnsRenamed({"call": "_call", "directs": "_directs"})
+    cl = cl.withColumnsRenamed({"call": "_call", "directs": "_directs"}).join(
+        frame.select("quarter_end", "fiscal_year", "quarter"), "quarter_end").drop("quarter_end")
 
     pipe = acct_proj.join(accounts.select("account_id", "account_group"), "account_id", "left") \
-        .groupBy("owner_id", "account_group", "fiscal_year", "quarter").agg(
+        .withColumn("account_group", F.coalesce("account_group", F.lit(NO_GROUP))).groupBy(*key).agg(
             *[F.sum(c).alias(c) for c in ("increment", "green", "yellow", "red", "unknown")])
 
-    df = (act.join(cl, ["owner_id", "account_group", "quarter_end"], "left")
-          .join(tg, ["owner_id", "account_group", "fiscal_year", "quarter"], "left")
-          .join(pipe, ["owner_id", "account_group", "fiscal_year", "quarter"], "left"))
+    rows = act.select(*key)
+    for other in (cl, tg, pipe):
+        rows = rows.unionByName(other.select(*key))
+    df = rows.distinct().join(frame, ["fiscal_year", "quarter"])
+    for facts in (act, cl, tg, pipe):
+        df = df.join(facts, key, "left")
+    df = df.withColumn("account_group", F.nullif("account_group", F.lit(NO_GROUP)))
     return df.withColumns({c: F.coalesce(c, _zero()) for c in
-                           ("increment", "green", "yellow", "red", "unknown", "target",
+                           ("actuals", "increment", "green", "yellow", "red", "unknown", "target",
                             "weighted_projection", "model_forecast")})
 
 
@@ -487,8 +497,8 @@ def total_with_override(quarter_usage: DataFrame, accounts: DataFrame, owners_ac
     agg = both.groupBy(*state, "account_group", "_total").agg(*[F.sum(c).alias(c) for c in sums])
     own_t = owner_targets.select("owner_id", "fiscal_year", "quarter", F.col("target").alias("_own_target"),
                                  F.lit(True).alias("_total"))
-    own_c = owner_calls.select("owner_id", "quarter_end", F.col("call").alias("_own_call"),
-                               F.col("directs_call").alias("_own_directs"), F.lit(True).alias("_total"))
+    own_c = owner_calls.select("owner_id", "quarter_end", F.col("_submitted_call").alias("_own_call"),
+                               F.col("_submitted_directs").alias("_own_directs"), F.lit(True).alias("_total"))
     agg = (agg.join(own_t, ["owner_id", "fiscal_year", "quarter", "_total"], "left")
            .join(own_c, ["owner_id", "quarter_end", "_total"], "left"))
     agg = agg.withColumns({

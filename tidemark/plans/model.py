@@ -20,11 +20,11 @@ from tidemark.functions import fiscal as fc
 def fit_trend(clean_usage: DataFrame, as_of_usage: Column, window_days: int = 90) -> DataFrame:
     """Per account: intercept and slope of daily amount against day offset x,
     where x = 0 is the newest usage day and the window covers x in
-    [-(window_days - 1), 0] with missing days as zero."""
+    [-(window_days - 1), 0] with missing days as zero. An account without usage
+    in the window has a flat trend of zero."""
     rows = clean_usage.withColumn("_U", as_of_usage)
     x = F.datediff("usage_date", "_U").cast("double")
-    rows = rows.where((x <= 0) & (x > -window_days))
-    y = F.col("amount").cast("double")
+    y = F.when((x <= 0) & (x > -window_days), F.col("amount").cast("double")).otherwise(0.0)
     g = rows.groupBy("account_id").agg(F.sum(y).alias("_sy"), F.sum(x * y).alias("_sxy"))
     n = float(window_days)
     xs = [-float(i) for i in range(window_days)]
