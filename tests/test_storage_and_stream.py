@@ -10,7 +10,7 @@ from decimal import Decimal as D
 from pyspark.sql import functions as F
 
 from tidemark.operators.relational import newest_version
-from tidemark.plans.refresh import Step, run_steps
+from tidemark.plans.refresh import Step, run_root, run_steps
 from tidemark.sources.schemas import schema_of
 from tidemark.sources.store import current_version, publish, read_published
 from tidemark.streaming.usage_upsert import read_serving, upsert_query
@@ -40,21 +40,19 @@ def test_publish_replaces_in_one_step(spark):
     assert spark.read.parquet(os.path.join(root, "t", first)).count() == 5
 
 
-def test_run_steps_resume_skips_completed(spark):
+def test_refresh_after_a_completed_run_reads_changed_input(spark):
     root = tempfile.mkdtemp(prefix="store-")
-    calls = []
+    rows = {"A": 2, "B": 5}
 
-    def build(n):
-        def f():
-            calls.append(n)
-            return spark.range(n)
-        return f
+    def refresh(key):
+        steps = [Step("a", lambda: spark.range(rows[key])), Step("b", lambda: spark.range(3))]
+        return sorted(tuple(r) for r in run_steps(spark, root, key, steps).collect())
 
-    steps = [Step("a", build(2)), Step("b", build(3))]
-    first = sorted(tuple(r) for r in run_steps(spark, root, "key", steps).collect())
-    again = sorted(tuple(r) for r in run_steps(spark, root, "key", steps).collect())
-    assert first == again == [("a", 2), ("b", 3)]
-    assert calls == [2, 3]
+    assert refresh("A") == [("a", 2), ("b", 3)]
+    assert refresh("B") == [("a", 5), ("b", 3)]
+    assert refresh("A") == [("a", 2), ("b", 3)]
+    rows["A"] = 4
+    assert refresh("A") == [("a", 4), ("b", 3)]
 
 
 def test_stream_upsert_restart_equals_batch(spark):
@@ -113,7 +111,8 @@ def test_run_steps_resume_after_a_stop(spark):
         run_steps(spark, root, "key", steps)
     except RuntimeError:
         pass
-    assert current_version(spark, root, "a") is not None and current_version(spark, root, "c") is None
+    stored = run_root(root, "key")
+    assert current_version(spark, stored, "a") is not None and current_version(spark, stored, "c") is None
     state["fail"] = False
     out = sorted(tuple(r) for r in run_steps(spark, root, "key", steps).collect())
     assert out == [("a", 2), ("b", 7), ("c", 3)]

@@ -24,7 +24,7 @@ from tidemark.plans import model as md
 from tidemark.plans import reference_data as rd
 from tidemark.plans import report as rp
 from tidemark.plans import use_cases as uc
-from tidemark.plans.refresh import Step, run_key, run_steps
+from tidemark.plans.refresh import Step, run_key, run_root, run_steps
 from tidemark.session import store_root
 from tidemark.sources import ingest as ing
 from tidemark.sources.schemas import schema_of
@@ -958,9 +958,9 @@ def reference_data_refresh(spark: SparkSession, base_dir: str, settings: Setting
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh the scope's reference data and return the active owner list."""
     r = _r(spark, base_dir, settings, refresh)
-    root = store_root(spark)
-    run_steps(spark, root, run_key("reference_data_refresh", base_dir, settings), _steps_reference(r))
-    return read_published(spark, root, "reference_data_refresh")
+    root, key = store_root(spark), run_key("reference_data_refresh", base_dir, settings)
+    run_steps(spark, root, key, _steps_reference(r))
+    return read_published(spark, run_root(root, key), "reference_data_refresh")
 
 
 def use_case_refresh(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,

@@ -2,9 +2,10 @@
 
 Each step either publishes one output (see ``tidemark.sources.store``) or
 stages an intermediate result that later steps read back instead of
-recomputing it. A completed output is recorded per parameter set, so a rerun
-after a stop skips what is already done. The returned frame counts the rows
-of every stored output from the stored copies themselves.
+recomputing it. Each parameter set stores its outputs in a folder of its own. A
+run that was stopped resumes after its completed outputs; once a run is complete,
+the next one builds everything anew. The returned frame counts the rows of every
+stored output from the stored copies themselves.
 """
 
 from __future__ import annotations
@@ -37,8 +38,17 @@ def run_key(*parts: object) -> str:
     return hashlib.sha1(repr((__version__, *parts)).encode("utf-8")).hexdigest()[:16]
 
 
+def run_root(root: str, key: str) -> str:
+    """Folder of the outputs of one parameter set."""
+    return f"{root.rstrip('/')}/{key}"
+
+
 def run_steps(spark: SparkSession, root: str, key: str, steps: Sequence[Step],
               resume: bool = True) -> DataFrame:
+    """Publish the steps' outputs below ``run_root(root, key)`` and count their rows."""
+    root = run_root(root, key)
+    completed = int(done_version(spark, root, "completed", "runs") or 0)
+    key = f"run-{completed + 1}"
     counts = []
     for step in steps:
         version = done_version(spark, root, key, step.name) if resume else None
@@ -52,4 +62,5 @@ def run_steps(spark: SparkSession, root: str, key: str, steps: Sequence[Step],
             step.reuse(stored)
         counts.append(stored.agg(F.count(F.lit(1)).alias("rows"))
                       .select(F.lit(step.name).alias("output"), "rows"))
+    mark_done(spark, root, "completed", "runs", str(completed + 1))
     return reduce(DataFrame.unionByName, counts)
