@@ -76,24 +76,31 @@ UPDATE_LINES = [
     ("04/13/2026 call", date(2026, 4, 13), 8),
     ("3/4/26 call", date(2026, 4, 3), 9),
     ("4/13/26 call", date(2026, 4, 13), 10),
+    ("13-03-2026 call", date(2026, 3, 13), 11),
     ("20260307 sync", date(2026, 3, 7), 12),
     ("260308_sync", date(2026, 3, 8), 13),
+    ("03.14.2026 sync", date(2026, 3, 14), 14),
+    ("14.03.26 sync", date(2026, 3, 14), 15),
     ("13 March 2026 sync", date(2026, 3, 13), 16),
+    ("13 Mar 2026 sync", date(2026, 3, 13), 17),
     ("Mar-4 sync", date(2026, 3, 4), 18),
     ("4-Mar sync", date(2026, 3, 4), 19),
     ("14/03: sync", date(2026, 3, 14), 20),
+    ("3/04 sync", date(2026, 4, 3), 21),
+    ("4/13: sync", date(2026, 4, 13), 22),
+    ("3-4-26 sync", date(2026, 4, 3), 23),
     ("Jun 11 sync", date(2026, 6, 11), 24),
     ("August 3 sync", date(2026, 8, 3), 25),
     ("#header line\n3rd March 2026 call", date(2026, 3, 3), 16),
     ("31/02/2026 impossible", None, None),
     ("nothing dated here", None, None),
+    ("", None, None),
+    (None, None, None),
 ]
 
 
 def test_update_date_rules(spark):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(UPDATE_LINES)], "id int, notes string")
-    clean = nt.cleaned_for_dates(F.col("notes"))
-    as_of = date(2026, 9, 15)
-    got = df.select("id", nt.last_update_date(F.col("notes"), clean, as_of).alias("d"),
-                    nt.matched_rule(F.col("notes"), clean, as_of).alias("r")).orderBy("id").collect()
+    found = nt.last_update(F.col("notes"), nt.leading_runs(F.col("notes")), date(2026, 9, 15))
+    got = df.select("id", found["date"].alias("d"), found["rule"].alias("r")).orderBy("id").collect()
     assert [(r.d, r.r) for r in got] == [(d, rule) for _, d, rule in UPDATE_LINES]

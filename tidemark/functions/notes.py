@@ -7,7 +7,10 @@ text never leaves the JVM.
 
 from __future__ import annotations
 
+import re
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,73 +40,100 @@ def tagged_date(notes: Column, tag: str = "#planned_tech_win_date") -> Column:
     return F.try_to_date(F.nullif(raw, F.lit("")), "d-MMM-yyyy")
 
 
-def cleaned_for_dates(notes: Column) -> Column:
-    """Notes with one leading '#' line dropped and ordinal suffixes after a digit
-    removed ('3rd' -> '3'), so date rules can match at the start."""
-    no_header = F.regexp_replace(notes, r"^#[^\n]*\n", "")
-    return F.regexp_replace(no_header, r"(?<=\d)(st|nd|rd|th)\b", "")
-
-
-# The ordered last-update rules: (text searched, pattern, group, year suffix,
-# date format). "raw" rules search the notes as written, "clean" rules the output
-# of cleaned_for_dates. A year suffix means the match has no year: the separator
-# and the year of the as-of date are appended before parsing. The first rule that
-# both matches and parses wins.
-UPDATE_DATE_RULES = [
-    ("raw", r"(?i)\[.*?(\d{1,2}\s[A-Za-z]+\s\d{4}).*?\]", 1, None, "d MMMM yyyy"),
-    ("raw", r"(?i)\[.*?(\d{1,2}\s[A-Za-z]{3}\s\d{4}).*?\]", 1, None, "d MMM yyyy"),
-    ("raw", r"(?i)\[.*?(\d{1,2}-[A-Za-z]{3}-\d{4}).*?\]", 1, None, "d-MMM-yyyy"),
-    ("clean", r"^(\d{4}-\d{1,2}-\d{1,2})", 1, None, "yyyy-M-d"),
-    ("clean", r"^(\d{4}/\d{2}/\d{2})", 1, None, "yyyy/MM/dd"),
-    ("clean", r"^(\d{4}_\d{2}_\d{2})", 1, None, "yyyy_MM_dd"),
-    ("clean", r"^(\d{2}/\d{2}/\d{4})", 1, None, "dd/MM/yyyy"),
-    ("clean", r"^(\d{1,2}/\d{1,2}/\d{4})", 1, None, "M/d/yyyy"),
-    ("clean", r"^(\d{1,2}/\d{1,2}/\d{2})(?!\d)", 1, None, "d/M/yy"),
-    ("clean", r"^(\d{1,2}/\d{1,2}/\d{2})(?!\d)", 1, None, "M/d/yy"),
-    ("clean", r"^(\d{2}-\d{2}-\d{4})", 1, None, "dd-MM-yyyy"),
-    ("clean", r"^(\d{8})\b", 1, None, "yyyyMMdd"),
-    ("clean", r"^(\d{6})_", 1, None, "yyMMdd"),
-    ("clean", r"^(\d{2}\.\d{2}\.\d{4})", 1, None, "MM.dd.yyyy"),
-    ("clean", r"^(\d{2}\.\d{2}\.\d{2})\b", 1, None, "dd.MM.yy"),
-    ("clean", r"(?i)^(\d{1,2}\s[A-Za-z]+\s\d{4})", 1, None, "d MMMM yyyy"),
-    ("clean", r"(?i)^(\d{1,2}\s[A-Za-z]{3}\s\d{4})", 1, None, "d MMM yyyy"),
-    ("clean", r"(?i)^([A-Z]{3}\s*-\s*\d{1,2})\b", 1, "-", "MMM-d-yyyy"),
-    ("clean", r"(?i)^(\d{1,2}-[A-Za-z]{3})\b", 1, "-", "d-MMM-yyyy"),
-    ("clean", r"^(\d{2}/\d{2})[:\s]", 1, "-", "dd/MM-yyyy"),
-    ("clean", r"^(\d{1,2}/\d{2})[:\s]", 1, "-", "d/MM-yyyy"),
-    ("clean", r"^(\d{1,2}/\d{2})[:\s]", 1, "-", "M/dd-yyyy"),
-    ("clean", r"^(\d{1,2}-\d{1,2}-\d{2})(?!\d)", 1, None, "d-M-yy"),
-    ("clean", r"(?i)^([A-Za-z]{3}\s+\d{1,2})\b", 1, " ", "MMM d yyyy"),
-    ("clean", r"(?i)^([A-Za-z]{4,9})\s+(\d{1,2})\b", 0, " ", "MMMM d yyyy"),
+def leading_runs(notes: Column) -> Column:
+    """First runs of digits, of letters and of other characters, in turn, of the notes.
+
+    One leading '#' line is skipped, and an ordinal's suffix ('3rd') left out.
+    """
+    text = F.regexp_replace(notes, r"^#[^\n]*\n", "")
+    text = F.regexp_extract(text, r"^(?:[0-9]+(?:(?:st|nd|rd|th)\b)?|[A-Za-z]+|[^0-9A-Za-z]+){1,6}", 0)
+    text = F.regexp_replace(text, r"(?<=[0-9])(?:st|nd|rd|th)\b", "")
+    return F.split(text, "(?<=[0-9])(?=[^0-9])|(?<=[A-Za-z])(?=[^A-Za-z])|(?<=[^0-9A-Za-z])(?=[0-9A-Za-z])")
+
+
+# What must follow a leading date: anything (even more digits), no digit, the end
+# of the word, an underscore, or a colon or white space.
+ANYTHING, NO_DIGIT, WORD_END, UNDERSCORE, COLON = None, "", r"^(?!\w)", "^_", r"^[:\s]"
+
+# Dates in square brackets, anywhere in the notes, are read first, in these forms.
+BRACKETED_FORMS = ["d MMMM yyyy", "d MMM yyyy", "d-MMM-yyyy"]
+
+# After them, a date that the notes begin with, in these forms. The order decides
+# between readings of an ambiguous date. A form without a year takes the as-of year.
+LEADING_FORMS = [
+    ("yyyy-M-d", ANYTHING),
+    ("yyyy/MM/dd", ANYTHING),
+    ("yyyy_MM_dd", ANYTHING),
+    ("dd/MM/yyyy", ANYTHING),
+    ("M/d/yyyy", ANYTHING),
+    ("d/M/yy", NO_DIGIT),
+    ("M/d/yy", NO_DIGIT),
+    ("dd-MM-yyyy", ANYTHING),
+    ("yyyyMMdd", WORD_END),
+    ("yyMMdd", UNDERSCORE),
+    ("MM.dd.yyyy", ANYTHING),
+    ("dd.MM.yy", WORD_END),
+    ("d MMMM yyyy", ANYTHING),
+    ("d MMM yyyy", ANYTHING),
+    ("MMM-d", WORD_END),
+    ("d-MMM", WORD_END),
+    ("dd/MM", COLON),
+    ("d/MM", COLON),
+    ("M/dd", COLON),
+    ("d-M-yy", NO_DIGIT),
+    ("MMM d", WORD_END),
+    ("MMMM d", WORD_END),
 ]
 
-# Rules whose match has its blanks removed before the year is appended.
-_SQUEEZE_BLANKS = {17}
 
-
-def update_date_candidates(raw: Column, clean: Column, as_of: date) -> list[Column]:
-    """One parsed date (or NULL) per rule, in rule order."""
-    out = []
-    for i, (source, pattern, group, year_sep, fmt) in enumerate(UPDATE_DATE_RULES):
-        text = raw if source == "raw" else clean
-        found = F.regexp_extract(text, pattern, group)
-        if i in _SQUEEZE_BLANKS:
-            found = F.replace(found, F.lit(" "), F.lit(""))
-        if year_sep is not None:
-            found = F.concat(found, F.lit(f"{year_sep}{as_of.year}"))
-        out.append(F.try_to_date(found, fmt))
-    return out
-
-
-def last_update_date(raw: Column, clean: Column, as_of: date) -> Column:
-    """First rule that matches and parses, else NULL."""
-    return F.coalesce(*update_date_candidates(raw, clean, as_of))
-
-
-def matched_rule(raw: Column, clean: Column, as_of: date) -> Column:
-    """1-based number of the rule that produced the date, NULL when none did."""
-    cands = update_date_candidates(raw, clean, as_of)
-    expr = F.lit(None).cast("int")
-    for i in reversed(range(len(cands))):
-        expr = F.when(cands[i].isNotNull(), F.lit(i + 1)).otherwise(expr)
-    return expr
+def _bracketed_dates(notes: Column) -> list[Column]:
+    """The first date in square brackets of each form, or NULL."""
+    inside = F.array_join(F.regexp_extract_all(notes, F.lit(r"\[(.*)\]"), F.lit(1)), "\n")
+    dates = F.regexp_extract_all(inside, F.lit(r"[0-9]{1,2}([ -])[A-Za-z]+\1[0-9]{4}"), F.lit(0))
+
+    def first(form: str) -> Column:
+        month = "[A-Za-z]+" if "MMMM" in form else "[A-Za-z]{3}"
+        fitting = F.filter(dates, lambda d: d.rlike(f"{form[1]}{month}{form[1]}"))
+        return F.try_to_date(F.get(fitting, F.lit(0)), form)
+
+    return [first(form) for form in BRACKETED_FORMS]
+
+
+def _leading_date(runs: Column, form: str, after: str | None, as_of: date) -> Column:
+    """The date that the runs begin with if they fit the form, else NULL.
+
+    A field is as long as its letters say, but a single letter stands for one or
+    two digits and MMMM for a name of any length.
+    """
+    pieces = re.findall("[A-Za-z]+|[^A-Za-z]", form)
+    fits, text = [], []
+    for k, piece in enumerate(pieces):
+        run = F.get(runs, F.lit(k))
+        if not piece.isalpha():
+            # Spaces may surround the hyphen after a month's name.
+            fits.append((F.replace(run, F.lit(" "), F.lit("")) if form.startswith("MMM-") else run) == piece)
+            text.append(F.lit(piece))
+            continue
+        least, most = {"d": (1, 2), "M": (1, 2), "MMMM": (3, 99)}.get(piece, (len(piece), len(piece)))
+        if k == len(pieces) - 1 and after is ANYTHING:
+            fits.append(F.length(run) >= least)
+            text.append(F.substring(run, 1, most))
+        else:
+            fits.append(F.length(run).between(least, most))
+            text.append(run)
+    if after:
+        fits.append(F.coalesce(F.get(runs, F.lit(len(pieces))), F.lit("")).rlike(after))
+    if "y" not in form:
+        form, text = f"{form} yyyy", [*text, F.lit(f" {as_of.year}")]
+    return F.when(reduce(and_, fits), F.try_to_date(F.concat(*text), form))
+
+
+def last_update(notes: Column, runs: Column, as_of: date) -> Column:
+    """Struct of the notes' last-update ``date`` and the number, from 1, of the ``rule`` that read it.
+
+    ``runs`` are the notes' ``leading_runs``. The first form that fits and gives a
+    real date wins; NULL when none does.
+    """
+    dates = _bracketed_dates(notes) + [_leading_date(runs, form, after, as_of) for form, after in LEADING_FORMS]
+    read = F.array(*(F.struct(F.lit(k).alias("rule"), d.alias("date")) for k, d in enumerate(dates, 1)))
+    return F.get(F.filter(read, lambda r: r["date"].isNotNull()), F.lit(0))

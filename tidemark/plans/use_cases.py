@@ -182,10 +182,10 @@ def note_tags(use_cases: DataFrame) -> DataFrame:
 def with_freshness(df: DataFrame, as_of: date, stale_after_days: int = 30) -> DataFrame:
     """Adds the last note-update date by the ordered date rules, the rule that
     found it, its age and a stale flag (no date, or older than the limit)."""
-    out = df.withColumn("_clean", nt.cleaned_for_dates(F.col("notes")))
-    raw, clean = F.col("notes"), F.col("_clean")
-    out = out.withColumns({"last_update_date": nt.last_update_date(raw, clean, as_of),
-                           "matched_rule": nt.matched_rule(raw, clean, as_of)}).drop("_clean")
+    out = df.withColumn("_runs", nt.leading_runs(F.col("notes")))
+    out = out.withColumn("_update", nt.last_update(F.col("notes"), F.col("_runs"), as_of))
+    out = out.withColumns({"last_update_date": F.col("_update.date"),
+                           "matched_rule": F.col("_update.rule")}).drop("_runs", "_update")
     age = F.datediff(F.lit(as_of), F.col("last_update_date"))
     return out.withColumns({
         "days_since_update": age,
