@@ -44,6 +44,27 @@ def test_similar_documents(docs):
     assert one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_similar_long_texts(spark):
+    """Cut and edited copies, whose sketches differ in length, against a comparison of all pairs."""
+    rng, texts = random.Random(8), []
+    for words in (560, 1100, 2300):
+        base = text(words, words).split()
+        for cut in (1, 0.95, 0.9, 0.83, 0.78, 0.7):
+            copy = base[:int(words * cut)]
+            for _ in range(rng.choice([0, words // 100, words // 60])):
+                copy[rng.randrange(len(copy))] = "edited"
+            texts.append(" ".join(copy))
+    sets = [{tuple(w[k:k + 5]) for k in range(len(w) - 4)} for w in map(str.split, texts)]
+    group = list(range(len(texts)))
+    for a in group[:]:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = similar_documents(spark.createDataFrame(list(enumerate(texts)), "id long, text string")).collect()
+    assert [r.component_id for r in sorted(found)] == group
+    assert 3 < len(set(group)) < len(texts)
+
+
 def test_sets_at_the_threshold_share_a_key():
     rng = random.Random(3)
     for size in [*range(1, 80), 200, 500]:

@@ -138,8 +138,8 @@ def _emit(percent: int, buckets: int):
         for doc, text in sorted(zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True)):
             own = shingles(text)
             same = first.setdefault(xxhash.xxh128_digest(own.tobytes()), doc) if len(own) else doc
-            docs.append((doc, len(own), same))
             sketches.append(sketch(own))
+            docs.extend([(doc, len(own), same)] * (len(sketches[-1]) // SKETCH_WORDS))
             if len(own) and same == doc:
                 keys.append(keys_of(own, percent))
                 owners.append((doc, len(keys[-1])))
@@ -151,13 +151,16 @@ def _emit(percent: int, buckets: int):
 
 
 def _collide(docs, sketches, key, owner) -> pa.Table:
-    """Documents as they are; of each shared key, the pairs with its least document and, beyond two, its members.
+    """Documents, put together from a row for each block of their sketch; of each shared key, the pairs with its least document and, beyond two, its members.
 
     Members are listed once for all keys that the same documents share.
     Only 32 bits of a key travel. Keys that agree in them by chance add candidates,
     which the comparison of whole sets turns down.
     """
     docs = docs.reshape(-1, 3)
+    first = np.flatnonzero(np.concatenate(([True], docs[1:, 0] != docs[:-1, 0]))[:len(docs)])
+    widths = np.diff(np.append(first, len(docs))) * SKETCH_WORDS
+    docs = docs[first]
     order = np.lexsort((owner, key))
     key, owner = key[order], owner[order]
     starts = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))[:len(key)])
@@ -173,15 +176,19 @@ def _collide(docs, sketches, key, owner) -> pa.Table:
     return pa.table({"kind": np.concatenate([np.full(len(a), k, np.int8) for k, a, _, _ in rows]),
                      "a": np.concatenate([r[1] for r in rows]), "b": np.concatenate([r[2] for r in rows]),
                      "n": np.concatenate([r[3] for r in rows]),
-                     "sketch": ragged(sketches, np.concatenate((np.full(len(docs), SKETCH_WORDS), no_sketch)), pa.int64())})
+                     "sketch": ragged(sketches, np.concatenate((widths, no_sketch)), pa.int64())})
 
 
 def sketch(members: np.ndarray) -> np.ndarray:
     """For each of some hash values, whether an odd number of members has it.
 
-    Two sketches differ in no more places than the sets do.
+    Two sketches differ in no more places than the sets do. They have at least two
+    places a member, or those of long texts would all look alike. Their lengths
+    are powers of two of ``SKETCH_WORDS``, so the exclusive or of a long one's
+    parts is the sketch that the set would have at the length of a short one.
     """
     width = SKETCH_WORDS * 64
+    width <<= (max(0, 2 * len(members) - 1) // width).bit_length()
     odd = np.bincount((members % np.uint64(width)).astype(np.int64), minlength=width) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
@@ -191,7 +198,12 @@ def _may_be_similar(pairs: DataFrame, facts: DataFrame, percent: int) -> DataFra
     for side in "ab":
         pairs = pairs.join(facts.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"),
                                         F.col("sketch").alias(f"sketch_{side}")), side)
-    apart = F.aggregate(F.zip_with("sketch_a", "sketch_b", lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+    longer = F.when(F.size("sketch_a") >= F.size("sketch_b"), F.col("sketch_a")).otherwise(F.col("sketch_b"))
+    shorter = F.when(F.size("sketch_a") >= F.size("sketch_b"), F.col("sketch_b")).otherwise(F.col("sketch_a"))
+    words = F.size(shorter)
+    differing = F.aggregate(F.sequence(F.lit(1), F.size(longer), words), shorter, lambda found, start: F.zip_with(
+        found, F.slice(longer, start, words), lambda x, y: x.bitwiseXOR(y)))
+    apart = F.aggregate(differing, F.lit(0), lambda total, word: total + F.bit_count(word))
     sizes = F.col("size_a") + F.col("size_b")
     return pairs.where((F.least("size_a", "size_b") * 100 >= F.greatest("size_a", "size_b") * percent)
                        & (apart * (100 + percent) <= sizes * (100 - percent))).select("a", "b")
@@ -226,16 +238,24 @@ def _missing_pairs(members: DataFrame, placed: DataFrame, facts: DataFrame, perc
     members = members.join(split.select("key"), "key", "left_semi")
 
     def within(table: pa.Table) -> pa.Table:
-        table = table.sort_by("key")
+        table = table.sort_by([("key", "ascending"), ("size", "ascending")])
         keys, ids, parts, sizes = (table.column(c).to_numpy() for c in ("key", "id", "component", "size"))
-        bits = table.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, SKETCH_WORDS)
+        sketches = table.column("sketch").combine_chunks()
+        bits, widths = sketches.flatten().to_numpy().view(np.uint64), sketches.value_lengths().to_numpy().astype(np.int64)
+        starts = np.cumsum(widths) - widths
         ends = np.searchsorted(keys, keys, side="right")
         found = [np.empty((0, 2), np.int64)]
         for k, end in enumerate(ends):
+            end = k + 1 + np.searchsorted(sizes[k + 1:end], sizes[k] * 100 // percent, side="right")
             other = np.flatnonzero(parts[k + 1:end] != parts[k]) + k + 1
-            if len(other):
-                apart = np.bitwise_count(bits[other] ^ bits[k]).sum(1, dtype=np.int64)
-                near = ids[other[apart * (100 + percent) <= (100 - percent) * (sizes[other] + sizes[k])]]
+            if not len(other):
+                continue
+            own = bits[starts[k]:starts[k] + widths[k]]
+            for width in np.unique(widths[other]):
+                those = other[widths[other] == width]
+                theirs = bits[starts[those, None] + np.arange(width)].reshape(len(those), -1, len(own))
+                apart = np.bitwise_count(np.bitwise_xor.reduce(theirs, axis=1) ^ own).sum(1, dtype=np.int64)
+                near = ids[those[apart * (100 + percent) <= (100 - percent) * (sizes[those] + sizes[k])]]
                 found.append(np.stack([np.minimum(near, ids[k]), np.maximum(near, ids[k])], 1))
         found = np.unique(np.concatenate(found), axis=0)
         return pa.table({"a": found[:, 0], "b": found[:, 1]})
