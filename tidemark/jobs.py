@@ -681,6 +681,20 @@ def yoy_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
                  "cur_amount decimal(38,2), increment decimal(38,2), growth double")
 
 
+def product_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None) -> DataFrame:
+    """Yearly growth of the total and each product, with shares, per region and account owner."""
+    r = _r(spark, base_dir, settings, refresh)
+    years = settings.fiscal_year - 1, settings.fiscal_year
+    usage = r.usage_for("region_3", *[f"{p}_ytd" for p in kp.PRODUCTS])
+    found = gr.product_growth(gr.yoy_growth(r.monthly_usage, *years), usage, r.t.accounts, kp.PRODUCTS, *years, settings.fy_start_month)
+    columns = ["region_3 string", "owner_name string"]
+    for part in ("total", *kp.PRODUCTS):
+        columns += [f"{side}_{part} decimal(38,2)" for side in ("prev", "cur", "incr")] + [f"growth_{part} double"]
+        columns += [f"share_{part} double"] if part != "total" else []
+    return shape(found, ", ".join(columns))
+
+
 def qoq_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None, quarter: str | None = None) -> DataFrame:
     """One fiscal quarter against the previous one per account; by default the

@@ -22,6 +22,7 @@ def monthly_account_usage(clean_usage: DataFrame, accounts: DataFrame, fy_start_
 
 
 def _growth(increment: Column, prev: Column) -> Column:
+    """``increment`` as a part of ``prev``; NULL when that is zero."""
     return F.when(prev != 0, increment.cast("double") / prev.cast("double"))
 
 
@@ -76,3 +77,32 @@ def half_year_growth(monthly: DataFrame, fiscal_year: int) -> DataFrame:
         "q1_growth": _growth(q1 - p4, p4),
         "q2_growth": _growth(q2 - q1, q1),
     }).drop("_latest")
+
+
+def product_growth(yearly: DataFrame, clean_usage: DataFrame, accounts: DataFrame, products: list[str],
+                   prev_fy: int, cur_fy: int, fy_start_month: int = 2) -> DataFrame:
+    """Growth of the total (``yearly``, from ``yoy_growth``) and of each product, per region and account owner.
+
+    An account's amount of a product in a fiscal year is its latest year-to-date
+    amount that isn't NULL, counted for the region of that day.
+    """
+    usage = clean_usage.withColumn("fy", fc.fiscal_year(F.col("usage_date"), fy_start_month))
+    latest = usage.where(F.col("fy").isin(prev_fy, cur_fy)).groupBy("account_id", "fy").agg(*[
+        F.max_by(F.struct(F.col(f"{p}_ytd").cast("decimal(38,2)").alias("amount"), "region_3"),
+                 F.when(F.col(f"{p}_ytd").isNotNull(), F.col("usage_date"))).alias(p) for p in products])
+    by_product = latest.select("account_id", "fy", F.inline(F.array(*[
+        F.struct(F.lit(p).alias("part"), F.col(f"{p}.amount").alias("amount"), F.col(f"{p}.region_3").alias("region_3"))
+        for p in products]))).where(F.col("amount").isNotNull())
+    by_product = by_product.join(accounts.select("account_id", "owner_name"), "account_id", "left")
+    total = yearly.select("region_3", "owner_name", F.lit("total").alias("part"), F.inline(F.array(
+        F.struct(F.lit(prev_fy).alias("fy"), F.col("prev_amount").alias("amount")),
+        F.struct(F.lit(cur_fy).alias("fy"), F.col("cur_amount").alias("amount")))))
+    zero = F.lit(0).cast("decimal(38,2)")
+    parts = ("total", *products)
+    sums = total.unionByName(by_product.drop("account_id")).groupBy("region_3", "owner_name").agg(*[
+        F.coalesce(F.sum(F.when((F.col("part") == p) & (F.col("fy") == fy), F.col("amount"))), zero).alias(f"{side}_{p}")
+        for p in parts for side, fy in (("prev", prev_fy), ("cur", cur_fy))])
+    sums = sums.withColumns({f"incr_{p}": F.col(f"cur_{p}") - F.col(f"prev_{p}") for p in parts})
+    return sums.withColumns(
+        {f"growth_{p}": _growth(F.col(f"incr_{p}"), F.col(f"prev_{p}")) for p in parts}
+        | {f"share_{p}": _growth(F.col(f"cur_{p}"), F.col("cur_total")) for p in products})
