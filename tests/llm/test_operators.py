@@ -162,6 +162,17 @@ def test_main_text(spark):
     assert {r.page_id: r.main_text for r in with_main_text(rows).collect()} == {1: "A & B cd e", 2: "Z & B cd e", 3: "", 4: ""}
 
 
+def test_main_text_without_the_template(spark):
+    """Made-up pages: class words on the whole body, and a menu that only its repetition gives away."""
+    page = ('<html><body class="no-sidebar"><div class="x"><ul><li>Home</li><li>All our products</li></ul></div>'
+            '<div class="content header-fixed"><p>{0} story {0}</p><p>Sent from our newsroom</p>{1}</div></body></html>')
+    rows = [(k, f"http://a.b/{k}", page.format(w, f"<h2>{w}</h2>" if k % 2 else "")) for k, w in enumerate(["red", "green", "blue", "white"])]
+    rows += [(9, "http://copies.b/1", page.format("one", "")), (10, "http://copies.b/2", page.format("one", "")), (11, "http://copies.b/3", page.format("one", ""))]
+    found = {r.page_id: r.main_text for r in with_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [found[k] for k in range(4)] == ["red story red", "green story green green", "blue story blue", "white story white white"]
+    assert all("one story one" in found[k] for k in (9, 10, 11))
+
+
 def test_classifier_on_held_out_documents(spark):
     bad = ["grim", "foul", "vile"]
     rows = [(k, text(k, 60) + (" " + bad[k % 3] if k % 4 == 0 else ""), "en", "s") for k in range(1200)] + [(5000, None, None, None)]
