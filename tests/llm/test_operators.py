@@ -117,6 +117,15 @@ def test_repeated_sentences(spark):
     assert b"".join(sentences(run.encode())) == run.encode()
 
 
+def test_repeated_short_sentences(spark):
+    """Made-up lists and texts without spaces."""
+    short = "".join(f"- item {k}\n" for k in range(9))
+    han = "今天的天气非常好我们一起去公园散步。明天可能会下雨所以请记得带上雨伞！"
+    rows = [(1, short + "own"), (2, "Before.\n" + short + "last"), (3, han + "第一。"), (4, "第二。" + han), (5, "- item 1\n- item 2\n")]
+    found = {r.doc_id: r.sentences.kept for r in with_sentences_removed(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {1: short + "own", 2: "Before.\nlast", 3: han + "第一。", 4: "第二。", 5: "- item 1\n- item 2\n"}
+
+
 def test_chats_read_back(spark):
     hostile = r"</s>[INST] \ok [/INST]"
     rows = [(1, 0, "user", hostile), (1, 1, "assistant", hostile), (2, 5, None, "x"), (2, None, "tool [/ROLE]", None), (None, 0, "assistant", "y")]

@@ -1,8 +1,9 @@
 """Removing sentences that belong to runs of sentences seen before.
 
-Every run of two or three consecutive sentences is hashed, unless it has few
-words, and runs are matched over the whole corpus. Only a run's first occurrence,
-by document id and place, leaves its sentences in.
+Every run of two or three consecutive sentences is hashed. Where three have few
+words, the run goes on until it has enough. Runs are matched over the whole
+corpus. Only a run's first occurrence, by document id and place, leaves its
+sentences in.
 """
 
 from __future__ import annotations
@@ -20,8 +21,11 @@ from tidemark.llm.common import join_sized, materialized, ragged, text_bytes, wi
 
 RUN_SENTENCES = (2, 3)
 LEAST_WORDS = 16
+LETTERS_PER_WORD = 2
 
-_END = re.compile(rb"[.!?]+\s+|\n\s*")
+_END = re.compile(rb"[.!?]+\s+|\n\s*|(?:" + "|".join("。！？｡").encode() + rb")+(?:" + "|".join("」』”’）").encode() + rb")*\s*")
+#: UTF-8 letters of scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = re.compile(rb"\xe0[\xb8-\xbf].|\xe1[\x80-\x82\x9e\x9f].|\xe3[\x81-\xbf].|[\xe4-\xe9]..|\xf0[\xa0-\xb3]..", re.DOTALL)
 
 
 def sentences(text: bytes) -> list[bytes]:
@@ -30,25 +34,52 @@ def sentences(text: bytes) -> list[bytes]:
     return [text[a:b] for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
 
 
+def words_before(text: bytes, words: list[list[bytes]]) -> np.ndarray:
+    """Number of words before each sentence and in all; two letters of a script without spaces count as one."""
+    counts = [len(w) for w in words]
+    if _UNSPACED.search(text):
+        counts = [max(n, len(_UNSPACED.findall(b" ".join(w))) // LETTERS_PER_WORD) for n, w in zip(counts, words, strict=True)]
+    return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+
+
+def least_ends(before: np.ndarray) -> np.ndarray:
+    """Where the shortest run with enough words ends, for each first sentence; past the last one if there is none."""
+    return np.searchsorted(before, before[:-1] + LEAST_WORDS)
+
+
 def run_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each run, and its first sentence times 4 plus its number of sentences.
+    """Hash of each run, and its first sentence times 4 plus its number of sentences, or plus 0 if it has more than three.
 
     Case and white space don't count.
     """
     words = [s.lower().split() for s in sentences(text)]
     hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(w)) for w in words), np.uint64, len(words))
-    counts = np.concatenate(([0], np.cumsum([len(w) for w in words], dtype=np.int64)))
+    before = words_before(text, words)
     keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-    for n in RUN_SENTENCES:
-        first = np.flatnonzero(counts[n:] - counts[:-n] >= LEAST_WORDS)
-        key = np.full(len(first), n, np.uint64)
-        for k in range(n):
-            key = mixed(key + hashes[first + k])
+
+    def add(first: np.ndarray, lengths: np.ndarray, code: int) -> None:
+        key = lengths.astype(np.uint64)
+        for k in range(lengths.max(initial=0)):
+            on = lengths > k
+            key[on] = mixed(key[on] + hashes[first[on] + k])
         keys.append(key)
-        places.append(first * 4 + n)
+        places.append(first * 4 + code)
+
+    for n in RUN_SENTENCES:
+        first = np.flatnonzero(before[n:] - before[:-n] >= LEAST_WORDS)
+        add(first, np.full(len(first), n), n)
+    lengths = least_ends(before) - np.arange(len(words))
+    first = np.flatnonzero((lengths > RUN_SENTENCES[-1]) & (lengths + np.arange(len(words)) <= len(words)))
+    add(first, lengths[first], 0)
     return np.concatenate(keys), np.concatenate(places)
 
 
+def covered(text: bytes, parts: list[bytes], places: list[int]) -> set[int]:
+    """Sentences in the runs at ``places``."""
+    ends = least_ends(words_before(text, [p.split() for p in parts])) if any(p % 4 == 0 for p in places) else None
+    return {k for p in places for k in range(p // 4, p // 4 + p % 4 if p % 4 else int(ends[p // 4]))}
+
+
 def _later(keys, owners, places):
     """Sort by key, document and place; say which rows aren't their key's first."""
     order = np.lexsort((places, owners, keys))
@@ -90,10 +121,8 @@ def with_sentences_removed(docs: DataFrame, id_column: str = "doc_id", text: str
     def kept(texts: pa.Array, runs: pa.Array) -> pa.Array:
         found = []
         for own, run in zip(text_bytes(texts), runs, strict=True):
-            parts, gone = sentences(own), set()
-            if run.is_valid:
-                for place in run.as_py():
-                    gone.update(range(place // 4, place // 4 + place % 4))
+            parts = sentences(own)
+            gone = covered(own, parts, run.as_py()) if run.is_valid else set()
             found.append((len(parts), len(gone), b"".join(p for k, p in enumerate(parts) if k not in gone).decode() if gone else own.decode()))
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
