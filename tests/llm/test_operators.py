@@ -199,3 +199,9 @@ def test_mixture(spark, docs):
     found = sampled_mixture(docs)
     assert {5, 6} <= {r.doc_id for r in found.collect()} and found.columns == [*docs.columns, "mixture"]
     assert sampled_mixture(docs.limit(0)).count() == 0
+
+
+def test_mixture_of_many_sources(spark):
+    rows = spark.createDataFrame([(k, "one two", "en", f"s{k}") for k in range(600)], "doc_id long, text string, lang string, source string")
+    found = sampled_mixture(rows, {"source": {f"s{k}": 1 / 600 for k in range(600)}}, kept=1.0)
+    assert found.count() == 600

@@ -15,11 +15,10 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_bytes
+from tidemark.llm.common import small_enough, text_bytes
 
 TOPICS = 8
 KEYWORD_LETTERS = 7
-MOST_CATEGORIES = {"source": 500, "lang": 50, "topic": TOPICS}
 EVENNESS = 0.7
 KEPT_TOKENS = 0.8
 
@@ -73,8 +72,8 @@ def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     ``targets`` maps source, lang or topic to the wanted share of tokens for each
     category; for a dimension without targets each category's wanted share is its
     present one to the power ``evenness``, which lifts small ones. The sample keeps
-    about the share ``kept`` of all tokens. Counts cover all documents. Beyond a
-    number of categories (``MOST_CATEGORIES``), the smallest share one cell.
+    about the share ``kept`` of all tokens. Counts cover all documents, and every
+    category is weighed on its own, however many there are.
 
     Adds a struct column with ``n_tokens``, ``topic``, ``weight`` (fitted over
     counted tokens of the cell) and ``probability``. Null categories form one of
@@ -90,12 +89,7 @@ def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     names = ["source", "lang", "topic"]
     rows = docs.withColumn("__facts", facts.asNondeterministic()("text"))
     category = {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")), "topic": F.col("__facts.topic")}
-    named = {n: category[n] for n in names}
-    if any(docs.select(n).distinct().count() > MOST_CATEGORIES[n] for n in names[:2]):
-        for n in names[:2]:
-            top = docs.groupBy(category[n].alias("name")).count().orderBy(F.desc("count"), "name").limit(MOST_CATEGORIES[n])
-            named[n] = F.when(category[n].isin([r["name"] for r in top.collect()]), category[n]).otherwise(F.lit("\0others"))
-    table = rows.groupBy(*(named[n].alias(n) for n in names)).agg(F.sum("__facts.n_tokens").alias("tokens")).where("tokens > 0").toPandas()
+    table = rows.groupBy(*(category[n].alias(n) for n in names)).agg(F.sum("__facts.n_tokens").alias("tokens")).where("tokens > 0").toPandas()
     if table.empty:
         weights = np.empty(0), np.empty(0)
     else:
@@ -112,9 +106,9 @@ def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     found = docs.sparkSession.createDataFrame(
         [(*row, float(w), float(p)) for row, w, p in zip(table[names].itertuples(index=False), *weights, strict=True)],
         "__source string, __lang string, __topic string, __weight double, __probability double")
-    on = [named[n] == F.col(f"__{n}") for n in names]
+    on = [category[n] == F.col(f"__{n}") for n in names]
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    return (rows.join(F.broadcast(found), on, "left")
+    return (rows.join(F.broadcast(found) if small_enough(found, 160) else found, on, "left")
             .where((F.col("__facts.n_tokens") == 0) | (chance < F.col("__probability")))
             .withColumn(into, F.struct("__facts.n_tokens", "__facts.topic", F.col("__weight").alias("weight"), F.col("__probability").alias("probability")))
             .select(*(c for c in docs.columns if c != into), into))
