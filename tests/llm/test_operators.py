@@ -192,6 +192,19 @@ def test_classifier_on_held_out_documents(spark):
     assert scored_documents(docs, labels.limit(0)).where("quality.keep").count() == len(rows)
 
 
+def test_documents_taken_for_good_are_kept_with_many_labels(spark):
+    """Made-up texts with words that make a fault more likely, so that scores lie close together."""
+    def made(k: int) -> tuple[str, int]:
+        rng = random.Random(k)
+        weak = [w for w in ("odd", "rough", "stale", "loud", "dim") if rng.random() < 0.2]
+        return " ".join(rng.choices(WORDS, k=60) + weak), int(rng.random() < (0, 0.03, 0.12, 0.3, 0.45, 0.5)[len(weak)])
+
+    rows = [(k, *made(k)) for k in range(2000)]
+    docs = spark.createDataFrame([(k, t, "en", "s") for k, t, _ in rows], "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(k, 1, bad) for k, _, bad in rows], "doc_id long, quality int, toxic int")
+    assert scored_documents(docs, labels).where("quality.keep != (quality.score >= 0.5)").count() == 0
+
+
 def test_mixture(spark, docs):
     cells = np.array([[a, b] for a in range(3) for b in range(2)])
     fit = raked(np.arange(1.0, 7), cells, [np.array([0.5, 0.3, 0.2]), np.array([0.6, 0.4])])

@@ -28,7 +28,7 @@ SURE = 0.97
 WORD_FEATURES = 4_000
 BEGINNING_BYTES = 5
 PAGE_FEATURES = 500
-GOOD_LOST = 0.005
+LEAST_SCORE = 0.5
 
 _LETTERS = bytes(c if c >= 128 or bytes([c]).isalpha() else 32 for c in range(256)).lower()
 _SYMBOLS = re.compile(rb"[!#-&*+<=>@^_|~]{2,}")
@@ -117,12 +117,11 @@ def fitted(samples: list[np.ndarray], good: np.ndarray, n_features: int, most_fe
 
 @dataclass
 class Classifier:
-    """Both views, the weights that combine their log-odds, and the least score to keep a document."""
+    """Both views, and the weights that combine their log-odds."""
 
     content: View
     page: View
     combination: np.ndarray
-    threshold: float = 0.5
 
     def combined(self, logits: np.ndarray) -> np.ndarray:
         """Probability that a document is good by both views, given their log-odds."""
@@ -169,12 +168,8 @@ def co_trained(rows: Iterable[tuple[bytes, str | None, str | None, bool | None]]
                         taught[1 - v].setdefault(k, bool(chances[k] > 0.5))
     good = np.array([bool(labels[k]) for k in held], float)
     combination = _combined(logits.T[held].reshape(-1, 2), good)
-    model = Classifier(*(View({f: float(weights[j]) for f, j in view.numbers.items() if weights[j]}, intercept)
-                         for view, (weights, intercept) in zip(views, models, strict=True)), combination)
-    kept = model.combined(logits.T[held].reshape(-1, 2))[good > 0]
-    if len(kept) >= 1 / GOOD_LOST:
-        model.threshold = max(0.5, float(np.quantile(kept, GOOD_LOST)))
-    return model
+    return Classifier(*(View({f: float(weights[j]) for f, j in view.numbers.items() if weights[j]}, intercept)
+                        for view, (weights, intercept) in zip(views, models, strict=True)), combination)
 
 
 def training_rows(docs: DataFrame, labels: DataFrame, labelled: int = LABELLED_ROWS, unlabelled: int = UNLABELLED_ROWS) -> Iterator[tuple]:
@@ -199,8 +194,8 @@ def scored_documents(docs: DataFrame, labels: DataFrame, into: str = "quality")
     ``docs`` has doc_id, text, lang and source; ``labels`` doc_id, quality and
     toxic. The classifiers are fitted on the bounded sample of ``training_rows``
     and score every document over its whole text. A null text is scored as an
-    empty one. ``keep`` says that the score is at least 0.5 and above that of the
-    worst in 200 good documents held out; without labels every document is kept.
+    empty one. ``keep`` says that the score is at least 0.5, however many labels
+    there are; without labels every document is kept.
     """
     model = docs.sparkSession.sparkContext.broadcast(co_trained(training_rows(docs, labels)))
 
@@ -208,7 +203,7 @@ def scored_documents(docs: DataFrame, labels: DataFrame, into: str = "quality")
     def scores(texts: pa.Array, langs: pa.Array, sources: pa.Array) -> pa.Array:
         found = [model.value.score(*row) for row in zip(text_bytes(texts), langs.to_pylist(), sources.to_pylist(), strict=True)]
         columns = np.array(found).reshape(-1, 3)
-        return pa.StructArray.from_arrays([*(pa.array(c) for c in columns.T.copy()), pa.array(columns[:, 2] >= model.value.threshold)],
+        return pa.StructArray.from_arrays([*(pa.array(c) for c in columns.T.copy()), pa.array(columns[:, 2] >= LEAST_SCORE)],
                                           ["content_score", "page_score", "score", "keep"])
 
     return docs.withColumn(into, scores.asNondeterministic()("text", "lang", "source"))
