@@ -796,7 +796,7 @@ def forecast_slices(spark: SparkSession, base_dir: str, settings: Settings = DEF
     root = store_root(spark)
     for name, view in (("org_forecast", fx.ORG_VIEW), ("account_forecast", fx.ACCOUNT_VIEW)):
         publish(_slice_rows(r, view), root, name, cluster_by=SLICE_LAYOUT)
-    return _slice_counts(spark)
+    return _slice_counts(spark, root)
 
 
 GROUP_FORECAST_COLUMNS = (
@@ -904,18 +904,18 @@ def _steps_projection(r: Refresh) -> list[Step]:
     ]
 
 
-def _slice_counts(spark: SparkSession) -> DataFrame:
-    root = store_root(spark)
+def _slice_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the org and account tables stored below ``root``."""
     parts = [read_published(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
              .select(F.lit(name).alias("slice"), "rows") for name in ("org_forecast", "account_forecast")]
     return shape(parts[0].unionByName(parts[1]), "slice string, rows bigint")
 
 
-def _steps_forecast(r: Refresh) -> list[Step]:
+def _steps_forecast(r: Refresh, root: str) -> list[Step]:
     return [
         Step("org_forecast", lambda: _slice_rows(r, fx.ORG_VIEW), cluster_by=SLICE_LAYOUT),
         Step("account_forecast", lambda: _slice_rows(r, fx.ACCOUNT_VIEW), cluster_by=SLICE_LAYOUT),
-        Step("forecast_slices", lambda: _slice_counts(r.spark)),
+        Step("forecast_slices", lambda: _slice_counts(r.spark, root)),
     ]
 
 
@@ -963,8 +963,8 @@ def _increments_stage(r: Refresh) -> Step:
 def _run(spark: SparkSession, base_dir: str, settings: Settings, refresh: Refresh | None,
          build_steps, name: str) -> DataFrame:
     r = _r(spark, base_dir, settings, refresh)
-    steps = build_steps(r)
-    out = run_steps(spark, store_root(spark), run_key(name, base_dir, settings), steps)
+    root, key = store_root(spark), run_key(name, base_dir, settings)
+    out = run_steps(spark, root, key, build_steps(r, run_root(root, key)))
     return shape(out.where(~F.col("output").startswith("_stage")), "output string, rows bigint")
 
 
@@ -981,7 +981,7 @@ def use_case_refresh(spark: SparkSession, base_dir: str, settings: Settings = DE
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh enriched open use cases per owner: blockers, changes, notes,
     risk and hygiene rules and approvals."""
-    def steps(r: Refresh) -> list[Step]:
+    def steps(r: Refresh, root: str) -> list[Step]:
         return _steps_use_cases(r) + [Step("use_case_detail", lambda: _detail(r), cluster_by=["use_case_id"])]
     return _run(spark, base_dir, settings, refresh, steps, "use_case_refresh")
 
@@ -989,7 +989,7 @@ def use_case_refresh(spark: SparkSession, base_dir: str, settings: Settings = DE
 def projection_refresh(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh ramp projections and their account and owner roll-ups."""
-    def steps(r: Refresh) -> list[Step]:
+    def steps(r: Refresh, root: str) -> list[Step]:
         return [_increments_stage(r)] + _steps_projection(r)
     return _run(spark, base_dir, settings, refresh, steps, "projection_refresh")
 
@@ -997,15 +997,15 @@ def projection_refresh(spark: SparkSession, base_dir: str, settings: Settings =
 def forecast_refresh(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh the quarterly forecast waterfall and store the org and account tables."""
-    def steps(r: Refresh) -> list[Step]:
-        return [_increments_stage(r)] + _steps_forecast(r)
+    def steps(r: Refresh, root: str) -> list[Step]:
+        return [_increments_stage(r)] + _steps_forecast(r, root)
     return _run(spark, base_dir, settings, refresh, steps, "forecast_refresh")
 
 
 def use_case_report_refresh(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh the wide use-case table with quarter and month columns and approvals."""
-    def steps(r: Refresh) -> list[Step]:
+    def steps(r: Refresh, root: str) -> list[Step]:
         return [_increments_stage(r)] + _steps_report(r)
     return _run(spark, base_dir, settings, refresh, steps, "use_case_report_refresh")
 
@@ -1013,7 +1013,7 @@ def use_case_report_refresh(spark: SparkSession, base_dir: str, settings: Settin
 def kpi_refresh(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh the KPI tables, stored clustered by scope and quarter keys."""
-    def steps(r: Refresh) -> list[Step]:
+    def steps(r: Refresh, root: str) -> list[Step]:
         return [_usage_stage(r)] + _steps_kpis(r)
     return _run(spark, base_dir, settings, refresh, steps, "kpi_refresh")
 
@@ -1022,8 +1022,8 @@ def full_refresh(spark: SparkSession, base_dir: str, settings: Settings = DEFAUL
         refresh: Refresh | None = None) -> DataFrame:
     """Refresh every stored output of the scope in dependency order; a rerun
     with the same parameters resumes, skipping outputs already completed."""
-    def steps(r: Refresh) -> list[Step]:
+    def steps(r: Refresh, root: str) -> list[Step]:
         return ([_usage_stage(r)] + _steps_reference(r) + _steps_use_cases(r)
-                + [_increments_stage(r)] + _steps_projection(r) + _steps_forecast(r)
+                + [_increments_stage(r)] + _steps_projection(r) + _steps_forecast(r, root)
                 + _steps_report(r)[:2] + _steps_kpis(r))
     return _run(spark, base_dir, settings, refresh, steps, "full_refresh")
