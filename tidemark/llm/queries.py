@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.benchmark_overlap import with_overlap
+from tidemark.llm.collocations import collocations
 from tidemark.llm.common import checkpoint_folder, read_table, with_unique_ids
 from tidemark.llm.page_wrappers import with_main_text
 from tidemark.llm.quality_filter import scored_documents
@@ -83,3 +84,8 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Main text of every page."""
     return with_main_text(read_table(spark, base_dir, "pages"), into="text").select(
         "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations(read_table(spark, base_dir, "documents"))
