@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tidemark.llm.benchmark_overlap import with_overlap
 from tidemark.llm.collocations import collocations
 from tidemark.llm.common import checkpoint_folder, read_table, with_unique_ids
+from tidemark.llm.neural_lm import language_scores
 from tidemark.llm.page_wrappers import with_main_text
 from tidemark.llm.quality_filter import scored_documents
 from tidemark.llm.sentence_dedup import with_sentences_removed
@@ -89,3 +90,9 @@ def page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
 def phrase_collocations(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return collocations(read_table(spark, base_dir, "documents"))
+
+
+def text_likelihoods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Log probability of every document by a neural model and by word frequency, both learned from four fifths of them."""
+    fold = F.crc32(F.coalesce(F.col("doc_id").cast("string"), F.lit("")).cast("binary")) % 5
+    return language_scores(read_table(spark, base_dir, "documents"), held_out=fold == 1)
