@@ -32,7 +32,7 @@ def plain(rows):
     return {k: (len(t), sum(counts[w] > 0 for w in t), n, sum(math.log10((counts[w] + 0.5) / (n + 0.5 * (v + 1))) for w in t)) for k, t in tokens.items()}
 
 
-@pytest.mark.parametrize("carried, own", [(1000, 50), (20, 10), (5, 20)])
+@pytest.mark.parametrize("carried, own", [(100_000, 50), (100, 10), (5, 20)])
 def test_counts_and_gain_on_held_out_texts(spark, carried, own):
     rows = [*made_up(), (1000, None, False), (1001, "", True), (1002, "Ünseen words\x1cÄ only", True), (1003, "x1x " * 60_000, True)]
     docs = spark.createDataFrame(rows, SCHEMA).repartition(3).selectExpr("*", "1 AS key", "2 AS c", "3 AS id")

@@ -33,7 +33,7 @@ from tidemark.llm.common import materialized, text_bytes, with_unique_ids
 
 OWN_CLASSES = 767
 ENDINGS = 256
-CARRIED_WORDS = 1 << 16
+CARRIED_WORDS = 1 << 19  # at most
 SIZE = 24  # of the vectors
 BATCH = 512
 NOISE = 32
@@ -268,8 +268,12 @@ def trained(docs: DataFrame, vocabulary: Vocabulary, texts: int) -> Model:
 
 
 def _vocabulary(counts: DataFrame, carried: int, own: int) -> Vocabulary:
-    """Carry the most frequent words, and sum up the rest by ending."""
-    most = counts.orderBy(F.desc("c"), "key").limit(carried).toPandas()
+    """Carry the most frequent words, and sum up the rest by ending.
+
+    These are the words that make up more than one in ``carried`` tokens; there can't be more of them than that.
+    """
+    total = counts.agg(F.coalesce(F.sum("c"), F.lit(0))).first()[0]
+    most = counts.where(F.col("c") * carried > total).toPandas().sort_values(["c", "key"], ascending=[False, True], ignore_index=True)
     tokens, words = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for row in counts.groupBy("ending").agg(F.sum("c").alias("tokens"), F.count("*").alias("words")).collect():
         tokens[row.ending], words[row.ending] = row.tokens, row.words
