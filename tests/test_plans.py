@@ -13,7 +13,8 @@ from tidemark import jobs
 
 STORING = {"forecast_slices", "kpi_clustered_write", "daily_usage_ingest", "usage_stream_upsert",
            "reference_data_refresh", "use_case_refresh", "projection_refresh", "forecast_refresh",
-           "use_case_report_refresh", "kpi_refresh", "full_refresh", "org_path_rebuild"}
+           "use_case_report_refresh", "kpi_refresh", "full_refresh", "org_path_rebuild",
+           "forecast_reconciliation", "usage_restatements"}
 NAMES = sorted(n for n, f in inspect.getmembers(jobs, inspect.isfunction)
                if f.__module__ == "tidemark.jobs" and not n.startswith("_") and n not in STORING)
 

@@ -7,7 +7,7 @@ returns a DataFrame with a fixed, documented schema; nothing is collected.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +21,12 @@ from tidemark.plans import growth as gr
 from tidemark.plans import hierarchy as hi
 from tidemark.plans import kpis as kp
 from tidemark.plans import model as md
+from tidemark.plans import reconciliation as rc
 from tidemark.plans import reference_data as rd
 from tidemark.plans import report as rp
+from tidemark.plans import restatements as rs
 from tidemark.plans import use_cases as uc
+from tidemark.plans import viewer as vw
 from tidemark.plans.refresh import Step, run_key, run_root, run_steps
 from tidemark.session import store_root
 from tidemark.sources import ingest as ing
@@ -260,6 +263,49 @@ def forecast_waterfall(spark: SparkSession, base_dir: str, settings: Settings =
     return shape(_r(spark, base_dir, settings, refresh).waterfall, cols)
 
 
+VIEWER_COLUMNS = (
+    "view string, owner_id bigint, owner_name string, level_label string, lead_1_name string, lead_1_email string, "
+    "lead_2_name string, lead_2_email string, lead_3_name string, lead_3_email string, unit string, region_1 string, "
+    "region_2 string, region_3 string, account_id bigint, account_name string, fiscal_year int, quarter int, "
+    "quarter_label string, days_left int, is_closed boolean, is_current boolean, actuals decimal(38,2), "
+    "target decimal(18,2), settled_call decimal(38,2), settled_directs decimal(38,2), model_forecast decimal(38,2), "
+    "weighted_projection decimal(38,2), increment decimal(38,2), green_weighted decimal(38,4), "
+    "yellow_weighted decimal(38,4), red_weighted decimal(38,4), unknown_weighted decimal(38,4), "
+    "weighted_open decimal(38,4), prev decimal(38,2), base decimal(38,2), base_caption string, flat_t7d decimal(38,2), "
+    "flat_t28d decimal(38,2), best decimal(38,4), worst decimal(38,4), gap_call decimal(38,4), gap_best decimal(38,4), "
+    "gap_worst decimal(38,4), call_att double, call_qoq double, label_call string, label_directs string, "
+    "label_best string, label_worst string, label_flat_t7d string, label_flat_t28d string, label_weighted string, "
+    "label_model string")
+
+
+def viewer_forecast(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None, viewer: str = "ann@example.com") -> DataFrame:
+    """The waterfall of one viewer and everyone below them, with names, leads, regions and weighted open value."""
+    r = _r(spark, base_dir, settings, refresh)
+    seen = rd.active_owners(r.t.owners, settings.scope, viewer)
+    return shape(vw.viewer_forecast(r.waterfall, seen, r.t.accounts, r.quarters, viewer, settings.scenario), VIEWER_COLUMNS)
+
+
+def forecast_movement(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None) -> DataFrame:
+    """Calls, model forecasts and targets of the two newest snapshots side by side."""
+    r = _r(spark, base_dir, settings, refresh)
+    out = rc.forecast_movement(r.t.forecast_calls, r.t.targets, r.t.accounts, r.owners_active, settings.scope, settings.fy_start_month)
+    return shape(out, "owner_id bigint, fiscal_year int, quarter int, measure string, prev_value decimal(38,2), "
+                      "cur_value decimal(38,2), change decimal(38,2), change_pct double")
+
+
+def forecast_reconciliation(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None) -> DataFrame:
+    """Amounts that reach no active owner, per source and quarter; their records are stored, so that they can be mended."""
+    r = _r(spark, base_dir, settings, refresh)
+    records = rc.forecast_records(r.t.quarter_usage, r.t.targets, r.t.forecast_calls, r.t.use_cases, r.owners_active,
+                                  settings.scope, settings.fy_start_month)
+    publish(records.where("not reached").drop("reached"), store_root(spark), "forecast_unreached")
+    return shape(rc.unreached_totals(records), "source string, fiscal_year int, quarter int, records bigint, amount decimal(38,2), "
+                                               "unreached_records bigint, unreached_amount decimal(38,2)")
+
+
 def gap_bridge(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Six labelled gaps per owner row for a bridge chart."""
@@ -652,12 +698,8 @@ def kpi_clustered_write(spark: SparkSession, base_dir: str, settings: Settings =
     stored copy against its input, and count stored rows per (region_2, quarter)."""
     source = product_penetration(spark, base_dir, settings, refresh)
     root = store_root(spark)
-    publish(source, root, "product_penetration", cluster_by=["region_2", "quarter"])
-    stored = read_published(spark, root, "product_penetration")
-    keys = ["region_2", "quarter"]
-    expected, got = row_counts(source, keys), row_counts(stored, keys)
-    if not (expected.exceptAll(got).isEmpty() and got.exceptAll(expected).isEmpty()):
-        raise RuntimeError("stored product_penetration differs from its input")
+    publish(source, root, "product_penetration", cluster_by=["region_2", "quarter"], verify=True)
+    got = row_counts(read_published(spark, root, "product_penetration"), ["region_2", "quarter"])
     return shape(got, "region_2 string, quarter string, rows bigint")
 
 
@@ -672,6 +714,19 @@ def monthly_account_usage(spark: SparkSession, base_dir: str, settings: Settings
                  "region_3 string, owner_name string, amount decimal(38,2), days bigint")
 
 
+BOOKS_CLOSED = datetime(2026, 8, 2, tzinfo=timezone.utc)
+
+
+def usage_restatements(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None, cutoff: datetime = BOOKS_CLOSED) -> DataFrame:
+    """Apply usage that was loaded from ``cutoff`` on to the stored monthly table, and list the closed months it changed."""
+    r = _r(spark, base_dir, settings, refresh)
+    root = run_root(store_root(spark), run_key("usage_restatements", base_dir, settings, cutoff))
+    return shape(rs.late_usage_report(r.t.daily_usage, r.t.accounts, root, cutoff, settings.fy_start_month),
+                 "account_id bigint, month_start date, amount_before decimal(38,2), amount_after decimal(38,2), "
+                 "change decimal(38,2), days_before bigint, days_after bigint")
+
+
 def yoy_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Current against previous fiscal year per region and account owner."""

@@ -48,6 +48,22 @@ def latest_snapshot(df: DataFrame, date_col: str = "snapshot_date", scope=None)
     return rows.where(F.col(date_col) == newest(rows, date_col))
 
 
+def before_latest(df: DataFrame, date_col: str = "snapshot_date", scope=None) -> DataFrame:
+    """Rows older than the newest snapshot: ``latest_snapshot`` of them is the one
+    before it, and has no rows where there is a single snapshot."""
+    rows = df if scope is None else scoped(df, scope)
+    return rows.where(F.col(date_col) < newest(rows, date_col))
+
+
+def snapshot_join(latest: DataFrame, previous: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Pair each key's value of two snapshots as ``cur_<value>`` and ``prev_<value>``;
+    NULL where a snapshot has none. Both are summed in one aggregate, without a join."""
+    sides = [df.select(*keys, F.lit(side).alias("_side"), F.col(value).alias("_value"))
+             for side, df in (("cur", latest), ("prev", previous))]
+    return sides[0].unionByName(sides[1]).where(F.col("_value").isNotNull()).groupBy(*keys).agg(
+        *[F.sum(F.when(F.col("_side") == side, F.col("_value"))).alias(f"{side}_{value}") for side in ("prev", "cur")])
+
+
 def left_join(left: DataFrame, right: DataFrame, on: Sequence[str], defaults: dict | None = None) -> DataFrame:
     """Optional enrichment: left join, with defaults for the right side's columns on misses."""
     out = left.join(right, list(on), "left")
@@ -92,7 +108,7 @@ def explode_children(df: DataFrame, array_col: str, alias: str) -> DataFrame:
 
 
 def hierarchy_join(facts: DataFrame, people: DataFrame, path_col: str = "path",
-                   email_col: str = "email") -> DataFrame:
+                   email_col: str = "email", match: str = "token") -> DataFrame:
     """Pair each fact row with every person listed in its path.
 
     The person's lower-cased e-mail is compared with each trimmed, lower-cased
@@ -100,12 +116,45 @@ def hierarchy_join(facts: DataFrame, people: DataFrame, path_col: str = "path",
     the exploded tokens: whole tokens only, so 'ann@x' never matches 'joann@x'.
     A lead high in the tree matches many rows; callers aggregate facts per
     distinct path first, and adaptive execution splits skewed join partitions.
+
+    With ``match="like"`` an e-mail also matches as a part of a token, so 'ann@x'
+    matches 'joann@x' (see ``_substring_join``).
     """
+    if match == "like":
+        return _substring_join(facts, people, path_col, email_col)
     exploded = facts.withColumn("_token", F.explode(path_tokens(F.col(path_col))))
     keyed = people.withColumn("_token", F.lower(F.col(email_col)))
     return exploded.join(keyed, "_token").drop("_token")
 
 
+def _substring_join(facts: DataFrame, people: DataFrame, path_col: str, email_col: str) -> DataFrame:
+    """Pair facts with the people whose e-mail occurs anywhere in a token of their path.
+
+    An e-mail that occurs in a token is the beginning of one of the token's
+    suffixes. So each distinct path is exploded into its tokens' suffixes, which are
+    joined with the e-mails on as many first letters as the shortest e-mail has, and
+    then compared in full. Empty e-mails match nothing.
+    """
+    emails = people.where(F.length(email_col) > 0).select(F.lower(F.col(email_col)).alias("_email")).distinct()
+    width = scalar(emails.agg(F.coalesce(F.min(F.length("_email")), F.lit(1))))
+    tokens = facts.select(F.col(path_col).alias("_path")).distinct().select("_path", F.explode(path_tokens(F.col("_path"))).alias("_token"))
+    suffixes = tokens.where(F.length("_token") > 0).select("_path", F.explode(F.transform(
+        F.sequence(F.lit(1), F.length("_token")), lambda k: F.substr("_token", k))).alias("_suffix"))
+    found = suffixes.withColumn("_key", F.substr("_suffix", F.lit(1), width)).join(
+        emails.withColumn("_key", F.substr("_email", F.lit(1), width)), "_key").where(F.startswith("_suffix", "_email"))
+    keyed = people.withColumn("_email", F.lower(F.col(email_col)))
+    pairs = found.select("_path", "_email").distinct().join(keyed, "_email").drop("_email")
+    return facts.withColumn("_own", F.col(path_col)).join(pairs, F.col("_own") == F.col("_path")).drop("_path", "_own")
+
+
+def with_reached(facts: DataFrame, people: DataFrame, path_col: str = "path", email_col: str = "email") -> DataFrame:
+    """Add ``reached``: whether the path of a row lists any of the people. Each row
+    stays one row, however many of them it lists; a NULL path reaches nobody."""
+    paths = facts.select(F.col(path_col).alias("_path")).distinct()
+    hit = hierarchy_join(paths, people.select(F.col(email_col).alias("_person")), "_path", "_person").select("_path").distinct()
+    return facts.join(hit, F.col(path_col) == F.col("_path"), "left").withColumn("reached", F.col("_path").isNotNull()).drop("_path")
+
+
 def viewer_filter(df: DataFrame, path_col: str, viewer: str) -> DataFrame:
     """Rows whose path lists the viewer as a whole token; an empty viewer keeps all."""
     if not viewer:

@@ -257,7 +257,8 @@ def forecast_base(owner_rr: DataFrame, account_rr: DataFrame, account_proj: Data
     cond = [F.col(f"r.{k}") == F.col(f"p.{k}") for k in keys] + \
         [F.col("r.account_id").eqNullSafe(F.col("p.account_id"))]
     out = rr.join(p, cond, "left").select(
-        "r.*", *[F.col(f"p.{c}") for c in _PROJ], F.col("p.is_closed"), F.col("p.is_current"))
+        "r.*", *[F.col(f"p.{c}") for c in _PROJ], F.col("p.is_closed"), F.col("p.is_current"),
+        F.col("p.owner_id").isNotNull().alias("has_open_cases"))
     out = out.withColumns({
         **{c: F.coalesce(c, _zero()) for c in _PROJ},
         "is_closed": F.coalesce("is_closed", F.lit(False)),

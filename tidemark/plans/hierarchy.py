@@ -5,43 +5,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-
-def _cut_lineage(df: DataFrame, step: int) -> DataFrame:
-    """Checkpoint every few rounds when the cluster names a checkpoint folder."""
-    sc = df.sparkSession.sparkContext
-    if step % 4 == 3 and sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+from tidemark.session import checkpointed
 
 
 def rebuild_paths(owners: DataFrame) -> DataFrame:
-    """Walk each owner's manager links to the top.
+    """Walk each owner's manager links to the top, by pointer doubling.
 
-    Every round joins the open walks with the owners on the next manager id and
-    appends that manager's e-mail. A walk ends at a NULL manager, at a manager
-    id that matches no owner, or when an owner would repeat (a cycle). The loop
-    runs once per hierarchy level; each round is a distributed join, and only
-    the emptiness of the open walks is checked on the driver.
+    An owner's walk holds the people met so far and whom it goes on with. Each round
+    appends the walk of that person, so the known part doubles and the rounds grow
+    with the logarithm of the depth. A walk ends at a NULL manager, at a manager id
+    that matches no owner, or before a person it already holds (a cycle).
     """
-    people = owners.select("owner_id", "manager_id", "email")
-    managers = people.select(F.col("owner_id").alias("_mid"), F.col("manager_id").alias("_mnext"),
-                             F.col("email").alias("_memail"))
-    walks = people.select("owner_id", F.array("email").alias("chain"),
-                          F.array("owner_id").alias("_seen"), F.col("manager_id").alias("_next"))
-    finished = walks.where(F.col("_next").isNull()).select("owner_id", "chain")
-    open_walks = walks.where(F.col("_next").isNotNull())
-    step = 0
-    while not open_walks.isEmpty():
-        stepped = open_walks.join(managers, open_walks["_next"] == managers["_mid"], "left")
-        stops = F.col("_mid").isNull() | F.array_contains("_seen", F.col("_mid"))
-        finished = finished.unionByName(stepped.where(stops).select("owner_id", "chain"))
-        grown = stepped.where(~stops).select(
-            "owner_id", F.concat("chain", F.array("_memail")).alias("chain"),
-            F.concat("_seen", F.array("_mid")).alias("_seen"), F.col("_mnext").alias("_next"))
-        finished = finished.unionByName(grown.where(F.col("_next").isNull()).select("owner_id", "chain"))
-        open_walks = _cut_lineage(grown.where(F.col("_next").isNotNull()), step)
-        step += 1
-    return finished
+    walks = checkpointed(owners.select("owner_id", F.array("email").alias("chain"), F.array("owner_id").alias("seen"),
+                                       F.col("manager_id").alias("next")))
+    while not walks.where(F.col("next").isNotNull()).isEmpty():
+        ahead = walks.select(F.col("owner_id").alias("next"), F.col("chain").alias("_chain"), F.col("seen").alias("_seen"),
+                             F.col("next").alias("_next"))
+        again = F.col("_again")  # the first person ahead whom the walk already holds
+        joined = walks.where(F.col("next").isNotNull()).join(ahead, "next", "left").withColumn(
+            "_again", F.get(F.filter("_seen", lambda p: F.array_contains("seen", p)), F.lit(0)))
+        length = F.when(again.isNull(), F.size("_seen")).otherwise((F.array_position("_seen", again) - 1).cast("int"))
+        known = F.col("_seen").isNotNull()
+        longer = joined.select(
+            "owner_id",
+            *[F.when(known, F.concat(c, F.slice(f"_{c}", F.lit(1), length))).otherwise(F.col(c)).alias(c) for c in ("chain", "seen")],
+            F.when(again.isNull(), F.col("_next")).alias("next"))
+        walks = checkpointed(walks.where(F.col("next").isNull()).unionByName(longer))
+    return walks.select("owner_id", "chain")
 
 
 def org_path_check(owners: DataFrame) -> DataFrame:

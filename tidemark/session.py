@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution re-plans joins and coalesces
 # shuffle partitions at run time from measured sizes, and splits skewed join
@@ -50,3 +50,12 @@ def store_root(spark: SparkSession) -> str:
     if not root:
         root = conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidemark"
     return root
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and cut its lineage, in the checkpoint folder that all
+    executors share or, if there is none, in one below the store."""
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{store_root(spark)}/checkpoints")
+    return df.checkpoint()
