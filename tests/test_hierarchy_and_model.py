@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 from pyspark.sql import functions as F
 
+from tidemark import jobs
 from tidemark.plans import hierarchy as hi
 from tidemark.plans import model as md
 from tidemark.sources.ingest import clean_usage
@@ -44,30 +45,61 @@ def test_org_paths_match_brute_force(spark):
 
 def test_trend_fit_recovers_a_line(spark):
     u = date(2026, 9, 13)
-    rows = [(1, u - timedelta(days=k), D(str(100 - 2 * k))) for k in range(90)]
-    rows += [(2, u - timedelta(days=k), D("5")) for k in range(0, 90, 2)]   # sparse: zeros between
+    rows = [(1, u - timedelta(days=k), D(str(100 - 2 * k))) for k in range(40)]
+    rows += [(2, u, D("5")), (3, u + timedelta(days=1), D("9"))]   # a single day; a day after the newest one
     usage = spark.createDataFrame(rows, "account_id long, usage_date date, amount decimal(18,2)")
-    newest = F.lit(u)
-    fit = {r.account_id: r for r in md.fit_trend(usage, newest, 90).collect()}
-    assert abs(fit[1].slope - 2.0) < 1e-9 and abs(fit[1].intercept - 100.0) < 1e-9
-    assert abs(fit[2].intercept + fit[2].slope * -44.5 - 2.5) < 1e-6   # mean of alternating 5 and 0
+    fit = {r.account_id: r for r in md.fit_trend(usage, F.lit(u), steadiness=0).collect()}
+    assert abs(fit[1].slope - 2.0) < 1e-6 and abs(fit[1].intercept - 100.0) < 1e-6
+    assert (fit[2].slope, round(fit[2].intercept, 9)) == (0.0, 5.0) and set(fit) == {1, 2}
+    steady = {r.account_id: r for r in md.fit_trend(usage, F.lit(u)).collect()}
+    assert 0 < steady[1].slope < 1 and steady[1].intercept < 100
 
 
-def test_model_beats_zero_forecast_on_held_out_days(spark):
-    """Train with the data up to a cutoff, forecast the rest of that quarter and
-    compare with what the accounts actually consumed."""
-    usage = clean_usage(read_table(spark, sf_dir("sf0.01"), "daily_usage"))
-    cutoff = date(2026, 6, 30)
+def test_weight_sums_match_a_loop(spark):
+    ratio = 0.5 ** (1 / 60)
+    found = spark.range(1, 700, 99).select("id", *md.weight_sums(F.col("id"), ratio)).collect()
+    for n, *sums in map(tuple, found):
+        want = [sum(k ** power * ratio ** k for k in range(n)) for power in range(3)]
+        assert all(abs(a - b) <= 1e-6 * (1 + b) for a, b in zip(sums, want, strict=True)), n
+
+
+def test_model_beats_recent_average_on_a_held_out_quarter(spark):
+    """Train with the data up to a quarter's start, forecast the quarter, and compare
+    with what the accounts consumed and with their average of the 90 days before."""
+    usage = clean_usage(read_table(spark, sf_dir("sf0.1"), "daily_usage"))
+    cutoff = date(2026, 4, 30)
     train = usage.where(F.col("usage_date") <= cutoff)
-    newest = F.lit(cutoff)
-    pred = md.forecast_quarters(train, md.fit_trend(train, newest, 90), newest) \
-        .where("fiscal_year = 2027 and quarter = 2")
+    pred = md.forecast_quarters(train, md.fit_trend(train, F.lit(cutoff)), F.lit(cutoff)).where("fiscal_year = 2027 and quarter = 2")
+    recent = train.where(F.datediff(F.lit(cutoff), "usage_date") < 90).groupBy("account_id").agg((F.sum("amount").cast("double") * 92 / 90).alias("recent"))
     actual = usage.where((F.col("usage_date") > cutoff) & (F.col("usage_date") <= date(2026, 7, 31))) \
         .groupBy("account_id").agg(F.sum("amount").cast("double").alias("actual"))
-    joined = pred.join(actual, "account_id", "left").fillna(0.0, subset=["actual"]).collect()
-    model_err = sum(abs(r.predicted_remaining - r.actual) for r in joined)
-    zero_err = sum(abs(r.actual) for r in joined)
-    assert len(joined) > 0 and model_err < zero_err
+    rows = pred.join(actual, "account_id", "left").join(recent, "account_id", "left").fillna(0.0, subset=["actual", "recent"]).collect()
+    total = sum(r.actual for r in rows)
+    error = sum(abs(r.forecast - r.actual) for r in rows) / total
+    assert error < 0.15 and error < sum(abs(r.recent - r.actual) for r in rows) / total
+
+
+def test_trained_forecast_in_the_waterfall(spark, sf001):
+    base, found = jobs.forecast_base(spark, sf001), jobs.trained_forecast_waterfall(spark, sf001)
+    rows, predicted = found.collect(), jobs.usage_forecast_model(spark, sf001)
+    assert len(rows) == base.count()
+    by_account = {(r.account_id, r.fiscal_year, r.quarter): round(r.forecast, 2) for r in predicted.collect()}
+    state = {(r.fiscal_year, r.quarter): (r.is_closed, r.is_current) for r in jobs.fiscal_quarters(spark, sf001).collect()}
+    trained = 0
+    for r in rows:
+        assert (r.is_closed, r.is_current) == state[r.fiscal_year, r.quarter]
+        if (want := by_account.get((r.account_id, r.fiscal_year, r.quarter))) is not None:
+            assert abs(float(r.model_forecast) - want) < 0.011
+            trained += 1
+        elif (r.fiscal_year, r.quarter) not in {(y, q) for _, y, q in by_account}:
+            assert r.model_forecast == r.supplied_forecast and r.model_shift == 0
+    assert trained > 0
+    flags = {(r.view, r.owner_id, r.account_id, r.fiscal_year, r.quarter): (r.is_closed, r.is_current) for r in base.collect()}
+    scenario = {(r.view, r.owner_id, r.account_id, r.fiscal_year, r.quarter): (r.base, r.flat_t7d, r.best, r.worst) for r in jobs.scenario_projection(spark, sf001).collect()}
+    for r in rows:
+        key = r.view, r.owner_id, r.account_id, r.fiscal_year, r.quarter
+        if flags[key] == (r.is_closed, r.is_current):
+            assert scenario[key] == (r.base, r.flat_t7d, r.best, r.worst)
 
 
 def test_floored_line_sum_matches_loop(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -11,10 +11,11 @@ from tidemark.plans.forecast import _label
 from tidemark.plans.model import fit_trend
 
 
-def test_quiet_account_has_a_flat_trend(spark):
-    rows = spark.createDataFrame([(1, date(2026, 9, 1), 10.0), (2, date(2026, 3, 1), 10.0)], "account_id long, usage_date date, amount double")
-    found = {r.account_id: r for r in fit_trend(rows, F.lit(date(2026, 9, 2))).collect()}
-    assert (found[2].slope, found[2].intercept) == (0.0, 0.0) and found[1].intercept > 0
+def test_account_between_two_large_days_keeps_a_forecast(spark):
+    last = date(2026, 9, 2)
+    rows = [(1, last - timedelta(days=k), 100.0) for k in (95, 195, 295, 395)]
+    usage = spark.createDataFrame(rows, "account_id long, usage_date date, amount double")
+    assert fit_trend(usage, F.lit(last)).first().intercept > 0.2
 
 
 def test_shares_are_rounded_once(spark):

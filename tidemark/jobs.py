@@ -306,6 +306,23 @@ def forecast_reconciliation(spark: SparkSession, base_dir: str, settings: Settin
                                                "unreached_records bigint, unreached_amount decimal(38,2)")
 
 
+def trained_forecast_waterfall(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
+        refresh: Refresh | None = None) -> DataFrame:
+    """The waterfall with the trained consumption forecast and every quarter's true calendar state."""
+    r = _r(spark, base_dir, settings, refresh)
+    predicted = md.as_model_forecast(r.trained_forecast, r.quarters)
+    base = fx.with_trained_model(r.forecast_base, predicted, r.t.accounts, r.owners_active)
+    out = fx.variance_columns(fx.scenario_projection(base, settings.scenario))
+    return shape(out, FORECAST_KEY_COLUMNS.replace("account_id bigint", "account_id bigint, account_name string")
+                 + ", is_closed boolean, is_current boolean, actuals decimal(38,2), target decimal(18,2), "
+                 "settled_call decimal(38,2), settled_directs decimal(38,2), weighted_projection decimal(38,2), "
+                 "model_forecast decimal(38,2), supplied_forecast decimal(38,2), model_shift decimal(38,2), "
+                 "increment decimal(38,2), prev decimal(38,2), base decimal(38,2), base_caption string, "
+                 "weighted_open decimal(38,4), flat_t7d decimal(38,2), flat_t28d decimal(38,2), best decimal(38,4), "
+                 "worst decimal(38,4), gap_call decimal(38,4), gap_best decimal(38,4), gap_worst decimal(38,4), "
+                 "gap_model decimal(38,4), delta_call decimal(38,4), delta_model decimal(38,4), call_att double, call_qoq double")
+
+
 def gap_bridge(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
         refresh: Refresh | None = None) -> DataFrame:
     """Six labelled gaps per owner row for a bridge chart."""
@@ -785,13 +802,9 @@ def org_path_rebuild(spark: SparkSession, base_dir: str, settings: Settings = DE
 
 
 def usage_forecast_model(spark: SparkSession, base_dir: str, settings: Settings = DEFAULT,
-        refresh: Refresh | None = None, window_days: int = 90) -> DataFrame:
+        refresh: Refresh | None = None) -> DataFrame:
     """Per-account trend model forecasting the current and next fiscal quarter."""
-    r = _r(spark, base_dir, settings, refresh)
-    usage = r.usage_for("amount")
-    trend = md.fit_trend(usage, r.usage_u, window_days)
-    out = md.forecast_quarters(usage, trend, r.usage_u, settings.fy_start_month)
-    return shape(out, "account_id bigint, fiscal_year int, quarter int, quarter_label string, "
+    return shape(_r(spark, base_dir, settings, refresh).trained_forecast, "account_id bigint, fiscal_year int, quarter int, quarter_label string, "
                       "slope double, intercept double, actual_to_date double, "
                       "predicted_remaining double, forecast double")
 

@@ -17,6 +17,7 @@ from tidemark.config import DEFAULT, Settings
 from tidemark.operators.relational import newest
 from tidemark.plans import forecast as fx
 from tidemark.plans import growth as gr
+from tidemark.plans import model as md
 from tidemark.plans import projections as pj
 from tidemark.plans import reference_data as rd
 from tidemark.plans import use_cases as uc
@@ -98,6 +99,12 @@ class Refresh:
         usage = self.usage_for("amount", "region_3")
         return gr.monthly_account_usage(usage, self.t.accounts, self.s.fy_start_month)
 
+    @cached_property
+    def trained_forecast(self) -> DataFrame:
+        """Each account's consumption in the current and next quarter, by its fitted trend."""
+        usage = self.usage_for("amount")
+        return md.forecast_quarters(usage, md.fit_trend(usage, self.usage_u), self.usage_u, self.s.fy_start_month)
+
     # ----------------------------------------------------------- use cases
     @cached_property
     def blocker_summary(self) -> DataFrame:

@@ -71,6 +71,11 @@ def model_forecast_rollup(calls: DataFrame, accounts: DataFrame, owners_active:
     credited to every active owner on the account's path, summed per owner."""
     rows = latest_snapshot(calls.where(F.col("account_id").isNotNull()), scope=scope)
     per_account = rows.groupBy("account_id", "quarter_end").agg(F.max("model_forecast").alias("m"))
+    return credited_model(per_account, accounts, owners_active)
+
+
+def credited_model(per_account: DataFrame, accounts: DataFrame, owners_active: DataFrame) -> DataFrame:
+    """Credit each account's forecast ``m`` of a quarter to every active owner on its path."""
     with_path = per_account.join(accounts.select("account_id", "path"), "account_id")
     # Accounts sharing a path are summed before the path is exploded.
     per_path = with_path.groupBy("path", "quarter_end").agg(
@@ -344,6 +349,26 @@ def scenario_projection(base: DataFrame, s: Scenario) -> DataFrame:
     return scenario_columns(base, FORECAST_KEYS, s)
 
 
+def with_trained_model(base: DataFrame, predicted: DataFrame, accounts: DataFrame, owners_active: DataFrame) -> DataFrame:
+    """Forecast rows with a trained model's values (account_id, quarter_end,
+    model_forecast) in place of the supplied ones where it has any, and with the
+    calendar's quarter flags on every row."""
+    per_account = predicted.withColumnRenamed("model_forecast", "m")
+    by_owner = credited_model(per_account, accounts, owners_active)
+    trained = per_account.select("account_id", F.lit(None).cast("bigint").alias("owner_id"), "quarter_end", F.col("m").cast(AMT).alias("_trained")) \
+        .unionByName(by_owner.select(F.lit(None).cast("bigint").alias("account_id"), "owner_id", "quarter_end", F.col("model_forecast").alias("_trained")))
+    trained = trained.select(F.col("account_id").alias("_a"), F.col("owner_id").alias("_o"), F.col("quarter_end").alias("_q"), "_trained")
+    # An owner-level row has no account; an account's forecast is the same whoever owns it.
+    owner = F.when(F.col("view") == ORG_VIEW, F.col("owner_id"))
+    out = base.join(trained, F.col("account_id").eqNullSafe(F.col("_a")) & owner.eqNullSafe(F.col("_o")) & (F.col("quarter_end") == F.col("_q")), "left")
+    supplied = F.col("model_forecast").cast(AMT)
+    return out.withColumns({
+        "supplied_forecast": supplied, "model_forecast": F.coalesce("_trained", supplied),
+        "model_shift": F.coalesce("_trained", supplied, _zero()) - F.coalesce(supplied, _zero()),
+        "is_closed": F.col("cal_is_closed"), "is_current": F.col("cal_is_current"),
+    }).drop("_a", "_o", "_q", "_trained")
+
+
 def gap_bridge(scen: DataFrame) -> DataFrame:
     """Six labelled gaps (call minus comparator) per owner row, NULL gaps dropped."""
     org = scen.where(F.col("view") == ORG_VIEW)

@@ -1,11 +1,17 @@
-"""A consumption model per account: a linear daily trend fitted by least
-squares over a trailing window, used to forecast the current and next fiscal
-quarter.
-
-The fit needs only five sums per account, so training is one aggregation with
-a map-side partial step; days without a usage row count as zero consumption.
-Prediction sums the trend over the days still to come, floored at zero per
-day, in closed form per account and quarter.
+"""A consumption model per account: a linear daily trend whose past fades with age,
+used to forecast the current and next fiscal quarter.
+
+The fit solves the normal equations of weighted least squares. A day's weight halves
+every ``HALF_LIFE`` days, so all of an account's history counts, also that of one
+which uses much on a few days a year. Days without a usage row count as
+zero consumption from the account's first usage on. The slope is drawn towards zero,
+as if a flat trend had been seen with a spread of ``STEADINESS`` square days: short or
+sparse histories can't give a steep one.
+
+Training is one aggregation with a map-side partial step: only the two sums that
+depend on amounts are gathered, the others follow from the length of the history.
+Prediction sums the trend over the days still to come, floored at zero per day, in
+closed form per account and quarter.
 """
 
 from __future__ import annotations
@@ -15,24 +21,32 @@ from pyspark.sql import functions as F
 
 from tidemark.functions import fiscal as fc
 
+HALF_LIFE = 60
+STEADINESS = 1e5
 
 
-def fit_trend(clean_usage: DataFrame, as_of_usage: Column, window_days: int = 90) -> DataFrame:
-    """Per account: intercept and slope of daily amount against day offset x,
-    where x = 0 is the newest usage day and the window covers x in
-    [-(window_days - 1), 0] with missing days as zero. An account without usage
-    in the window has a flat trend of zero."""
-    rows = clean_usage.withColumn("_U", as_of_usage)
-    x = F.datediff("usage_date", "_U").cast("double")
-    y = F.when((x <= 0) & (x > -window_days), F.col("amount").cast("double")).otherwise(0.0)
-    g = rows.groupBy("account_id").agg(F.sum(y).alias("_sy"), F.sum(x * y).alias("_sxy"))
-    n = float(window_days)
-    xs = [-float(i) for i in range(window_days)]
-    sx, sxx = sum(xs), sum(v * v for v in xs)
-    den = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("_sxy") - F.lit(sx) * F.col("_sy")) / F.lit(den)
-    return g.select("account_id", slope.alias("slope"),
-                    ((F.col("_sy") - slope * F.lit(sx)) / F.lit(n)).alias("intercept"))
+def weight_sums(days: Column, ratio: float) -> tuple[Column, Column, Column]:
+    """Sums of ``ratio ** k``, of k times that and of k squared times that, for k from 0 to ``days - 1``."""
+    n, r, one = days.cast("double"), F.lit(ratio), 1 - ratio
+    last = F.pow(r, n)
+    total = (1 - last) / one
+    first = (r - n * last + (n - 1) * last * r) / one ** 2
+    second = (r + r * r - n * n * last + (2 * n * n - 2 * n - 1) * last * r - (n - 1) * (n - 1) * last * r * r) / one ** 3
+    return total, first, second
+
+
+def fit_trend(clean_usage: DataFrame, as_of_usage: Column, half_life: float = HALF_LIFE, steadiness: float = STEADINESS) -> DataFrame:
+    """Per account: intercept and slope of daily amount against day offset x, where
+    x = 0 is the newest usage day. Rows after that day don't count."""
+    ratio = 0.5 ** (1 / half_life)
+    rows = clean_usage.withColumn("_x", F.datediff("usage_date", as_of_usage).cast("double")).where("_x <= 0")
+    weighted = F.pow(F.lit(ratio), -F.col("_x")) * F.col("amount").cast("double")
+    g = rows.groupBy("account_id").agg(F.sum(weighted).alias("_y"), F.sum(weighted * F.col("_x")).alias("_xy"), (1 - F.min("_x")).alias("_days"))
+    w, back, squares = weight_sums(F.col("_days"), ratio)
+    g = g.withColumns({"_w": w, "_wx": -back, "_wxx": squares + steadiness})
+    spread = F.col("_w") * F.col("_wxx") - F.col("_wx") * F.col("_wx")
+    g = g.withColumn("slope", F.when(spread > 1e-9, (F.col("_w") * F.col("_xy") - F.col("_wx") * F.col("_y")) / spread).otherwise(0.0))
+    return g.select("account_id", "slope", ((F.col("_y") - F.col("slope") * F.col("_wx")) / F.col("_w")).alias("intercept"))
 
 
 def _quarter_start(d: Column, fy_start_month: int) -> Column:
@@ -85,5 +99,3 @@ def as_model_forecast(pred: DataFrame, quarters: DataFrame) -> DataFrame:
     ends = F.broadcast(quarters.select("fiscal_year", "quarter", F.col("end_date").alias("quarter_end")))
     return pred.join(ends, ["fiscal_year", "quarter"]).select(
         "account_id", "quarter_end", F.col("forecast").cast("decimal(18,2)").alias("model_forecast"))
-
-
