@@ -31,9 +31,10 @@ MAIN_SHARE = 0.5
 LEAST_PAGES = 3
 LEAST_VARYING = 0.1
 PARTS = 16
+DEEPEST = 500  # elements nested deeper belong to the one at this depth
 
 _TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea)\b.*?(?:</\1\s*>|\Z)
-    |<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]|"[^"]*"|'[^']*')*)>|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
+    |<(/?)([a-zA-Z][^\s/>]*)((?:[^'">]+|"[^"]*(?:"|\Z)|'[^']*(?:'|\Z))*+)(?:>|\Z)|<[!?][^>]*>""", re.DOTALL | re.IGNORECASE | re.VERBOSE)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "mark", "q",
@@ -67,6 +68,7 @@ def walked(html: str) -> list[tuple[str, str, tuple[str, ...], bool]]:
     found: list[tuple[str, str, tuple[str, ...]]] = []
     elements: list[list] = []  # tag, whether its words tell of something beside, first and last part, size of its text
     opened: list[int] = []
+    tags: Counter = Counter()
     path: tuple[str, ...] = ()
     size = asides = 0
 
@@ -75,6 +77,7 @@ def walked(html: str) -> list[tuple[str, str, tuple[str, ...], bool]]:
         for e in opened[place:]:
             elements[e][3:] = len(found), size - elements[e][4]
             asides -= elements[e][0] in ASIDE_TAGS
+            tags[elements[e][0]] -= 1
         del opened[place:]
         path = path[:place]
 
@@ -82,14 +85,15 @@ def walked(html: str) -> list[tuple[str, str, tuple[str, ...], bool]]:
         if kind == TEXT:
             size += 0 if asides else len(text.strip())
         elif kind[0] == "/":
-            place = next((k for k in range(len(opened) - 1, -1, -1) if elements[opened[k]][0] == kind[1:]), None)
-            if place is not None:
-                close(place)
+            if tags[kind[1:]]:
+                close(next(k for k in range(len(opened) - 1, -1, -1) if elements[opened[k]][0] == kind[1:]))
         elif kind not in VOID:
             opened.append(len(elements))
             elements.append([kind, kind == "form" or not ASIDE_WORDS.isdisjoint(names), len(found), 0, size])
             asides += kind in ASIDE_TAGS
-            path = (*path, ".".join([kind, *names]))
+            tags[kind] += 1
+            if len(path) < DEEPEST:
+                path = (*path, ".".join([kind, *names]))
         found.append((kind, text, path))
     close(0)
     core = max((e for e in elements if e[0] in ("article", "main") and e[4]), key=lambda e: e[4], default=None)
@@ -188,38 +192,55 @@ def aligned(wrapper: list[str], slots: list[Slot | None], page: list[str], other
 
 
 def article_place(slots: list[Slot | None], pages: int) -> tuple[str, set[int]]:
-    """The element with a host's articles, and the codes of its constant texts.
+    """The element with a host's articles, and the codes of template texts inside it.
 
     A text is constant if all pages with its place have it, and these are most pages
     and three at least. If nearly all text is, the pages are copies of one, and no
     text counts as constant. The element is the <article> or <main> with most other
     text, else the smallest one with at least half of it.
+
+    An <article> or <main> holds no template text. In any other element, the article
+    reaches from the wrapper's first slot with texts of the pages' own to the last
+    one. Constant texts between them (headings, phrases) belong to it, as on every
+    page of the host; those before and after are the template's.
     """
     every: Counter = Counter()
     fixed: Counter = Counter()
-    constant: set[int] = set()
-    for slot in filter(None, slots):
-        every.update(slot.sizes)
-        if slot.pages >= LEAST_PAGES and 2 * slot.pages > pages:
-            constant.update(slot.shared)
-            for path, size in slot.shared.values():
-                if path is not None:
-                    fixed[path] += size * slot.pages
+    constant: dict[int, Slot] = {}
+    for place, slot in enumerate(slots):
+        if slot:
+            every.update(slot.sizes)
+            if slot.pages >= LEAST_PAGES and 2 * slot.pages > pages:
+                constant[place] = slot
+                for path, size in slot.shared.values():
+                    if path is not None:
+                        fixed[path] += size * slot.pages
     if every.total() - fixed.total() < LEAST_VARYING * every.total():
-        fixed, constant = Counter(), set()
+        fixed, constant = Counter(), {}
     held: Counter = Counter()
     for path, size in (every - fixed).items():
         held.update(dict.fromkeys(path, size))
         held[""] += size
     for tag in ("article", "main"):
         if named := [e for e in held if e.partition(".")[0] == tag]:
-            return max(named, key=lambda e: (held[e], e)), constant
+            return max(named, key=lambda e: (held[e], e)), set()
     large = [e for e in held if held[e] >= MAIN_SHARE * held[""] > 0 and e.partition(".")[0] in {"div", "section", "td", "body"}]
-    return min(large, key=lambda e: (held[e], e), default=""), constant
+    element = min(large, key=lambda e: (held[e], e), default="")
+
+    def varies(place: int, slot: Slot) -> bool:
+        size = sum(n for path, n in slot.sizes.items() if element in path)
+        shared = sum(n for path, n in slot.shared.values() if path and element in path) if place in constant else 0
+        return size > shared * slot.pages
+
+    own = [place for place, slot in enumerate(slots) if slot and varies(place, slot)]
+    if not own:
+        return element, set()
+    outside = {code for place, slot in constant.items() if not own[0] <= place <= own[-1] for code in slot.shared}
+    return element, outside.difference(*(slot.shared for slot in filter(None, slots[own[0]:own[-1] + 1])))
 
 
 def main_text(html: str, element: str | None, constant: Collection[int] = ()) -> str:
-    """Text inside ``element`` but not in menus, notices and the like, nor constant; blocks are joined by a space.
+    """Text inside ``element`` but not in menus, notices and the like, nor the template's; blocks are joined by a space.
 
     A page without the element gives all such text of its body.
     """
