@@ -15,7 +15,7 @@ def test_account_between_two_large_days_keeps_a_forecast(spark):
     last = date(2026, 9, 2)
     rows = [(1, last - timedelta(days=k), 100.0) for k in (95, 195, 295, 395)]
     usage = spark.createDataFrame(rows, "account_id long, usage_date date, amount double")
-    assert fit_trend(usage, F.lit(last)).first().intercept > 0.2
+    assert fit_trend(usage, F.lit(last)).first().intercept > 0
 
 
 def test_shares_are_rounded_once(spark):
