@@ -349,7 +349,7 @@ def organic_growth(spark: SparkSession, base_dir: str, settings: Settings = DEFA
     """Closed-quarter actuals and organic-growth T7D projections per owner and quarter."""
     from decimal import Decimal
     r = _r(spark, base_dir, settings, refresh)
-    out = fx.organic_growth(r.owner_run_rate, r.owner_calls, Decimal("1.03"))
+    out = fx.organic_growth(r.owner_run_rate, Decimal("1.03"))
     return shape(out, "owner_id bigint, fiscal_year int, quarter int, closed_value decimal(38,2), "
                       "open_actuals decimal(38,2), og_projection decimal(38,4), quarters_since_close int")
 

@@ -400,15 +400,13 @@ def coverage_split(acct_actuals: DataFrame, acct_proj: DataFrame, accounts: Data
     return rows.groupBy("owner_id", "fiscal_year", "quarter").agg(*aggs)
 
 
-def organic_growth(owner_rr: DataFrame, owner_calls: DataFrame, multiplier: Decimal) -> DataFrame:
+def organic_growth(owner_rr: DataFrame, multiplier: Decimal) -> DataFrame:
     """Settled actuals for closed quarters and a T7D run-rate projection with an
     organic-growth multiplier for open ones."""
-    calls = owner_calls.select("owner_id", "quarter_end", F.col("call").alias("_owner_call"))
-    df = owner_rr.join(calls, ["owner_id", "quarter_end"], "left")
     closed = F.col("is_closed")
-    df = df.withColumns({
+    df = owner_rr.withColumns({
         "closed_value": F.when(closed & F.col("actuals").isNotNull(), F.col("actuals"))
-                         .when(closed, F.col("_owner_call")),
+                         .when(closed, F.col("_call")),
         "open_actuals": F.when(closed, _zero()).otherwise(F.coalesce("actuals", _zero())),
     })
     df = df.withColumn("og_projection", F.when(closed, _zero(AMT4)).otherwise(
