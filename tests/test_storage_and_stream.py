@@ -13,7 +13,7 @@ from tidemark.operators.relational import newest_version
 from tidemark.plans.refresh import Step, run_root, run_steps
 from tidemark.sources.schemas import schema_of
 from tidemark.sources.store import current_version, publish, read_published
-from tidemark.streaming.usage_upsert import read_serving, upsert_query
+from tidemark.streaming.usage_upsert import TABLE, merge_usage, read_serving, upsert_query
 
 
 def _usage_rows(spark, rows):
@@ -74,19 +74,30 @@ def test_stream_upsert_restart_equals_batch(spark):
     def run():
         stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", 1)
                   .option("recursiveFileLookup", "true").parquet(src))
-        upsert_query(stream, f"{place}/table", f"{place}/ckpt").awaitTermination()
+        upsert_query(stream, place, f"{place}/ckpt").awaitTermination()
 
     for i, rows in enumerate(batches):
         all_rows += rows
         _usage_rows(spark, rows).coalesce(1).write.parquet(f"{src}/part-{i}")
         run()   # each run stops after what is available and restarts from the checkpoint
-    got = sorted(tuple(r) for r in read_serving(spark, f"{place}/table")
+    got = sorted(tuple(r) for r in read_serving(spark, place)
                  .select("account_id", "usage_date", "amount", "t28d", "loaded_at").collect())
     batch = _usage_rows(spark, all_rows).where(F.col("account_id").isNotNull())
     want = sorted(tuple(r) for r in newest_version(batch, ["account_id", "usage_date"], ["loaded_at", "amount", "t28d"])
                   .select("account_id", "usage_date", "amount", "t28d", "loaded_at").collect())
     assert got == want
     assert len(got) == 3
+    untouched = set(current_version(spark, place, TABLE).splitlines())
+    merge_usage(_usage_rows(spark, batches[0]), place)   # a batch that arrives again changes no row
+    assert sorted(tuple(r) for r in read_serving(spark, place).select("account_id", "usage_date", "amount", "t28d", "loaded_at").collect()) == want
+    kept = untouched & set(current_version(spark, place, TABLE).splitlines())
+    assert [line.rsplit("=", 1)[1] for line in kept] == ["2025-02-01"]   # only the batch's month was written anew
+
+
+def test_serving_table_before_any_batch(spark):
+    place = tempfile.mkdtemp(prefix="usage-serving-")
+    merge_usage(_usage_rows(spark, [(None, date(2026, 9, 1), datetime(2026, 9, 5), D("1"), D("1"))]), place)
+    assert read_serving(spark, place).count() == 0
 
 
 def test_run_steps_resume_after_a_stop(spark):

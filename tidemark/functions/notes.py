@@ -7,6 +7,7 @@ text never leaves the JVM.
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date
 from functools import reduce
@@ -43,12 +44,14 @@ def tagged_date(notes: Column, tag: str = "#planned_tech_win_date") -> Column:
 def leading_runs(notes: Column) -> Column:
     """First runs of digits, of letters and of other characters, in turn, of the notes.
 
-    One leading '#' line is skipped, and an ordinal's suffix ('3rd') left out.
+    One leading '#' line is skipped, and an ordinal's suffix ('3rd') left out, as are
+    spaces around the hyphen after a short month's name.
     """
-    text = F.regexp_replace(notes, r"^#[^\n]*\n", "")
-    text = F.regexp_extract(text, r"^(?:[0-9]+(?:(?:st|nd|rd|th)\b)?|[A-Za-z]+|[^0-9A-Za-z]+){1,6}", 0)
-    text = F.regexp_replace(text, r"(?<=[0-9])(?:st|nd|rd|th)\b", "")
-    return F.split(text, "(?<=[0-9])(?=[^0-9])|(?<=[A-Za-z])(?=[^A-Za-z])|(?<=[^0-9A-Za-z])(?=[0-9A-Za-z])")
+    suffix = r"(?:st|nd|rd|th)\b"
+    start = F.regexp_extract(notes, rf"^(?:#[^\n]*\n)?+((?:[0-9]+(?:{suffix})?|[A-Za-z]+|[^0-9A-Za-z]+){{0,6}})", 1)
+    start = F.regexp_replace(start, rf"(?<=[0-9]){suffix}", "")
+    start = F.regexp_replace(start, "^([A-Za-z]{3}) *- *(?=[0-9])", "$1-")
+    return F.split(start, "(?<=[0-9])(?=[^0-9])|(?<=[A-Za-z])(?=[^A-Za-z])|(?<=[^0-9A-Za-z])(?=[0-9A-Za-z])")
 
 
 # What must follow a leading date: anything (even more digits), no digit, the end
@@ -99,33 +102,46 @@ def _bracketed_dates(notes: Column) -> list[Column]:
     return [first(form) for form in BRACKETED_FORMS]
 
 
-def _leading_date(runs: Column, form: str, after: str | None, as_of: date) -> Column:
-    """The date that the runs begin with if they fit the form, else NULL.
+def _form_row(rule: int, form: str, after: str | None, as_of: date) -> dict:
+    """What the leading runs must be to fit a form: ``n_runs`` of them, with one ``separator`` between the fields.
 
     A field is as long as its letters say, but a single letter stands for one or
-    two digits and MMMM for a name of any length.
+    two digits and MMMM for a name of any length. Of a last field that anything may
+    follow, only the first ``last`` characters belong to the date.
     """
-    pieces = re.findall("[A-Za-z]+|[^A-Za-z]", form)
-    fits, text = [], []
-    for k, piece in enumerate(pieces):
-        run = F.get(runs, F.lit(k))
-        if not piece.isalpha():
-            # Spaces may surround the hyphen after a month's name.
-            fits.append((F.replace(run, F.lit(" "), F.lit("")) if form.startswith("MMM-") else run) == piece)
-            text.append(F.lit(piece))
-            continue
-        least, most = {"d": (1, 2), "M": (1, 2), "MMMM": (3, 99)}.get(piece, (len(piece), len(piece)))
-        if k == len(pieces) - 1 and after is ANYTHING:
-            fits.append(F.length(run) >= least)
-            text.append(F.substring(run, 1, most))
-        else:
-            fits.append(F.length(run).between(least, most))
-            text.append(run)
-    if after:
-        fits.append(F.coalesce(F.get(runs, F.lit(len(pieces))), F.lit("")).rlike(after))
-    if "y" not in form:
-        form, text = f"{form} yyyy", [*text, F.lit(f" {as_of.year}")]
-    return F.when(reduce(and_, fits), F.try_to_date(F.concat(*text), form))
+    fields = re.findall("[A-Za-z]+", form)
+    sizes = [{"d": (1, 2), "M": (1, 2), "MMMM": (3, 99)}.get(f, (len(f), len(f))) for f in fields]
+    last = sizes[-1][1]
+    if after is ANYTHING:
+        sizes[-1] = (sizes[-1][0], 1 << 30)
+    year = "" if "y" in form else f" {as_of.year}"
+    return {"rule": rule, "form": form + (" yyyy" if year else ""), "year": year, "n_runs": 2 * len(fields) - 1, "last": last,
+            "separator": re.sub("[A-Za-z]", "", form)[:1], "least": [a for a, _ in sizes], "most": [b for _, b in sizes], "after": after or ""}
+
+
+_FORM_ROWS = ("array<struct<rule int, form string, year string, n_runs int, last int, separator string, "
+              "least array<int>, most array<int>, after string>>")
+
+
+def _leading_dates(runs: Column, as_of: date) -> Column:
+    """The dates that the runs begin with, by each form that they fit, in order: an array of (rule, date)."""
+    rows = [_form_row(k, form, after, as_of) for k, (form, after) in enumerate(LEADING_FORMS, len(BRACKETED_FORMS) + 1)]
+
+    def fits(form: Column) -> Column:
+        tests = [F.length(runs[0]).between(form["least"][0], form["most"][0])]
+        for k in (1, 2):
+            tests.append((form["n_runs"] < 2 * k + 1) | (
+                (F.get(runs, F.lit(2 * k - 1)) == form["separator"])
+                & F.length(F.get(runs, F.lit(2 * k))).between(F.get(form["least"], F.lit(k)), F.get(form["most"], F.lit(k)))))
+        tests.append((form["after"] == "") | F.rlike(F.coalesce(F.get(runs, form["n_runs"]), F.lit("")), form["after"]))
+        return reduce(and_, tests)
+
+    def read(form: Column) -> Column:
+        text = F.concat(F.array_join(F.slice(runs, 1, form["n_runs"] - 1), ""),
+                        F.substring(F.get(runs, form["n_runs"] - 1), F.lit(1), form["last"]), form["year"])
+        return F.struct(form["rule"].alias("rule"), F.call_function("try_to_date", text, form["form"]).alias("date"))
+
+    return F.transform(F.filter(F.from_json(F.lit(json.dumps(rows)), _FORM_ROWS), fits), read)
 
 
 def last_update(notes: Column, runs: Column, as_of: date) -> Column:
@@ -134,6 +150,6 @@ def last_update(notes: Column, runs: Column, as_of: date) -> Column:
     ``runs`` are the notes' ``leading_runs``. The first form that fits and gives a
     real date wins; NULL when none does.
     """
-    dates = _bracketed_dates(notes) + [_leading_date(runs, form, after, as_of) for form, after in LEADING_FORMS]
-    read = F.array(*(F.struct(F.lit(k).alias("rule"), d.alias("date")) for k, d in enumerate(dates, 1)))
+    bracketed = F.array(*(F.struct(F.lit(k).alias("rule"), d.alias("date")) for k, d in enumerate(_bracketed_dates(notes), 1)))
+    read = F.concat(bracketed, _leading_dates(runs, as_of))
     return F.get(F.filter(read, lambda r: r["date"].isNotNull()), F.lit(0))

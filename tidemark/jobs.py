@@ -835,11 +835,11 @@ def usage_stream_upsert(spark: SparkSession, base_dir: str, settings: Settings =
     """Consume daily usage as a stream, upsert per account and day, and return
     the serving table once everything available has been consumed."""
     source = f"{base_dir.rstrip('/')}/daily_usage.parquet"
-    stream = spark.readStream.schema(schema_of("daily_usage")).parquet(f"{source}*")
-    place = f"{store_root(spark)}/usage_serving/{run_key(source)}"
-    query = upsert_query(stream, f"{place}/table", f"{place}/checkpoint")
+    stream = spark.readStream.schema(schema_of("daily_usage")).parquet(f"{source[:-1]}[t]")  # a pattern may name one file, a plain path only a folder
+    place = f"{store_root(spark)}/usage_upsert/{run_key(source)}"
+    query = upsert_query(stream, place, f"{place}/checkpoint")
     query.awaitTermination()
-    return shape(read_serving(spark, f"{place}/table"),
+    return shape(read_serving(spark, place),
                  "account_id bigint, usage_date date, amount decimal(18,2), t7d decimal(18,2), "
                  "t28d decimal(18,2), loaded_at timestamp")
 

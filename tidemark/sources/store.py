@@ -15,7 +15,7 @@ partitions are switched in the same single step.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -136,6 +136,15 @@ def replace_partitions(df: DataFrame, root: str, name: str, by: str, anew: bool
     return sorted(written)
 
 
+def stored_partitions(spark: SparkSession, root: str, name: str, values: Collection[str], schema: str) -> DataFrame:
+    """The current rows of some partitions of an output kept by ``replace_partitions``; other files aren't opened."""
+    wanted = {f"{PARTITION}={v}" for v in values}
+    lines = [line for line in (current_version(spark, root, name) or "").splitlines() if line.rsplit("/", 1)[-1] in wanted]
+    if not lines:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*[f"{output_path(root, name)}/{line}" for line in lines])
+
+
 def read_published(spark: SparkSession, root: str, name: str, schema=None) -> DataFrame:
     """The current copy of a published output."""
     version = current_version(spark, root, name)
