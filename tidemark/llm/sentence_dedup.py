@@ -1,8 +1,7 @@
 """Removing sentences that belong to runs of sentences seen before.
 
-Every run of two or three consecutive sentences is hashed. Where three have few
-words, the run goes on until it has enough. Runs are matched over the whole
-corpus. Only a run's first occurrence, by document id and place, leaves its
+Every run of three consecutive sentences is hashed, however short they are, and every
+run of two that has enough words to tell. Runs are matched over the whole corpus. Only a run's first occurrence, by document id and place, leaves its
 sentences in.
 """
 
@@ -19,8 +18,8 @@ from pyspark.sql import functions as F
 from tidemark.llm.buckets import bucket_count, dealt, exchanged, mixed
 from tidemark.llm.common import join_sized, materialized, ragged, text_bytes, with_unique_ids
 
-RUN_SENTENCES = (2, 3)
-LEAST_WORDS = 16
+#: Least number of words of a run, by its number of sentences.
+LEAST_WORDS = {2: 16, 3: 1}
 LETTERS_PER_WORD = 2
 
 _END = re.compile(rb"[.!?]+\s+|\n\s*|(?:" + "|".join("。！？｡").encode() + rb")+(?:" + "|".join("」』”’）").encode() + rb")*\s*")
@@ -42,42 +41,28 @@ def words_before(text: bytes, words: list[list[bytes]]) -> np.ndarray:
     return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
 
 
-def least_ends(before: np.ndarray) -> np.ndarray:
-    """Where the shortest run with enough words ends, for each first sentence; past the last one if there is none."""
-    return np.searchsorted(before, before[:-1] + LEAST_WORDS)
-
-
 def run_keys(text: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each run, and its first sentence times 4 plus its number of sentences, or plus 0 if it has more than three.
+    """Hash of each run, and its first sentence times 4 plus its number of sentences.
 
     Case and white space don't count.
     """
     words = [s.lower().split() for s in sentences(text)]
     hashes = np.fromiter((xxhash.xxh64_intdigest(b" ".join(w)) for w in words), np.uint64, len(words))
     before = words_before(text, words)
-    keys, places = [np.empty(0, np.uint64)], [np.empty(0, np.int64)]
-
-    def add(first: np.ndarray, lengths: np.ndarray, code: int) -> None:
-        key = lengths.astype(np.uint64)
-        for k in range(lengths.max(initial=0)):
-            on = lengths > k
-            key[on] = mixed(key[on] + hashes[first[on] + k])
+    keys, places = [], []
+    for n, least in LEAST_WORDS.items():
+        first = np.flatnonzero(before[n:] - before[:-n] >= least)
+        key = np.full(len(first), n, np.uint64)
+        for k in range(n):
+            key = mixed(key + hashes[first + k])
         keys.append(key)
-        places.append(first * 4 + code)
-
-    for n in RUN_SENTENCES:
-        first = np.flatnonzero(before[n:] - before[:-n] >= LEAST_WORDS)
-        add(first, np.full(len(first), n), n)
-    lengths = least_ends(before) - np.arange(len(words))
-    first = np.flatnonzero((lengths > RUN_SENTENCES[-1]) & (lengths + np.arange(len(words)) <= len(words)))
-    add(first, lengths[first], 0)
+        places.append(first * 4 + n)
     return np.concatenate(keys), np.concatenate(places)
 
 
-def covered(text: bytes, parts: list[bytes], places: list[int]) -> set[int]:
+def covered(places: list[int]) -> set[int]:
     """Sentences in the runs at ``places``."""
-    ends = least_ends(words_before(text, [p.split() for p in parts])) if any(p % 4 == 0 for p in places) else None
-    return {k for p in places for k in range(p // 4, p // 4 + p % 4 if p % 4 else int(ends[p // 4]))}
+    return {k for p in places for k in range(p // 4, p // 4 + p % 4)}
 
 
 def _later(keys, owners, places):
@@ -122,7 +107,7 @@ def with_sentences_removed(docs: DataFrame, id_column: str = "doc_id", text: str
         found = []
         for own, run in zip(text_bytes(texts), runs, strict=True):
             parts = sentences(own)
-            gone = covered(own, parts, run.as_py()) if run.is_valid else set()
+            gone = covered(run.as_py()) if run.is_valid else set()
             found.append((len(parts), len(gone), b"".join(p for k, p in enumerate(parts) if k not in gone).decode() if gone else own.decode()))
         columns = zip(*found, strict=True) if found else ([], [], [])
         return pa.StructArray.from_arrays([pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.int64(), pa.string()), strict=True)],
