@@ -219,3 +219,43 @@ def test_mixture_of_many_sources(spark):
     rows = spark.createDataFrame([(k, "one two", "en", f"s{k}") for k in range(600)], "doc_id long, text string, lang string, source string")
     found = sampled_mixture(rows, {"source": {f"s{k}": 1 / 600 for k in range(600)}}, kept=1.0)
     assert found.count() == 600
+
+
+def test_sample_meets_its_targets(spark):
+    """Made-up documents with a topic of their own; one source has no target and keeps its share."""
+    rng = random.Random(6)
+    rows = [(k, " ".join(["word"] * rng.randint(5, 40)), rng.choice(["en", "en", "de"]), rng.choice("aaabbc"), rng.choice(["law", "art", None])) for k in range(20_000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, topic string")
+
+    def shares(df, column):
+        counts = {r[0]: r[1] for r in df.selectExpr(f"coalesce({column}, '') k", "size(split(text, ' ')) n").groupBy("k").sum("n").collect()}
+        return {k: n / sum(counts.values()) for k, n in counts.items()}
+
+    kept = shares(docs, "source")["c"]
+    found = sampled_mixture(docs, {"source": {"a": 1, "b": 1}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"law": 0.5, "art": 0.2, "": 0.3}}, kept=0.5)
+    got = {column: shares(found, column) for column in ("source", "lang", "topic")}
+    want = {"source": {"a": (1 - kept) / 2, "b": (1 - kept) / 2, "c": kept}, "lang": {"en": 0.5, "de": 0.5}, "topic": {"law": 0.5, "art": 0.2, "": 0.3}}
+    assert all(abs(got[d][k] - share) < 0.02 for d, of in want.items() for k, share in of.items())
+    assert sampled_mixture(docs, {"source": {"unknown": 1.0}}, kept=1.0).select("source").distinct().count() == 3
+
+
+def test_repeated_sentences_by_brute_force(spark):
+    """Made-up texts of few different sentences, so that many runs repeat."""
+    rng = random.Random(9)
+    pool = ["Yes. ", "No! ", "Go on. ", "- item\n", " ".join(WORDS[:12]) + ". ", " ".join(WORDS[20:29]) + "? ", *(f"Number {k}. " for k in range(30))]
+    made = [[rng.choice(pool) for _ in range(rng.randint(0, 14))] for _ in range(60)]
+    seen, want = set(), []
+    for parts in made:
+        gone = set()
+        for k in range(len(parts)):
+            for n, least in ((2, 16), (3, 1)):
+                run = tuple(parts[k:k + n])
+                if len(run) == n and len("".join(run).split()) >= least:
+                    if run in seen:
+                        gone |= {*range(k, k + n)}
+                    seen.add(run)
+        want.append("".join(p for k, p in enumerate(parts) if k not in gone))
+    rows = spark.createDataFrame([(k, "".join(parts)) for k, parts in enumerate(made)], "doc_id long, text string")
+    found = {r.doc_id: r.sentences.kept for r in with_sentences_removed(rows).collect()}
+    assert [found[k] for k in range(len(made))] == want
+    assert with_sentences_removed(rows.limit(0)).count() == 0

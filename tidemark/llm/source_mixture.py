@@ -65,16 +65,33 @@ def probabilities(tokens: np.ndarray, fit: np.ndarray, kept: float) -> np.ndarra
     return np.minimum(1, high * weight)
 
 
+def target_shares(names: np.ndarray, present: np.ndarray, wanted: dict[str, float]) -> np.ndarray:
+    """Target share of each category, given the ``present`` ones.
+
+    A category that ``wanted`` doesn't list keeps its present share; the listed ones
+    divide the rest in their proportions. Only a listed 0 leaves a category out.
+    """
+    listed = np.isin(names, list(wanted))
+    share = np.array([wanted.get(n, 0.0) for n in names])
+    if share.sum():
+        share *= present[listed].sum() / share.sum()
+    share = np.where(listed, share, present)
+    if not share.sum():
+        raise ValueError("the targets leave out every category")
+    return share
+
+
 def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, evenness: float = EVENNESS,
                     kept: float = KEPT_TOKENS, seed: int = 11, into: str = "mixture") -> DataFrame:
     """Sample documents so that the shares of sources, languages and topics approach their targets.
 
     ``targets`` maps source, lang or topic to the wanted share of tokens for each
-    category; for a dimension without targets each category's wanted share is its
+    category, as ``target_shares`` says; for a dimension without targets each category's wanted share is its
     present one to the power ``evenness``, which lifts small ones. The sample keeps
     about the share ``kept`` of all tokens. Counts cover all documents, and every
     category is weighed on its own, however many there are.
 
+    If ``docs`` has a column ``topic``, it gives the topics; else they are groups of keywords.
     Adds a struct column with ``n_tokens``, ``topic``, ``weight`` (fitted over
     counted tokens of the cell) and ``probability``. Null categories form one of
     their own. A document without words has no tokens to weigh and stays. Whether a
@@ -88,7 +105,8 @@ def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None
 
     names = ["source", "lang", "topic"]
     rows = docs.withColumn("__facts", facts.asNondeterministic()("text"))
-    category = {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")), "topic": F.col("__facts.topic")}
+    topic = F.coalesce(F.col("topic").cast("string"), F.lit("")) if "topic" in docs.columns else F.col("__facts.topic")
+    category = {"source": F.coalesce("source", F.lit("")), "lang": F.coalesce("lang", F.lit("")), "topic": topic}
     table = rows.groupBy(*(category[n].alias(n) for n in names)).agg(F.sum("__facts.n_tokens").alias("tokens")).where("tokens > 0").toPandas()
     if table.empty:
         weights = np.empty(0), np.empty(0)
@@ -97,9 +115,8 @@ def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None
         tokens = table["tokens"].to_numpy(float)
         for d, n in enumerate(names):
             values, cells[:, d] = np.unique(table[n].to_numpy(str), return_inverse=True)
-            share = np.bincount(cells[:, d], tokens) ** evenness
-            if targets and n in targets:
-                share = np.array([targets[n].get(v, 0.0) for v in values])
+            share = np.bincount(cells[:, d], tokens)
+            share = target_shares(values, share, targets[n]) if targets and n in targets else share ** evenness
             shares.append(share / share.sum())
         fit = raked(tokens, cells, shares)
         weights = fit / tokens, probabilities(tokens, fit, kept)
@@ -110,5 +127,5 @@ def sampled_mixture(docs: DataFrame, targets: dict[str, dict[str, float]] | None
     chance = F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), F.lit(1 << 40)) / F.lit(float(1 << 40))
     return (rows.join(F.broadcast(found) if small_enough(found, 160) else found, on, "left")
             .where((F.col("__facts.n_tokens") == 0) | (chance < F.col("__probability")))
-            .withColumn(into, F.struct("__facts.n_tokens", "__facts.topic", F.col("__weight").alias("weight"), F.col("__probability").alias("probability")))
+            .withColumn(into, F.struct("__facts.n_tokens", topic.alias("topic"), F.col("__weight").alias("weight"), F.col("__probability").alias("probability")))
             .select(*(c for c in docs.columns if c != into), into))
