@@ -826,6 +826,7 @@ def daily_usage_ingest(spark: SparkSession, base_dir: str, settings: Settings =
     root = store_root(spark)
     publish(bad, root, "daily_usage_quarantine")
     publish(ing.with_partitions(ing.clean_usage(valid), settings.fy_start_month), root, "daily_usage_clean",
+            cluster_by=["usage_fiscal_year", "usage_fiscal_quarter", "account_id"],
             partition_by=["usage_fiscal_year", "usage_fiscal_quarter"])
     return shape(read_published(spark, root, "daily_usage_clean"), INGEST_COLUMNS)
 

@@ -420,12 +420,6 @@ def organic_growth(owner_rr: DataFrame, multiplier: Decimal) -> DataFrame:
 # --------------------------------------------------------------------------- account groups
 
 GROUP_KEYS = ["owner_id", "account_group"]
-NO_GROUP = "\0"  # stands for a missing group while rows are joined
-
-
-def _credit_up_path(per_path: DataFrame, owners_active: DataFrame, keys: list[str], sums: list[str]) -> DataFrame:
-    credited = hierarchy_join(per_path, owners_active.select("owner_id", "email"), "path", "email")
-    return credited.groupBy("owner_id", *keys).agg(*[F.sum(c).alias(c) for c in sums])
 
 
 def _group_inputs(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
@@ -434,57 +428,48 @@ def _group_inputs(quarter_usage: DataFrame, accounts: DataFrame, owners_active:
     """Per owner, account group and quarter: actuals, rates, calls, target and
     pipeline, before run rates and scenarios.
 
-    Actuals, account targets and account calls are credited to every active
-    owner on the account's path (summed per path first). The directs' call is
-    the sum of the four plan components. Quarter flags come from the calendar,
-    so quarters without open use cases are still treated as closed or current.
+    Actuals, account targets and account calls are summed together per path, and
+    credited to every active owner on it. The directs' call is the sum of the four
+    plan components. Quarter flags come from the calendar, so quarters without open
+    use cases are still treated as closed or current.
     """
-    accounts = accounts.withColumn("account_group", F.coalesce("account_group", F.lit(NO_GROUP)))
-    acc = accounts.select("account_id", F.col("path").alias("_apath"),
-                          F.col("account_group").alias("_agroup"))
-    usage = scoped(quarter_usage, scope).withColumn("account_group", F.coalesce("account_group", F.lit(NO_GROUP)))
-    per_path = usage.groupBy("path", "account_group", "quarter_start").agg(
-        F.sum("amount_qtd").alias("actuals"), F.sum("t7d").alias("t7d"), F.sum("t28d").alias("t28d"))
-    act = _credit_up_path(per_path, owners_active, ["account_group", "quarter_start"],
-                          ["actuals", "t7d", "t28d"])
+    groups = accounts.select("account_id", "path", "account_group")
     frame = _quarter_frame(quarters)
-    key = ["owner_id", "account_group", "fiscal_year", "quarter"]
-    act = act.join(frame.select("quarter_start", "fiscal_year", "quarter"), "quarter_start").drop("quarter_start")
+    usage = scoped(quarter_usage, scope).join(frame.select("quarter_start", "fiscal_year", "quarter"), "quarter_start")
+    usage = usage.withColumn("actuals", F.col("amount_qtd"))
 
     tg = latest_snapshot(targets).where(F.col("account_id").isNotNull() & (F.col("target_type") == "Consumption"))
-    tg = tg.join(acc, "account_id").groupBy(F.col("_apath").alias("path"), F.col("_agroup").alias("account_group"),
-                                            "fiscal_year", "quarter").agg(F.sum("target").alias("target"))
-    tg = _credit_up_path(tg, owners_active, ["account_group", "fiscal_year", "quarter"], ["target"])
+    tg = tg.select("account_id", "fiscal_year", "quarter", "target").join(groups, "account_id")
 
     cl = latest_snapshot(calls.where(F.col("account_id").isNotNull()))
     comps = [F.coalesce(F.col(c), _zero("decimal(18,2)"))
              for c in ("organic_in_plan", "model_out_of_plan", "adjustment", "use_cases_in_plan")]
-    per_acct = cl.groupBy("account_id", "quarter_end").agg(
-        F.sum("call").alias("call"), F.sum(comps[0] + comps[1] + comps[2] + comps[3]).alias("directs"),
+    cl = cl.groupBy("account_id", "quarter_end").agg(
+        F.sum("call").alias("_call"), F.sum(comps[0] + comps[1] + comps[2] + comps[3]).alias("_directs"),
         F.sum("weighted_projection").alias("weighted_projection"),
         F.max("model_forecast").alias("model_forecast"))
-    per_acct = per_acct.join(acc, "account_id").groupBy(
-        F.col("_apath").alias("path"), F.col("_agroup").alias("account_group"), "quarter_end").agg(
-        *[F.sum(c).alias(c) for c in ("call", "directs", "weighted_projection", "model_forecast")])
-    cl = _credit_up_path(per_acct, owners_active, ["account_group", "quarter_end"],
-                         ["call", "directs", "weighted_projection", "model_forecast"])
-    cl = cl.withColumnsRenamed({"call": "_call", "directs": "_directs"}).join(
-        frame.select("quarter_end", "fiscal_year", "quarter"), "quarter_end").drop("quarter_end")
-
-    pipe = acct_proj.join(accounts.select("account_id", "account_group"), "account_id", "left") \
-        .withColumn("account_group", F.coalesce("account_group", F.lit(NO_GROUP))).groupBy(*key).agg(
-            *[F.sum(c).alias(c) for c in ("increment", "green", "yellow", "red", "unknown")])
-
-    rows = act.select(*key)
-    for other in (cl, tg, pipe):
-        rows = rows.unionByName(other.select(*key))
-    df = rows.distinct().join(frame, ["fiscal_year", "quarter"])
-    for facts in (act, cl, tg, pipe):
-        df = df.join(facts, key, "left")
-    df = df.withColumn("account_group", F.nullif("account_group", F.lit(NO_GROUP)))
+    cl = cl.join(groups, "account_id").join(frame.select("quarter_end", "fiscal_year", "quarter"), "quarter_end")
+
+    pipe = acct_proj.join(groups.select("account_id", "account_group"), "account_id", "left")
+
+    key = ["account_group", "fiscal_year", "quarter"]
+    credited = ["actuals", "t7d", "t28d", "target", "_call", "_directs", "weighted_projection", "model_forecast"]
+    planned = ["increment", "green", "yellow", "red", "unknown"]
+
+    def facts(df: DataFrame, keys: list[str], columns: list[str]) -> DataFrame:
+        """The key and all ``columns``, NULL where ``df`` lacks them."""
+        return df.select(*keys, *[F.col(c).cast("decimal(38,2)").alias(c) if c in df.columns else F.lit(None).cast("decimal(38,2)").alias(c)
+                                  for c in columns])
+
+    per_path = facts(usage, ["path", *key], credited)
+    for other in (tg, cl):
+        per_path = per_path.unionByName(facts(other, ["path", *key], credited))
+    per_path = per_path.groupBy("path", *key).agg(*[F.sum(c).alias(c) for c in credited])
+    up = hierarchy_join(per_path, owners_active.select("owner_id", "email"), "path", "email")
+    both = facts(up, ["owner_id", *key], credited + planned).unionByName(facts(pipe, ["owner_id", *key], credited + planned))
+    df = both.groupBy("owner_id", *key).agg(*[F.sum(c).alias(c) for c in credited + planned]).join(frame, ["fiscal_year", "quarter"])
     return df.withColumns({c: F.coalesce(c, _zero()) for c in
-                           ("actuals", "increment", "green", "yellow", "red", "unknown", "target",
-                            "weighted_projection", "model_forecast")})
+                           ("actuals", "target", "weighted_projection", "model_forecast", *planned)})
 
 
 def group_forecast(quarter_usage: DataFrame, accounts: DataFrame, owners_active: DataFrame,
