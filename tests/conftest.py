@@ -30,8 +30,8 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="tidemark-ckpt-"))
-    if not session.conf.get("tidemark.store.dir", None):
-        session.conf.set("tidemark.store.dir", tempfile.mkdtemp(prefix="tidemark-store-"))
+    if not session.conf.get("spark.tidemark.store.dir", None):
+        session.conf.set("spark.tidemark.store.dir", tempfile.mkdtemp(prefix="tidemark-store-"))
     yield session
 
 

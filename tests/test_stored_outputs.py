@@ -37,10 +37,10 @@ def test_forecast_slices_partition_the_waterfall(spark, sf001):
 @pytest.fixture
 def empty_store(spark):
     """A store of its own, so that nothing stored by other jobs can be read by mistake."""
-    before = spark.conf.get("tidemark.store.dir")
-    spark.conf.set("tidemark.store.dir", tempfile.mkdtemp(prefix="tidemark-store-"))
+    before = spark.conf.get("spark.tidemark.store.dir")
+    spark.conf.set("spark.tidemark.store.dir", tempfile.mkdtemp(prefix="tidemark-store-"))
     yield
-    spark.conf.set("tidemark.store.dir", before)
+    spark.conf.set("spark.tidemark.store.dir", before)
 
 
 def test_full_refresh_counts_match_jobs(spark, sf001, empty_store):

@@ -36,11 +36,11 @@ def build_session(master: str | None = None, app_name: str = "tidemark",
 def store_root(spark: SparkSession) -> str:
     """Shared folder for stored outputs and stream checkpoints.
 
-    Taken from ``tidemark.store.dir`` when set, else from the cluster's
+    Taken from ``spark.tidemark.store.dir`` when set, else from the cluster's
     ``spark.checkpoint.dir``, else from the SQL warehouse folder.
     """
     conf = spark.conf
-    root = conf.get("tidemark.store.dir", None)
+    root = conf.get("spark.tidemark.store.dir", None)
     if not root:
         root = conf.get("spark.checkpoint.dir", None)
         if not root:
