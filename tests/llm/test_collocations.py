@@ -63,6 +63,20 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, collocations(docs, least=2).collect())) == plain(rows, 2, 5, 2000)
 
 
+def test_each_text_is_read_once(spark):
+    """Texts are the dearest thing to read, so the search must not go back to them."""
+    read, rows = spark.sparkContext.accumulator(0), made_up(3)
+
+    def noted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    docs = spark.createDataFrame(rows, SCHEMA).mapInArrow(noted, SCHEMA)
+    assert sorted(map(tuple, collocations(docs, least=3, places=10).collect())) == plain(rows, 3, 5, 10)
+    assert read.value == len(rows)
+
+
 def test_nothing_to_rank(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).collect() == []
     assert collocations(spark.createDataFrame([(1, "a b c", "en")], SCHEMA)).collect() == []

@@ -10,7 +10,8 @@ waves. After each wave, the phrases found give a lower bound for the score that
 the last place of the ranking will have. Once no other first word can reach it,
 growth stops, and the exact scores of the phrases that still can are computed.
 
-Words and phrases are told apart by 64-bit hashes within a language. What tasks
+Words and phrases are told apart by 64-bit hashes within a language. Texts are split
+once and stored as the hashes of their words, which every wave reads. What tasks
 need to know of them (which words are frequent, which begin phrases of this wave)
 comes as bitmaps of bounded size. A bitmap may let other phrases through; these
 are dropped once their counts are known, so results don't depend on its size.
@@ -18,7 +19,8 @@ are dropped once their counts are known, so results don't depend on its size.
 
 from __future__ import annotations
 
-from collections import Counter
+from array import array
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -56,18 +58,24 @@ def chained(seed: np.ndarray, codes: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-class WordCodes(dict):
-    """64-bit code of each word, remembered while the table stays small."""
+class Vocabulary(dict):
+    """Numbers of a language's words in the order of their first use, with their 64-bit codes and how often they occur."""
 
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > 1_000_000:
-            self.clear()
-            self.update({b"": _GAP, b"\n": _END})
-        self[word] = value = xxhash.xxh64_intdigest(word, 42)
-        return value
+    def __init__(self):
+        super().__init__({b"": 0, b"\n": 1})
+        self.codes, self.counts = array("Q", (_GAP, _END)), np.zeros(2, np.int64)
 
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        self.codes.append(xxhash.xxh64_intdigest(word, 42))
+        return number
 
-_CODES = WordCodes({b"": _GAP, b"\n": _END})
+    def encoded(self, texts: list[np.ndarray]) -> list[bytes]:
+        """Count the words of texts given as numbers, and return the texts as codes."""
+        counts = np.bincount(np.concatenate(texts), minlength=len(self))
+        counts[:len(self.counts)] += self.counts
+        self.counts, codes = counts, np.array(self.codes)
+        return [codes[numbers[numbers != 0]].tobytes() for numbers in texts]
 
 
 def split_words(text: bytes) -> list[bytes]:
@@ -75,17 +83,53 @@ def split_words(text: bytes) -> list[bytes]:
     return text.translate(_SEPARATORS).replace(b"\n", b" \n ").split(b" ")
 
 
+def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the codes of its words; the words themselves with their counts follow in rows of their own."""
+    known: defaultdict[str, Vocabulary] = defaultdict(Vocabulary)
+    held: defaultdict[str, list[np.ndarray]] = defaultdict(list)
+
+    def texts():
+        for lang, numbers in held.items():
+            yield _rows(lang, codes=known[lang].encoded(numbers))
+        held.clear()
+
+    def words():
+        for lang, found in known.items():
+            yield _rows(lang, word=list(found)[2:], f=found.counts[2:])
+        known.clear()
+
+    for batch in batches:
+        size = 0
+        for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
+            found = split_words(text)
+            held[lang].append(np.fromiter(map(known[lang].__getitem__, found), np.int32, len(found)))
+            size += len(found)
+            if size > CHUNK_WORDS:
+                yield from texts()
+                size = 0
+        yield from texts()
+        if sum(map(len, known.values())) > 500_000:
+            yield from words()
+    yield from words()
+
+
+def _rows(lang: str, codes: list | None = None, word: list | None = None, f: np.ndarray | None = None) -> pa.RecordBatch:
+    size = len(word if codes is None else codes)
+    columns = [pa.nulls(size, kind) if c is None else pa.array(c, kind) for c, kind in ((codes, pa.binary()), (word, pa.binary()), (f, pa.int64()))]
+    return pa.RecordBatch.from_arrays([pa.array([lang] * size, pa.string()), columns[0], columns[1].cast(pa.string()), columns[2]],
+                                      ["lang", "codes", "word", "f"])
+
+
 def word_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray]]:
     """Languages with the codes of many texts' words in a row; 0 stands between pieces."""
     held: dict[str, list[np.ndarray]] = {}
     sizes: Counter = Counter()
     end = np.zeros(1, np.uint64)
     for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-            words = split_words(text)
-            codes = np.fromiter(map(_CODES.__getitem__, words), np.uint64, len(words))
-            held.setdefault(lang, [end]).extend((codes[codes != _GAP], end))
-            sizes[lang] += len(words)
+        for lang, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+            codes = np.frombuffer(text.as_buffer(), np.uint64)
+            held.setdefault(lang, [end]).extend((codes, end))
+            sizes[lang] += len(codes)
             if sizes[lang] > CHUNK_WORDS:
                 yield lang, np.concatenate(held.pop(lang))
                 del sizes[lang]
@@ -93,26 +137,6 @@ def word_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.nd
         yield lang, np.concatenate(parts)
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: dict[str, Counter] = {}
-
-    def packed():
-        for lang, found in counts.items():
-            found.pop(b"", None), found.pop(b"\n", None)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(found), pa.string()), pa.array(list(found), pa.binary()).cast(pa.string()),
-                 pa.array(list(found.values()), pa.int64())],
-                ["lang", "word", "f"])
-        counts.clear()
-
-    for batch in batches:
-        for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), strict=True):
-            counts.setdefault(lang, Counter()).update(split_words(text))
-        if sum(map(len, counts.values())) > 500_000:
-            yield from packed()
-    yield from packed()
-
-
 def key_of(*codes: Column | str) -> Column:
     """Hash of a phrase: its language, then the codes of its words."""
     return F.xxhash64("lang", *codes)
@@ -136,10 +160,6 @@ class Bitmap:
         return (self.bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
 
 
-def _counted(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return np.unique(keys, return_index=True, return_counts=True)
-
-
 def _seed(lang: str) -> np.uint64:
     return np.uint64(xxhash.xxh64_intdigest(lang.encode(), 42))
 
@@ -162,7 +182,7 @@ def _tasks(docs: DataFrame, run: Callable[[str, np.ndarray], pa.RecordBatch | No
 
 
 def _key_counts(keys: np.ndarray) -> pa.RecordBatch:
-    found, _, counts = _counted(keys)
+    found, counts = np.unique(keys, return_counts=True)
     return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], ["key", "n"])
 
 
@@ -191,7 +211,7 @@ def _grown(docs: DataFrame, frequent, first, least: int, most_words: int) -> Dat
         total = np.zeros(len(at), np.uint64)
         for column in columns:
             total = chained(total, column)
-        _, rows, counts = _counted(total)
+        _, rows, counts = np.unique(total, return_index=True, return_counts=True)
         return pa.RecordBatch.from_arrays(
             [pa.array([lang] * len(rows), pa.string()), *(pa.array(c[rows].view(np.int64)) for c in columns), pa.array(counts)],
             ["lang", *names, "before", "n"])
@@ -243,8 +263,9 @@ def collocations(docs: DataFrame, text: str = "text", lang: str = "lang", least:
     """
     spark = docs.sparkSession
     docs = docs.select(F.coalesce(F.col(lang).cast("string"), F.lit(NO_LANGUAGE)).alias("lang"), F.col(text).alias("text"))
-    words = docs.mapInArrow(_count_words, "lang string, word string, f long").groupBy("lang", "word").agg(F.sum("f").alias("f"))
-    words = materialized(words)
+    read = materialized(docs.mapInArrow(_encode, "lang string, codes binary, word string, f long"))
+    docs = read.where(F.col("codes").isNotNull()).select("lang", "codes")
+    words = materialized(read.where(F.col("word").isNotNull()).groupBy("lang", "word").agg(F.sum("f").alias("f")))
     totals = {r.lang: r.n for r in words.groupBy("lang").agg(F.sum("f").alias("n")).collect()}
     known = materialized(words.where(F.col("f") >= least).withColumn("code", F.xxhash64("word")).withColumn("key", key_of("code")))
     if known.isEmpty():
