@@ -57,6 +57,22 @@ def test_probabilities_add_up_to_one():
     assert shares[2] + shares[3] + shares[4 + 1] * 0.5 == pytest.approx(1) and shares[0] == shares[1] == 1
 
 
+def test_contexts_are_normalised_once(monkeypatch):
+    """A context seen in an earlier batch costs no exponentials, and its probabilities are those of the whole softmax."""
+    draw = np.random.default_rng(1)
+    model = Model.new(np.arange(1.0, 41))
+    model.all[:] += draw.normal(0, 0.5, model.all.shape).astype(np.float32)
+    before, classes = draw.integers(0, 40, (300, 2)), draw.integers(0, 40, 300)
+    scores = (model.position[0] * model.context[before[:, 0]] + model.position[1] * model.context[before[:, 1]]) @ model.target.T + model.bias
+    want = scores[np.arange(300), classes] - np.log(np.exp(scores).sum(1))
+    taken, exp = [], np.exp
+    monkeypatch.setattr(np, "exp", lambda x, **more: taken.append(x.size) or exp(x, **more))
+    assert model.log_probabilities(classes[:200], before[:200]) == pytest.approx(want[:200], abs=1e-4)
+    assert sum(taken) == 40 * len(np.unique(before[:200], axis=0))
+    assert model.log_probabilities(classes, before) == pytest.approx(want, abs=1e-4)
+    assert sum(taken) == 40 * len(np.unique(before, axis=0))
+
+
 def test_odd_tables(spark):
     """No rows, nothing to train on, null and repeated ids."""
     assert language_scores(spark.createDataFrame([], SCHEMA), F.col("held")).collect() == []

@@ -9,8 +9,9 @@ with one unknown word a class, however large the vocabulary grows.
 Training is noise-contrastive: batches of words are told apart from words drawn by
 frequency. Each task trains on its own documents from common parameters; Spark
 averages what the tasks return, and the next round goes on from there with other
-documents, until each training document was used once. Scores are normalised: for
-all contexts of a batch, one matrix product gives the scores of every class.
+documents, until each training document was used once. Scores are normalised: matrix
+products give the scores of every class after each context. A worker keeps the sums
+by context, so it needs them once however often the context occurs.
 
 Counts of the most frequent words travel to all tasks, in a table of fixed size. The
 counts of all other words are joined.
@@ -19,9 +20,10 @@ counts of all other words are joined.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +52,10 @@ def _key(word: bytes) -> int:
     return value - (value >> 63 << 64)
 
 
+def _keys(words: Iterable[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64).view(np.int64)
+
+
 def _ending(word: bytes) -> int:
     return xxhash.xxh32_intdigest(word[-2:]) % ENDINGS
 
@@ -113,7 +119,10 @@ class WordCodes(dict):
 
 
 class Model:
-    """Log-bilinear: a context's vector is the weighted sum of its classes' vectors."""
+    """Log-bilinear: a context's vector is the weighted sum of its classes' vectors.
+
+    Once it has given probabilities, its parameters must stay as they are.
+    """
 
     def __init__(self, parameters: np.ndarray, classes: int):
         """``parameters`` has a row a class (vector as target, bias), one a class (as context) and one a position."""
@@ -130,22 +139,31 @@ class Model:
         start[:len(counts), SIZE] = np.log((counts + 0.5) / (counts + 0.5).sum())
         return cls(start.astype(np.float32), len(counts))
 
-    def expected(self, before: np.ndarray) -> np.ndarray:
-        """Vectors of contexts given as rows of two classes, the nearer first."""
-        return self.position[0] * self.context[before[:, 0]] + self.position[1] * self.context[before[:, 1]]
+    @cached_property
+    def norms(self) -> np.ndarray:
+        """Logarithms of the sums over all classes, by context; 0 where there is none yet. Only rows in use take memory."""
+        return np.zeros(len(self.target) ** 2, np.float32)
+
+    def expected(self, near: np.ndarray, far: np.ndarray) -> np.ndarray:
+        """Vectors of contexts, from those of the last class and the one before."""
+        return self.position[0] * near + self.position[1] * far
 
     def log_probabilities(self, classes: np.ndarray, before: np.ndarray) -> np.ndarray:
-        """Natural logarithm of each class's probability after its context."""
+        """Natural logarithm of each class's probability after its context, a row of two classes, the nearer first."""
         own = len(self.target)
-        pairs, which = np.unique(before[:, 0].astype(np.int64) * own + before[:, 1], return_inverse=True)
-        vectors = self.expected(np.stack((pairs // own, pairs % own), 1))
-        norms = np.empty(len(pairs), np.float32)
-        for k in range(0, len(pairs), 4096):
-            scores = vectors[k:k + 4096] @ self.target.T + self.bias
+        contexts = before[:, 0].astype(np.int64) * own + before[:, 1]
+        new = np.unique(contexts[self.norms[contexts] == 0])
+        for k in range(0, len(new), 4096):
+            some = new[k:k + 4096]
+            scores = self.expected(self.context.take(some // own, 0), self.context.take(some % own, 0)) @ self.target.T + self.bias
             top = scores.max(1)
             scores -= top[:, None]
-            norms[k:k + 4096] = np.log(np.exp(scores, out=scores).sum(1)) + top
-        return np.einsum("ij,ij->i", vectors[which], self.target[classes]) + self.bias[classes] - norms[which]
+            self.norms[some] = np.log(np.exp(scores, out=scores).sum(1)) + top
+        scores = np.empty(len(classes), np.float32)
+        for k in range(0, len(classes), 4096):
+            near, far = self.context.take(before[k:k + 4096, 0], 0), self.context.take(before[k:k + 4096, 1], 0)
+            scores[k:k + 4096] = np.einsum("ij,ij->i", self.expected(near, far), self.target.take(classes[k:k + 4096], 0))
+        return scores + self.bias[classes] - self.norms[contexts]
 
 
 def _added(into: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
@@ -153,7 +171,7 @@ def _added(into: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
     order = np.argsort(rows, kind="stable")
     rows = rows[order]
     starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
-    into[rows[starts]] += np.add.reduceat(values[order], starts)
+    into[rows[starts]] += np.add.reduceat(values.take(order, 0), starts)
 
 
 class Trainer:
@@ -172,17 +190,19 @@ class Trainer:
     def _step(self, classes: np.ndarray, before: np.ndarray) -> None:
         model, n = self.model, len(self.model.target)
         noise = np.minimum(np.searchsorted(self.upto, self.draw.random(NOISE)), n - 1)
-        vectors = model.expected(before)
-        real = np.einsum("ij,ij->i", vectors, model.target[classes]) + model.bias[classes] - self.expected_noise[classes]
-        false = vectors @ model.target[noise].T + model.bias[noise] - self.expected_noise[noise]
+        target, others = model.target.take(classes, 0), model.target.take(noise, 0)
+        contexts = [model.context.take(before[:, k], 0) for k in range(2)]
+        vectors = model.expected(*contexts)
+        real = np.einsum("ij,ij->i", vectors, target) + model.bias[classes] - self.expected_noise[classes]
+        false = vectors @ others.T + model.bias[noise] - self.expected_noise[noise]
         real, false = -1 / (1 + np.exp(np.clip(real, -30, 30))), 1 / (1 + np.exp(-np.clip(false, -30, 30)))
         slope = np.zeros_like(model.all)
         _added(slope, classes, np.column_stack((real[:, None] * vectors, real)))
         _added(slope, noise, np.column_stack((false.T @ vectors, false.sum(0))))
-        back = real[:, None] * model.target[classes] + false @ model.target[noise]
+        back = real[:, None] * target + false @ others
         for k in range(2):
             _added(slope[n:2 * n, :SIZE], before[:, k], back * model.position[k])
-            slope[2 * n + k, :SIZE] = (back * model.context[before[:, k]]).sum(0)
+            slope[2 * n + k, :SIZE] = (back * contexts[k]).sum(0)
         slope /= len(classes)
         self.squares += slope * slope
         model.all -= RATE * slope / np.sqrt(self.squares)
@@ -226,7 +246,7 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts: Counter = Counter()
 
     def packed():
-        return pa.RecordBatch.from_arrays([pa.array([_key(w) for w in counts], pa.int64()), pa.array([_ending(w) for w in counts], pa.int32()),
+        return pa.RecordBatch.from_arrays([pa.array(_keys(counts)), pa.array([_ending(w) for w in counts], pa.int32()),
                                            pa.array(list(counts.values()), pa.int64())], ["key", "ending", "c"])
     for batch in batches:
         for text in text_bytes(batch.column(0)):
@@ -304,12 +324,11 @@ def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
     tokens, distinct = seen.tokens + texts, seen.words + (texts > 0)
     vocabulary = _vocabulary(counts, carried, own)
     model = trained(training.select("id", "text"), vocabulary, texts)
-    shared = spark.sparkContext.broadcast((vocabulary, model.all))
+    shared = spark.sparkContext.broadcast((vocabulary, model))
     per_token = float(np.log10(tokens + 0.5 * (distinct + 1)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, parameters = shared.value
-        ready = Model(parameters, words.classes)
+        words, ready = shared.value
         log_counts, log_shares = words.log_counts(texts), words.log_shares()
         carried_words = len(words.keys)
         for ids, found, codes, lengths in _texts(batches, words):
@@ -321,14 +340,8 @@ def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
             known = np.where(others, 0, np.where(codes < carried_words, 1, ends_known))
             sums = [np.add.reduceat(v, starts) for v in (known, log_counts[codes], by_model)]
             whole = [np.array(ids), _spread_keys(ids), np.zeros(len(ids), np.int64), lengths, sums[0], sums[1] - lengths * per_token, sums[2]]
-            rare_ids, rare_keys, rare_times = [], [], []
-            for number, text_words, start, length in zip(ids, found, starts, lengths, strict=True):
-                times = Counter(text_words[k] for k in np.flatnonzero(others[start:start + length]))
-                rare_ids += [number] * len(times)
-                rare_keys += map(_key, times)
-                rare_times += times.values()
-            none = np.zeros(len(rare_ids))
-            rare = [np.array(rare_ids, np.int64), np.array(rare_keys, np.int64), np.array(rare_times, np.int64), none, none, none, none]
+            rare = _counted(np.repeat(np.array(ids, np.int64), lengths)[others], _keys(compress(chain.from_iterable(found), others.tolist())))
+            rare += [np.zeros(len(rare[0]))] * 4
             kinds = [pa.int64()] * 5 + [pa.float64()] * 2
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate((a, b)).astype(k.to_pandas_dtype()), k) for a, b, k in zip(whole, rare, kinds, strict=True)],
@@ -344,6 +357,14 @@ def language_scores(docs: DataFrame, held_out: Column, id_column: str = "doc_id"
         F.col("name").alias(id_column), "held_out", "n_tokens", "n_known", F.lit(tokens).cast("long").alias("train_tokens"), "base_score", "score")
 
 
+def _counted(ids: np.ndarray, keys: np.ndarray) -> list[np.ndarray]:
+    """Distinct pairs of id and key, and how often each occurs."""
+    order = np.lexsort((keys, ids))
+    ids, keys = ids[order], keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], (ids[1:] != ids[:-1]) | (keys[1:] != keys[:-1])))[:len(ids)])
+    return [ids[starts], keys[starts], np.diff(np.append(starts, len(ids)))]
+
+
 def _spread_keys(ids: list[int]) -> np.ndarray:
     """Any keys for the rows of whole texts, so that the join deals them evenly; with ``times`` of 0 a match adds nothing."""
     return np.array(ids, np.int64) * np.int64(0x2545F4914F6CDD1D)
