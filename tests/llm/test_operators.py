@@ -6,16 +6,18 @@ import hashlib
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tidemark.llm.benchmark_overlap import with_overlap, words_of
+from tidemark.llm.buckets import by_bytes
 from tidemark.llm.chat_format import INSTRUCTION_TEMPLATE, chat_digests, format_chats, unescape
 from tidemark.llm.page_wrappers import with_main_text
 from tidemark.llm.quality_filter import scored_documents
 from tidemark.llm.sentence_dedup import sentences, with_sentences_removed
 from tidemark.llm.similarity_join import keys_of, one_of_each_group, similar_documents
 from tidemark.llm.source_mixture import raked, sampled_mixture
-from tidemark.llm.suffix_dedup import repeated_windows, with_repeats_removed
+from tidemark.llm.suffix_dedup import repeated_windows, segment_batches, segments, with_repeats_removed
 from tidemark.llm.vector_dedup import near_vectors
 from tidemark.llm.warc_archive import read_captures, write_archives, write_index
 
@@ -89,6 +91,27 @@ def test_repeated_strings(docs):
     assert with_repeats_removed(docs.limit(0)).count() == 0
 
 
+def test_segments_are_sent_on_before_they_fill_memory():
+    """Of one batch with many texts and a long one, no more is held than asked for, and no place is lost."""
+    texts = [*(text(k % 7, 150) for k in range(40)), text(8, 5000)]
+    found = [segments(t.encode()) for t in texts]
+    chosen = pa.array([range(len(anchors)) for anchors, _, _ in found], pa.list_(pa.int32()))
+    batch = pa.RecordBatch.from_arrays([pa.array(range(41)), pa.array(texts), chosen], ["id", "text", "segments"])
+    sent = list(segment_batches(iter([batch]), 8, held_bytes=4000))
+    assert max(sum(map(len, b["segment"].to_pylist() + b["places"].to_pylist())) for b in sent) < 4000 + 400
+    places = [(*p, segment) for b in sent for segment, where in zip(b["segment"].to_pylist(), b["places"].to_pylist(), strict=True)
+              for p in np.frombuffer(where, np.int64).reshape(-1, 2).tolist()]
+    assert sorted(places) == [(k, first, texts[k].encode()[first:first + count + 199]) for k, (_, firsts, counts) in enumerate(found)
+                              for first, count in zip(firsts.tolist(), counts.tolist(), strict=True)]
+
+
+def test_slices_hold_few_bytes():
+    batch = pa.RecordBatch.from_pydict({"text": ["x" * 100] * 1000})
+    slices = list(by_bytes(batch, 5000))
+    assert max(s.nbytes for s in slices) <= 5000 and pa.Table.from_batches(slices).equals(pa.Table.from_batches([batch]))
+    assert [s.num_rows for s in by_bytes(batch, 1)] == [1] * 1000
+
+
 def test_shards_of_one_anchor_are_merged():
     rng = random.Random(5)
     pool = ["".join(rng.choices("ab ", k=60)) for _ in range(4)]

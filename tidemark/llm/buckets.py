@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+BATCH_BYTES = 8 << 20
 MIX_A, MIX_B = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
 
@@ -53,13 +54,23 @@ def dealt(records: list[tuple[np.ndarray, list[np.ndarray]]], buckets: int) -> p
                                       ["bucket", *(f"c{k}" for k in range(width))])
 
 
+def by_bytes(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch that hold about ``limit`` bytes each."""
+    rows = max(1, batch.num_rows * limit // max(1, batch.nbytes))
+    for first in range(0, batch.num_rows, rows):
+        yield batch.slice(first, rows)
+
+
 def exchanged(df: DataFrame, emit: Callable[[pa.RecordBatch], pa.RecordBatch | None], kinds: list[str],
               receive: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Run ``emit`` on each batch, then ``receive`` on each bucket's arrays (of dtypes ``kinds``)."""
+    """Run ``emit`` on slices of each batch, then ``receive`` on each bucket's arrays (of dtypes ``kinds``).
+
+    A worker's memory follows the bytes of a slice, not those of Spark's batches, which are cut by rows.
+    """
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = emit(batch)
+        for part in (part for batch in batches for part in by_bytes(batch)):
+            out = emit(part)
             if out is not None:
                 yield out
 

@@ -11,6 +11,7 @@ into several shards are merged by binary search.
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from tidemark.llm.common import join_sized, materialized, ragged, spread, text_b
 WINDOW_BYTES = 200
 ANCHOR_BYTES = 16
 SHARD_BYTES = 2 << 20
-BATCH_BYTES = 16 << 20
+HELD_BYTES = 16 << 20
 PIECE_BYTES = 1 << 19
 PLACE_BITS = np.uint64(20)
 
@@ -68,6 +69,7 @@ def sorted_suffixes(words: np.ndarray) -> np.ndarray:
     order = np.argsort(words).astype(np.int32)
     ordered = words[order]
     fresh = np.concatenate(([True], ordered[1:] != ordered[:-1]))
+    del ordered
     rank = np.zeros(len(words) + 1, np.int32)
     rank[order] = np.flatnonzero(fresh).astype(np.int32)[np.cumsum(fresh, dtype=np.int32) - 1] + 1
     tied = np.flatnonzero(~(fresh & np.append(fresh[1:], True))).astype(np.int32)
@@ -78,6 +80,7 @@ def sorted_suffixes(words: np.ndarray) -> np.ndarray:
         key |= rank[np.minimum(suffixes + known, len(words))]
         by = np.argsort(key)
         key, suffixes = key[by], suffixes[by]
+        del by
         order[tied] = suffixes
         fresh = np.concatenate(([True], key[1:] != key[:-1]))
         rank[suffixes] = tied[np.flatnonzero(fresh)][np.cumsum(fresh, dtype=np.int32) - 1] + 1
@@ -109,7 +112,7 @@ def common_prefixes(words: np.ndarray, order: np.ndarray, starts: np.ndarray, co
     """
     before, listed = np.full(len(words), -1, np.int32), np.zeros(len(words) + 1, bool)
     before[order[1:]], listed[order] = order[:-1], True
-    length, known = np.zeros(len(words), np.int64), np.zeros(len(starts), np.int64)
+    length, known = np.zeros(len(words), np.int32), np.zeros(len(starts), np.int64)
     for step in range(int(counts.max(initial=0))):
         lane = np.flatnonzero(counts > step)
         at = starts[lane] + step
@@ -126,9 +129,9 @@ class Shard:
     def __init__(self, texts: list[bytes], window: int):
         sizes = np.array([len(t) for t in texts])
         self.starts, self.counts = np.cumsum(sizes) - sizes, sizes - window + 1
-        words = packed_words(np.frombuffer(b"".join(texts), np.uint8))
-        self.words = np.concatenate((words, np.zeros(window + 8, np.uint64)))
+        self.words = np.concatenate((packed_words(np.frombuffer(b"".join(texts), np.uint8)), np.zeros(window + 8, np.uint64)))
         self.window = window
+        words = self.words[:sizes.sum()]
         valid = np.zeros(len(words), bool)
         valid[spread(self.starts, self.counts)] = True
         order = sorted_suffixes(words)
@@ -168,8 +171,9 @@ def repeated_windows(anchors: np.ndarray, texts: list[bytes], window: int = WIND
     shards: list[tuple[int, Shard]] = []
     out = []
     for a, b in zip(cuts[:-1], cuts[1:], strict=True):
-        shard = Shard(texts[a:b], window)
         shards = [(last, earlier) for last, earlier in shards if last == anchors[a]]
+        shard = None  # the last one's memory is free before the next is built, unless they share an anchor
+        shard = Shard(texts[a:b], window)
         till = np.searchsorted(anchors[a:b], anchors[a], side="right")
         for _, earlier in shards:
             earlier.merge(shard, till)
@@ -212,31 +216,37 @@ def _repeated_anchors(docs: DataFrame, window: int) -> DataFrame:
     return found.groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("segments"))).alias("segments"))
 
 
-def by_bytes(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
-    """Slices of a batch that hold about ``limit`` bytes each."""
-    rows = max(1, batch.num_rows * limit // max(1, batch.nbytes))
-    for first in range(0, batch.num_rows, rows):
-        yield batch.slice(first, rows)
-
-
-def _segment_rows(docs: DataFrame, window: int, buckets: int) -> DataFrame:
-    """Distinct texts of the chosen segments in each batch, with the places where they occur."""
-    def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for batch in batches for part in by_bytes(batch, BATCH_BYTES)):
-            places: dict[bytes, list] = {}
-            for doc, text, chosen in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1)), batch.column(2), strict=True):
-                anchors, firsts, counts = segments(text, window)
-                chosen = chosen.values.to_numpy()
-                for anchor, first, count in zip(anchors[chosen].tolist(), firsts[chosen].tolist(), counts[chosen].tolist(), strict=True):
-                    places.setdefault(text[first:first + count + window - 1], [anchor]).append((doc, first))
-            if places:
-                anchors = np.array([p[0] for p in places.values()], np.uint64)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array((mixed(anchors) % np.uint64(buckets)).astype(np.int32)), pa.array(anchors.view(np.int64)),
-                     pa.array(places.keys(), pa.binary()),
-                     pa.array([np.array(p[1:], np.int64).tobytes() for p in places.values()], pa.binary())],
-                    ["bucket", "anchor", "segment", "places"])
-    return docs.mapInArrow(emit, "bucket int, anchor long, segment binary, places binary")
+def segment_batches(batches: Iterator[pa.RecordBatch], buckets: int, window: int = WINDOW_BYTES,
+                    held_bytes: int = HELD_BYTES) -> Iterator[pa.RecordBatch]:
+    """Distinct texts of the chosen segments of (id, text, segments), with the places where they occur.
+
+    They are sent on whenever ``held_bytes`` are held, however long the batches and texts are.
+    """
+    def packed() -> pa.RecordBatch:
+        anchors = np.array([p[0] for p in places.values()], np.int64)
+        return pa.RecordBatch.from_arrays(
+            [pa.array((mixed(anchors.view(np.uint64)) % np.uint64(buckets)).astype(np.int32)), pa.array(anchors),
+             pa.array(places.keys(), pa.binary()), pa.array([p[1:].tobytes() for p in places.values()], pa.binary())],
+            ["bucket", "anchor", "segment", "places"])
+
+    places: dict[bytes, array] = {}
+    held = 0
+    for batch in batches:
+        for doc, text, chosen in zip(batch.column(0), text_bytes(batch.column(1)), batch.column(2), strict=True):
+            doc, chosen = doc.as_py(), chosen.values.to_numpy()
+            anchors, firsts, counts = (values[chosen] for values in segments(text, window))
+            for anchor, first, count in zip(anchors.view(np.int64).tolist(), firsts.tolist(), counts.tolist(), strict=True):
+                segment = text[first:first + count + window - 1]
+                if segment not in places:
+                    places[segment] = array("q", (anchor,))
+                    held += len(segment)
+                places[segment].extend((doc, first))
+                held += 16
+                if held >= held_bytes:
+                    yield packed()
+                    places, held = {}, 0
+    if places:
+        yield packed()
 
 
 def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
@@ -249,12 +259,15 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """
     docs = docs.select("id", "text")
     chosen = materialized(_repeated_anchors(docs, window))
-    rows = _segment_rows(join_sized(docs, chosen, ["id"], "inner", 256), window, bucket_count(docs))
+    buckets = bucket_count(docs)
+    rows = join_sized(docs, chosen, ["id"], "inner", 256).mapInArrow(
+        lambda batches: segment_batches(batches, buckets, window), "bucket int, anchor long, segment binary, places binary")
 
-    def receive(table: pa.Table) -> pa.Table:
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         places: dict[tuple[int, bytes], list[bytes]] = {}
-        for anchor, segment, where in zip(*(table.column(c).to_pylist() for c in ("anchor", "segment", "places")), strict=True):
-            places.setdefault((anchor, segment), []).append(where)
+        for batch in batches:
+            for anchor, segment, where in zip(*(batch.column(c).to_pylist() for c in ("anchor", "segment", "places")), strict=True):
+                places.setdefault((anchor, segment), []).append(where)
         keys = sorted(places, key=lambda k: k[0])
         anchors = np.array([k[0] for k in keys])
         shared = np.flatnonzero(np.isin(anchors, anchors[1:][anchors[1:] == anchors[:-1]]))
@@ -274,7 +287,7 @@ def repeated_spans(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
         ids, starts, ends = np.concatenate(ids), np.concatenate(starts), np.concatenate(ends)
         order = np.argsort(ids, kind="stable")
         ids, counts = np.unique(ids, return_counts=True)
-        return pa.table({"id": ids, "starts": ragged(starts[order], counts, pa.int32()), "ends": ragged(ends[order], counts, pa.int32())})
+        yield pa.RecordBatch.from_pydict({"id": ids, "starts": ragged(starts[order], counts, pa.int32()), "ends": ragged(ends[order], counts, pa.int32())})
 
     spans = rows.groupBy("bucket").applyInArrow(receive, "id long, starts array<int>, ends array<int>")
     return spans.groupBy("id").agg(*(F.flatten(F.collect_list(c)).alias(c) for c in ("starts", "ends")))
